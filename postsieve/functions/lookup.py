@@ -1,0 +1,108 @@
+"""Lookups against small literal tables, evaluated inside the JVM.
+
+A membership test uses ``IN`` over a literal list, which Spark plans as a hash
+set. A key's position is found through an open-addressing hash table kept as
+two literal arrays: ``xxhash64`` of the key picks a slot and a bounded number
+of linear probes finds it, instead of the linear scan a literal map performs.
+Both are used only for tables whose size has been checked (see ``sources``);
+larger tables go through a join.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import xxhash
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _array_literal(values: list, dtype) -> Column:
+    if not values:
+        return F.array()
+    if dtype is None:
+        dtype = np.str_ if isinstance(values[0], str) else np.float64
+    return F.lit(np.array(values, dtype=dtype))
+
+
+class SortedLiteral:
+    """A sorted array of distinct string keys with parallel value arrays."""
+
+    def __init__(self, keys: list[str], **values: list):
+        order = sorted(range(len(keys)), key=lambda i: keys[i])
+        self.keys = [keys[i] for i in order]
+        self.values = {name: [vals[i] for i in order] for name, vals in values.items()}
+        # numpy arrays become single array literals in the plan.
+        self._keys_col = _array_literal(self.keys, np.str_)
+        self._value_cols = {name: _array_literal(vals, None) for name, vals in self.values.items()}
+        steps, step = [], 1
+        while step * 2 <= len(self.keys):
+            step *= 2
+        while step >= 1 and self.keys:
+            steps.append(step)
+            step //= 2
+        self._steps = steps
+        self._build_hash_table()
+
+    def _build_hash_table(self) -> None:
+        """Slots by linear probing, using the same xxhash64 (seed 42) as Spark."""
+        size = 8
+        while size < 4 * len(self.keys):
+            size *= 2
+        slots: list = [None] * size
+        where: list = [None] * size
+        longest = 0
+        for pos, key in enumerate(self.keys, start=1):
+            h = xxhash.xxh64_intdigest(key.encode("utf-8"), seed=42)
+            h = h - (1 << 64) if h >= (1 << 63) else h
+            slot, probes = h % size, 1
+            while slots[slot] is not None:
+                slot, probes = (slot + 1) % size, probes + 1
+            slots[slot], where[slot] = key, pos
+            longest = max(longest, probes)
+        self._size = size
+        self._probes = longest
+        # An empty slot holds "" and position 0; a looked-up key is never empty.
+        self._slot_keys = _array_literal(["" if k is None else k for k in slots], np.str_)
+        self._slot_pos = _array_literal([0 if p is None else p for p in where], np.int32)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def contains(self, c: Column) -> Column:
+        if not self.keys:
+            return F.lit(False)
+        return c.isin(self.keys)
+
+    def position(self, c: Column) -> Column:
+        """1-based position of a key in sorted order; null when absent."""
+        if not self.keys:
+            return F.lit(None).cast("int")
+        start = F.pmod(F.xxhash64(c), F.lit(self._size))
+        hits = []
+        if "" in self.keys:
+            return self.search_position(c)
+        for i in range(self._probes):
+            idx = (F.pmod(start + i, F.lit(self._size)) + 1).cast("int")
+            hits.append(F.when(F.element_at(self._slot_keys, idx) == c,
+                               F.element_at(self._slot_pos, idx)))
+        return F.coalesce(*hits) if len(hits) > 1 else hits[0]
+
+    def search_position(self, c: Column) -> Column:
+        """1-based position of the largest key <= c (0 when none), by binary search."""
+        n = len(self.keys)
+        if n == 0:
+            return F.lit(0)
+        keys = self._keys_col
+        return F.aggregate(
+            F.array(*[F.lit(s) for s in self._steps]), F.lit(0),
+            lambda pos, s: F.when((pos + s <= n) & (F.element_at(keys, pos + s) <= c), pos + s)
+                            .otherwise(pos))
+
+    def value(self, name: str, position: Column) -> Column:
+        return F.element_at(self._value_cols[name], position)
+
+    def get(self, name: str, c: Column) -> Column:
+        """Value for a key, or null when the key is absent."""
+        pos = self.position(c)
+        return F.when(self.contains(c), self.value(name, pos))
