@@ -10,6 +10,8 @@ larger tables go through a join.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import xxhash
 
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 
 def _array_literal(values: list, dtype) -> Column:
+    """One array literal, shipped to the JVM as a single JSON text and folded by the optimizer."""
     if not values:
         return F.array()
     if dtype is None:
         dtype = np.str_ if isinstance(values[0], str) else np.float64
-    return F.lit(np.array(values, dtype=dtype))
+    sql_type = {np.str_: "array<string>", np.int32: "array<int>", np.float64: "array<double>"}[dtype]
+    return F.from_json(F.lit(json.dumps(list(values))), sql_type)
 
 
 class SortedLiteral:
