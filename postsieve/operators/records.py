@@ -19,20 +19,26 @@ def with_payload_check(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     The payload is cast to text and parsed once; the checks run in order:
     null payload, invalid UTF-8, not strict JSON, not an object, and a
-    ``text`` that is missing, null or not a string.
+    ``text`` that is missing, null or not a string. Both columns come out of
+    one generator, so a later filter on ``reason`` is not pushed below the
+    parse (which would parse every payload twice).
     """
     value = F.col(value_col)
-    df = raw.withColumn("_s", value.cast("string"))
-    df = df.withColumn("_utf8", F.is_valid_utf8("_s"))
-    df = df.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json("_s")))
-    df = df.withColumn("_obj", F.col("_v").try_cast("map<string,variant>"))
+    text = value.cast("string")
+    utf8 = F.is_valid_utf8(text)
+    parsed = F.when(utf8, F.try_parse_json(text))
+    df = raw.withColumn("_utf8", utf8).withColumn("_v", parsed)
+    obj = F.col("_v").try_cast("map<string,variant>")
+    df = df.withColumn("_obj", obj)
     reason = (F.when(value.isNull(), F.lit("null_payload"))
               .when(~F.col("_utf8"), F.lit("invalid_utf8"))
               .when(F.col("_v").isNull(), F.lit("not_json"))
               .when(F.col("_obj").isNull(), F.lit("not_object"))
               .when(F.coalesce(F.schema_of_variant(F.col("_obj")["text"]), F.lit("")) != "STRING",
                     F.lit("bad_text")))
-    return df.withColumn("reason", reason).drop("_s", "_utf8", "_v")
+    keep = [c for c in raw.columns]
+    checked = F.inline(F.array(F.struct(reason.alias("reason"), F.col("_obj").alias("_obj"))))
+    return df.select(*keep, checked)
 
 
 def decoded_fields(obj: str = "_obj", stage_keys: list[str] | None = None) -> list[Column]:

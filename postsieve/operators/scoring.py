@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import model_tokens
+from postsieve.operators.fence import fence
 from postsieve.sources.model import LinearTextModel
 
 
@@ -110,8 +111,8 @@ def with_score(df: DataFrame, model: LinearTextModel, text_col: str = "preproces
     if model.literal is not None:
         if keep_score:
             df = df.withColumn("_score", score(F.col(text_col), model))
-            return df.withColumn(out_col, F.col("_score") > 0)
-        return df.withColumn(out_col, score(F.col(text_col), model) > 0)
+            return fence(df.withColumn(out_col, F.col("_score") > 0), "_score", out_col)
+        return fence(df.withColumn(out_col, score(F.col(text_col), model) > 0), out_col)
     return _score_by_join(df, model, text_col, out_col, keep_score)
 
 

@@ -38,7 +38,11 @@ class Inputs:
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name)
+
+    def text_table(self, name: str) -> DataFrame:
+        """A table read for CPU-heavy text work: spread over all slots when narrow."""
+        df = self.table(name)
         return spread(df) if name in TEXT_TABLES else df
 
     @cached_property
@@ -51,7 +55,7 @@ class Inputs:
 
     def good_records(self, keep: list[str] | None = None) -> DataFrame:
         """Good records of the landed raw topic."""
-        return decode_records(self.table("raw_messages"), keep=keep)
+        return decode_records(self.text_table("raw_messages"), keep=keep)
 
     def checked_messages(self) -> DataFrame:
-        return with_payload_check(self.table("raw_messages"))
+        return with_payload_check(self.text_table("raw_messages"))

@@ -29,7 +29,7 @@ MAX_VOCABULARY = 2_000_000
 
 
 def _labelled(inputs: Inputs) -> DataFrame:
-    return inputs.table("labelled_posts").where(F.col("label").isNotNull())
+    return inputs.text_table("labelled_posts").where(F.col("label").isNotNull())
 
 
 def training_rows(inputs: Inputs) -> DataFrame:

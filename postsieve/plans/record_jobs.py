@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.records import as_object, string_value
@@ -119,14 +119,28 @@ def top_flagged_authors(spark: SparkSession, folder: str, k: int = 20) -> DataFr
                       "author", "n_posts", "n_flagged")
 
 
+def _occurrences(df: DataFrame, words: Column, group: list[str] | None = None) -> DataFrame:
+    """Per term: all occurrences and the posts containing it, with one shuffle.
+
+    Each row emits (term, 1, 0) per word and (term, 0, 1) per distinct word
+    from one generator; a partial sum per task and one exchange by term give
+    both counts without grouping by post first.
+    """
+    group = group or []
+    per_word = F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(1).alias("occ"),
+                                                     F.lit(0).alias("post")))
+    per_post = F.transform(F.array_distinct(words), lambda w: F.struct(
+        w.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("post")))
+    marks = df.select(*group, F.inline(F.concat(per_word, per_post)))
+    return marks.groupBy(*group, "term").agg(F.sum("occ").alias("n_occurrences"),
+                                             F.sum("post").alias("n_posts"))
+
+
 def top_terms_flagged(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` most frequent cleaned terms of flagged posts."""
     scored = scored_records(Inputs(spark, folder)).where(F.col("is_hate_speech"))
-    words = (scored.select("msg_id", F.explode(F.split("preprocessed_text", " ")).alias("term"))
-             .where(F.col("term") != ""))
-    per_post = words.groupBy("term", "msg_id").agg(F.count(F.lit(1)).alias("n"))
-    per_term = per_post.groupBy("term").agg(F.sum("n").alias("n_occurrences"),
-                                            F.count(F.lit(1)).alias("n_posts"))
+    words = F.filter(F.split("preprocessed_text", " "), lambda w: w != "")
+    per_term = _occurrences(scored, words)
     order = [F.col("n_occurrences").desc(), F.col("term").asc()]
     top = per_term.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -140,11 +154,9 @@ def slang_usage(spark: SparkSession, folder: str) -> DataFrame:
     toks = cleaned_tokens(F.col("text"))
     if lex.slang is not None:
         toks = F.filter(toks, lambda w: lex.slang.contains(w))
-    hits = inputs.good_records().select("msg_id", F.explode(toks).alias("from_word"))
-    hits = hits.join(lex.slang_df, "from_word")
-    per_post = hits.groupBy("from_word", "to_word", "msg_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("from_word", "to_word").agg(F.sum("n").alias("n_tokens"),
-                                                        F.count(F.lit(1)).alias("n_posts"))
+    counts = _occurrences(inputs.good_records(), toks)
+    hits = counts.withColumnRenamed("term", "from_word").join(lex.slang_df, "from_word")
+    return hits.select("from_word", "to_word", F.col("n_occurrences").alias("n_tokens"), "n_posts")
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:

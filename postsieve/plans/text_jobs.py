@@ -14,8 +14,9 @@ from postsieve.sources.lexicons import load_slang as _load_slang, load_stopwords
 from postsieve.sources.model import load_model_terms
 
 
-def _per_tweet(spark: SparkSession, folder: str, fn, name: str = "result") -> DataFrame:
-    tweets = Inputs(spark, folder).table("tweets")
+def _per_tweet(spark: SparkSession, folder: str, fn, name: str = "result", heavy: bool = False) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    tweets = inputs.text_table("tweets") if heavy else inputs.table("tweets")
     return tweets.select("id", fn(F.col("renderedContent")).alias(name))
 
 
@@ -62,14 +63,14 @@ def content_key(spark: SparkSession, folder: str) -> DataFrame:
 def expand_slang(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned tweet tokens with slang expanded (one pass, in order)."""
     lex = Inputs(spark, folder).lexicons
-    return _per_tweet(spark, folder, lambda c: _expand(T.cleaned_tokens(c), lex), "tokens")
+    return _per_tweet(spark, folder, lambda c: _expand(T.cleaned_tokens(c), lex), "tokens", heavy=True)
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Expanded tweet tokens without stop words."""
     lex = Inputs(spark, folder).lexicons
     return _per_tweet(spark, folder,
-                      lambda c: _remove(_expand(T.cleaned_tokens(c), lex), lex), "tokens")
+                      lambda c: _remove(_expand(T.cleaned_tokens(c), lex), lex), "tokens", heavy=True)
 
 
 def load_slang(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,7 @@ def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.01) ->
     """
     inputs = Inputs(spark, folder)
     lex = inputs.lexicons
-    tweets = inputs.table("tweets")
+    tweets = inputs.text_table("tweets")
     words = tweets.select(F.explode(F.split(_preprocess(F.col("renderedContent"), lex), " ")).alias("term"))
     words = words.where(F.col("term") != "")
     counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
