@@ -24,7 +24,8 @@ def _array_literal(values: list, dtype) -> Column:
     if not values:
         return F.array()
     if dtype is None:
-        dtype = np.str_ if isinstance(values[0], str) else np.float64
+        first = next((v for v in values if v is not None), 0.0)
+        dtype = np.str_ if isinstance(first, str) else np.float64
     sql_type = {np.str_: "array<string>", np.int32: "array<int>", np.float64: "array<double>"}[dtype]
     return F.from_json(F.lit(json.dumps(list(values))), sql_type)
 

@@ -83,8 +83,10 @@ def margin(text: Column, model: LinearTextModel) -> Column:
 
     def closed(acc):
         raw = acc["n"] * lit.value("idf", acc["p"])
-        return (F.when(acc["n"] > 0, acc["sq"] + raw * raw).otherwise(acc["sq"]),
-                F.when(acc["n"] > 0, acc["dot"] + raw * lit.value("weight", acc["p"])).otherwise(acc["dot"]))
+        part = raw * lit.value("weight", acc["p"])
+        # A term with a null idf or weight adds nothing, as a SQL sum skips nulls.
+        return (F.when((acc["n"] > 0) & raw.isNotNull(), acc["sq"] + raw * raw).otherwise(acc["sq"]),
+                F.when((acc["n"] > 0) & part.isNotNull(), acc["dot"] + part).otherwise(acc["dot"]))
 
     def step(acc, p):
         sq, dot = closed(acc)
@@ -142,12 +144,12 @@ def tfidf_transform(df: DataFrame, model: LinearTextModel, key: str,
         counts = counts.withColumn("raw", F.col("count") * F.col("idf"))
         from pyspark.sql import Window
         norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-        return counts.select(key, "term", (F.col("raw") / norm).alias("value"))
+        return counts.select(key, "term", F.when(norm > 0, F.col("raw") / norm).alias("value"))
     runs = term_runs(F.col(text_col), model)
     per_row = df.select(key, runs.alias("_runs"))
-    sq = F.aggregate("_runs", F.lit(0.0), lambda a, r: a + (r["n"] * r["idf"]) * (r["n"] * r["idf"]))
+    sq = F.aggregate("_runs", F.lit(0.0),
+                     lambda a, r: a + F.coalesce((r["n"] * r["idf"]) * (r["n"] * r["idf"]), F.lit(0.0)))
     per_row = per_row.withColumn("_sq", sq)
-    per_row = per_row.where(F.col("_sq") > 0)
     ex = per_row.select(key, "_sq", F.explode("_runs").alias("r"))
-    return ex.select(key, F.col("r.term").alias("term"),
-                     (F.col("r.n") * F.col("r.idf") / F.sqrt("_sq")).alias("value"))
+    value = F.when(F.col("_sq") > 0, F.col("r.n") * F.col("r.idf") / F.sqrt("_sq"))
+    return ex.select(key, F.col("r.term").alias("term"), value.alias("value"))

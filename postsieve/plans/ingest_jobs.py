@@ -160,27 +160,35 @@ def _normalized_page(inputs: Inputs, cursors: dict[str, int], size: int) -> Data
 
 
 def run_incremental(spark: SparkSession, folder: str, topic_folder: str, cursor_path: str,
-                    size: int = PAGE_SIZE) -> int:
-    """One incremental Reddit run; returns the number of records published.
+                    size: int = PAGE_SIZE, cursors: dict[str, int] | None = None,
+                    run: int | None = None) -> tuple[int, dict[str, int], int]:
+    """One incremental Reddit run; returns (records published, new cursors, run number).
 
     Reads the saved cursors (first run: the landed cursor table, 0 for a
-    missing kind), takes the next page per kind, publishes it to the raw
-    topic, then saves the advanced cursors.
+    missing kind) unless the caller passes the ones it just saved, takes the
+    next page per kind, publishes it to the raw topic, then saves the
+    advanced cursors. One aggregation gives both the page size and the new
+    cursors; the page is cached between that and the publish.
     """
     inputs = Inputs(spark, folder)
-    table = CursorTable(spark, cursor_path)
-    run, cursors_df = table.latest(inputs.table("fetch_cursors"))
-    cursors_df = cursors_df.cache()
-    cursors = I.cursor_values(cursors_df)
+    if cursors is None or run is None:
+        table = CursorTable(spark, cursor_path)
+        run, cursors_df = table.latest(inputs.table("fetch_cursors"))
+        cursors = I.cursor_values(cursors_df)
     page = _normalized_page(inputs, cursors, size).cache()
-    published = page.count()
+    stats = {r["kind"]: (r["n"], r["newest"]) for r in
+             page.groupBy("kind").agg(F.count(F.lit(1)).alias("n"),
+                                      F.max("created_utc").alias("newest")).collect()}
+    published = sum(n for n, _ in stats.values())
     if published:
         _publish_posts(page.drop("id", "created_utc", "kind"), topic_folder)
-    new = I.advance_cursor(cursors_df, page.select("kind", "created_utc"))
-    table.save(run + 1, new)
     page.unpersist()
-    cursors_df.unpersist()
-    return published
+    new = dict(cursors)
+    for kind, (_, newest) in stats.items():
+        new[kind] = max(int(newest), new.get(kind, 0))
+    saved = spark.createDataFrame(sorted(new.items()), "kind string, created_utc long")
+    CursorTable(spark, cursor_path).save(run + 1, saved)
+    return published, new, run + 1
 
 
 def _published_with_kind(spark: SparkSession, topic_folder: str) -> DataFrame:
@@ -205,11 +213,22 @@ def ingest_incremental(spark: SparkSession, folder: str, size: int = PAGE_SIZE)
     return _published_with_kind(spark, f"{base}/raw")
 
 
+def saved_cursors(spark: SparkSession, cursor_path: str) -> DataFrame:
+    """The cursor table after the last completed run."""
+    saved = spark.read.parquet(cursor_path)
+    last = saved.agg(F.max("run")).first()[0]
+    return saved.where(F.col("run") == last).select("kind", "created_utc")
+
+
 def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
     """Repeat incremental runs until a run publishes nothing; returns everything published."""
     base = job_folder(spark, "reddit-backfill")
-    while run_incremental(spark, folder, f"{base}/raw", f"{base}/cursors", size):
-        pass
+    cursors, run = None, None
+    while True:
+        published, cursors, run = run_incremental(spark, folder, f"{base}/raw", f"{base}/cursors",
+                                                  size, cursors, run)
+        if not published:
+            break
     return _published_with_kind(spark, f"{base}/raw")
 
 

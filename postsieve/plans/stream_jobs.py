@@ -116,9 +116,14 @@ def materialize_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/posts")
 
 
-def run_all_stages(spark: SparkSession, folder: str, fused: bool = False,
+def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
                    starting: str = TOPIC_EARLIEST) -> DataFrame:
-    """Raw topic -> post table, one query per stage (or fused); return the post table."""
+    """Raw topic -> post table, fused into one query (or one query per stage); return the table.
+
+    The fused form cleans, scores, folds and writes in one narrow plan with no
+    shuffle; the staged form chains one query per stage through topic folders.
+    Both give the same rows apart from stamps.
+    """
     inputs = Inputs(spark, folder)
     base = job_folder(spark, "pipeline")
     raw = open_topic(spark, folder, f"{base}/checkpoints/raw", starting)

@@ -38,9 +38,11 @@ class LinearTextModel:
         bounded = vocab.limit(max_literal_terms + 1).collect()
         literal = None
         if len(bounded) <= max_literal_terms:
+            def num(v):
+                return None if v is None else float(v)
             literal = SortedLiteral([r["term"] for r in bounded],
-                                    idf=[float(r["idf"]) for r in bounded],
-                                    weight=[float(r["weight"]) for r in bounded])
+                                    idf=[num(r["idf"]) for r in bounded],
+                                    weight=[num(r["weight"]) for r in bounded])
         return cls(vocab, float(icpt or 0.0), literal)
 
     @classmethod

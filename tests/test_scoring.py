@@ -11,9 +11,10 @@ from postsieve.sources.model import LinearTextModel
 
 # A made-up model for the tests.
 TERMS = [("macet", 1.5, 0.4), ("tolol", 3.0, 4.0), ("jalan", 1.1, -0.5), ("goblok", 3.2, 3.5),
-         ("ab", 2.0, 0.1), (None, None, -0.6)]
+         ("ab", 2.0, 0.1), ("hilang", None, 2.0), (None, None, -0.6)]
 TEXTS = ["macet jalan jalan", "tolol macet", "", "a b c", "ab ab ab tolol goblok goblok x",
-         "jalan", "zz yy", None, "tolol tolol tolol tolol jalan jalan jalan jalan macet"]
+         "jalan", "zz yy", None, "tolol tolol tolol tolol jalan jalan jalan jalan macet",
+         "hilang tolol hilang", "hilang"]
 
 
 def brute(text):
@@ -21,10 +22,11 @@ def brute(text):
         return None, {}
     vocab = {t: (i, w) for t, i, w in TERMS if t}
     counts = Counter(w for w in text.split(" ") if len(w) >= 2 and w in vocab)
-    raw = {t: n * vocab[t][0] for t, n in counts.items()}
-    norm = math.sqrt(sum(v * v for v in raw.values()))
-    values = {t: v / norm for t, v in raw.items()} if norm else {}
-    score = -0.6 + sum(values[t] * vocab[t][1] for t in values)
+    # A term with a null idf has a null value and adds nothing, as in SQL.
+    raw = {t: (None if vocab[t][0] is None else n * vocab[t][0]) for t, n in counts.items()}
+    norm = math.sqrt(sum(v * v for v in raw.values() if v is not None))
+    values = {t: (v / norm if norm and v is not None else None) for t, v in raw.items()}
+    score = -0.6 + sum(values[t] * vocab[t][1] for t in values if values[t] is not None)
     return score, values
 
 
@@ -59,10 +61,11 @@ def test_tfidf_rows_match_brute_force(frames, literal):
     want = {(k, t): v for k, text in enumerate(TEXTS) for t, v in brute(text)[1].items()}
     assert set(got) == set(want)
     for key, v in want.items():
-        assert got[key] == pytest.approx(v, abs=1e-12)
+        assert (got[key] is None) if v is None else got[key] == pytest.approx(v, abs=1e-12)
     per_doc = {}
     for (k, _), v in got.items():
-        per_doc[k] = per_doc.get(k, 0.0) + v * v
+        if v is not None:
+            per_doc[k] = per_doc.get(k, 0.0) + v * v
     assert all(s == pytest.approx(1.0) for s in per_doc.values())
 
 

@@ -50,7 +50,7 @@ def test_stream_equals_batch(spark, tiny):
 
 
 def test_stamps_never_decrease(spark, tiny):
-    table = stream_jobs.run_all_stages(spark, tiny)
+    table = stream_jobs.run_all_stages(spark, tiny, fused=False)
     bad = table.where((F.col("injected_to_preprocessed_at") < F.col("injected_to_raw_at"))
                       | (F.col("injected_to_result_at") < F.col("injected_to_preprocessed_at"))
                       | (F.col("injected_to_db_at") < F.col("injected_to_result_at")))
