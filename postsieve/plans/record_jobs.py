@@ -11,6 +11,7 @@ from postsieve.functions.records import as_object, string_value
 from postsieve.functions.text import cleaned_tokens
 from postsieve.functions.timefmt import utc_date
 from postsieve.operators import records as R
+from postsieve.operators.quantiles import exact_percentiles
 from postsieve.operators.cleaning import expand_slang, remove_stopwords, with_preprocessed
 from postsieve.operators.scoring import tfidf_transform as _tfidf, with_score
 from postsieve.plans.common import Inputs
@@ -213,7 +214,9 @@ def latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per load-test attempt: records, exact delay percentiles and rows per second.
 
     publish_ms is broker append time minus the raw stamp; ingest_s is the raw
-    stamp minus the post time. Percentiles interpolate linearly between ranks.
+    stamp minus the post time. Percentiles interpolate linearly between ranks
+    and are computed with ``exact_percentiles``, which stays distributed when
+    one attempt (usually the untagged one) holds most of the rows.
     """
     rec = Inputs(spark, folder).good_records(keep=["timestamp"])
     rec = rec.select(
@@ -221,14 +224,16 @@ def latency_report(spark: SparkSession, folder: str) -> DataFrame:
         ((_micros("timestamp") - _micros("injected_to_raw_at")) / 1000.0).alias("publish_ms"),
         ((_micros("injected_to_raw_at") - _micros("created_at")) / 1_000_000.0).alias("ingest_s"))
     ps = [0.5, 0.95, 0.99]
-    agg = rec.groupBy("attempt").agg(
+    counts = rec.groupBy("attempt").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.percentile("publish_ms", ps).alias("pub"), F.percentile("ingest_s", ps).alias("ing"),
         ((F.max(_micros("timestamp")) - F.min(_micros("timestamp"))) / 1_000_000.0).alias("span"))
-    return agg.select(
+    pub = exact_percentiles(rec, ["attempt"], "publish_ms", ps, "publish_ms")
+    ing = exact_percentiles(rec, ["attempt"], "ingest_s", ps, "ingest_s")
+    out = (counts.join(pub, counts["attempt"].eqNullSafe(pub["attempt"])).drop(pub["attempt"]))
+    out = out.join(ing, out["attempt"].eqNullSafe(ing["attempt"])).drop(ing["attempt"])
+    return out.select(
         "attempt", "n_records",
-        *[F.col("pub")[i].alias(f"publish_ms_p{int(p * 100)}") for i, p in enumerate(ps)],
-        *[F.col("ing")[i].alias(f"ingest_s_p{int(p * 100)}") for i, p in enumerate(ps)],
+        *[f"publish_ms_p{int(p * 100)}" for p in ps], *[f"ingest_s_p{int(p * 100)}" for p in ps],
         F.when(F.col("span") > 0, F.col("n_records") / F.col("span")).alias("rows_per_second"))
 
 
