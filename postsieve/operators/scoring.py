@@ -25,40 +25,33 @@ from postsieve.operators.fence import fence
 from postsieve.sources.model import LinearTextModel
 
 
-_RUN = "array<struct<term:string,n:int>>"
+_RUN = "array<struct<p:int,n:int>>"
 
 
 def _close_run(acc):
     """The accumulated runs with the open run appended."""
-    return F.when(acc["prev"].isNull(), acc["runs"]).otherwise(
-        F.concat(acc["runs"], F.array(F.struct(acc["prev"].alias("term"), acc["n"].alias("n")))))
+    return F.when(acc["n"] == 0, acc["runs"]).otherwise(
+        F.concat(acc["runs"], F.array(F.struct(acc["p"].alias("p"), acc["n"].alias("n")))))
 
 
 def term_runs(text: Column, model: LinearTextModel) -> Column:
     """array<struct<term, n, idf, weight>>: each distinct vocabulary term of a text.
 
-    One pass over the sorted vocabulary tokens: the accumulator holds the
-    current term and its count and closes a run whenever the term changes.
-    Lambda bodies refer only to their own variables and to literals, so each
-    row's token array is computed once.
+    One pass over the sorted vocabulary positions of the tokens: the
+    accumulator holds the open run (position, count) and closes it when the
+    position changes; term, idf and weight are then read by position.
     """
     lit = model.literal
-    toks = F.array_sort(F.filter(model_tokens(text), lambda w: lit.contains(w)))
-    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("n"),
-                    F.array().cast(_RUN).alias("runs"))
-
-    def step(acc, w):
-        same = acc["prev"].isNotNull() & (acc["prev"] == w)
-        return F.when(same, F.struct(acc["prev"].alias("prev"), (acc["n"] + 1).alias("n"),
-                                     acc["runs"].alias("runs"))
-                      ).otherwise(F.struct(w.alias("prev"), F.lit(1).alias("n"),
-                                           _close_run(acc).alias("runs")))
-
-    runs = F.aggregate(toks, init, step, _close_run)
-    located = F.transform(runs, lambda r: F.struct(r["term"].alias("term"), r["n"].alias("n"),
-                                                   lit.position(r["term"]).alias("p")))
-    return F.when(text.isNotNull(), F.transform(located, lambda r: F.struct(
-        r["term"].alias("term"), r["n"].alias("n"),
+    init = F.struct(F.lit(0).alias("p"), F.lit(0).alias("n"), F.array().cast(_RUN).alias("runs"))
+
+    def step(acc, p):
+        return F.when(acc["p"] == p, F.struct(acc["p"].alias("p"), (acc["n"] + 1).alias("n"),
+                                               acc["runs"].alias("runs"))
+                      ).otherwise(F.struct(p.alias("p"), F.lit(1).alias("n"), _close_run(acc).alias("runs")))
+
+    runs = F.aggregate(_vocab_positions(text, model), init, step, _close_run)
+    return F.when(text.isNotNull(), F.transform(runs, lambda r: F.struct(
+        F.element_at(lit._keys_col, r["p"]).alias("term"), r["n"].alias("n"),
         lit.value("idf", r["p"]).alias("idf"), lit.value("weight", r["p"]).alias("weight"))))
 
 
