@@ -58,22 +58,25 @@ class Lexicons:
         return self.slang is not None and self.stop is not None
 
 
-def _bounded(df: DataFrame, limit: int):
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
 def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame,
                    max_literal_entries: int = MAX_LITERAL_ENTRIES) -> Lexicons:
-    """Load both lexicons, as literals when each holds at most ``max_literal_entries``."""
+    """Load both lexicons, as literals when each holds at most ``max_literal_entries``.
+
+    Both are read in one job, at most ``max_literal_entries + 1`` rows each, so
+    the size check never pulls an oversized lexicon to the driver.
+    """
     slang_df = load_slang(slang_lines)
     stop_df = load_stopwords(stop_words)
-    slang_rows = _bounded(slang_df, max_literal_entries)
-    stop_rows = _bounded(stop_df, max_literal_entries)
+    cap = max_literal_entries + 1
+    both = (slang_df.limit(cap).select(F.lit("slang").alias("kind"), F.col("from_word").alias("k"), "to_word")
+            .unionByName(stop_df.limit(cap).select(F.lit("stop").alias("kind"), F.col("word").alias("k"),
+                                                    F.lit(None).cast("string").alias("to_word"))))
+    rows = both.collect()
+    slang_rows = [r for r in rows if r["kind"] == "slang"]
+    stop_rows = [r for r in rows if r["kind"] == "stop"]
     slang = stop = None
-    if slang_rows is not None:
-        slang = SortedLiteral([r["from_word"] for r in slang_rows],
-                              to=[r["to_word"] for r in slang_rows])
-    if stop_rows is not None:
-        stop = SortedLiteral([r["word"] for r in stop_rows])
+    if len(slang_rows) <= max_literal_entries:
+        slang = SortedLiteral([r["k"] for r in slang_rows], to=[r["to_word"] for r in slang_rows])
+    if len(stop_rows) <= max_literal_entries:
+        stop = SortedLiteral([r["k"] for r in stop_rows])
     return Lexicons(slang, stop, slang_df, stop_df)

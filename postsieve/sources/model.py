@@ -34,8 +34,13 @@ class LinearTextModel:
                    max_literal_terms: int = MAX_LITERAL_TERMS) -> "LinearTextModel":
         rows = load_model_terms(model_terms)
         vocab = rows.where(F.col("term").isNotNull())
-        icpt = rows.where(F.col("term").isNull()).agg(F.max("weight")).first()[0]
-        bounded = vocab.limit(max_literal_terms + 1).collect()
+        # One job: the intercept row plus at most max_literal_terms + 1 vocabulary rows.
+        head = (rows.where(F.col("term").isNull()).groupBy().agg(F.max("weight").alias("weight"))
+                .select(F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("idf"),
+                        "weight")
+                .unionByName(vocab.limit(max_literal_terms + 1))).collect()
+        icpt = next((r["weight"] for r in head if r["term"] is None), None)
+        bounded = [r for r in head if r["term"] is not None]
         literal = None
         if len(bounded) <= max_literal_terms:
             def num(v):
