@@ -63,6 +63,18 @@ def decode_records(raw: DataFrame, keep: list[str] | None = None,
             .select("msg_id", *keep, *decoded_fields(stage_keys=stage_keys)))
 
 
+def decode_published(messages: DataFrame, stage_keys: list[str] | None = None) -> DataFrame:
+    """Records of a topic this engine published: every JSON object, null text included.
+
+    Ingest publishes posts whose text is null (a deleted body, an empty
+    tweet); reading such a topic back keeps them, unlike ``decode_records``,
+    which applies the stream's quarantine rule.
+    """
+    checked = with_payload_check(messages)
+    ok = F.col("reason").isNull() | (F.col("reason") == "bad_text")
+    return checked.where(ok).select("msg_id", *decoded_fields(stage_keys=stage_keys))
+
+
 def route_errors(raw: DataFrame) -> DataFrame:
     """Rows that are not valid records, with their payload bytes and the first failing check."""
     checked = with_payload_check(raw)

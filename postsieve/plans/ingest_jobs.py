@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postsieve.operators import ingest as I
 from postsieve.operators.cleaning import with_preprocessed
-from postsieve.operators.records import decode_records, encode_records
+from postsieve.operators.records import decode_published, encode_records
 from postsieve.operators.scoring import with_score
 from postsieve.plans.common import Inputs
 from postsieve.schemas import TWEETS
@@ -108,7 +108,7 @@ def _publish_posts(posts: DataFrame, topic_folder: str) -> None:
 
 
 def _read_published(spark: SparkSession, topic_folder: str) -> DataFrame:
-    return decode_records(topics.read_folder(spark, topic_folder))
+    return decode_published(topics.read_folder(spark, topic_folder))
 
 
 def ingest_tweets(spark: SparkSession, folder: str, as_of: dt.datetime = TWEETS_AS_OF,

@@ -79,3 +79,25 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert a == b
     assert {r.id: r.renderedContent for r in a} == {1: "b", 2: None, 3: "q"}
     assert spark.read.parquet(path_a).count() == 3
+
+
+def test_published_posts_keep_null_text(spark, tmp_path):
+    from postsieve.plans.ingest_jobs import _publish_posts, _read_published
+    posts = spark.createDataFrame(
+        [("a", "u1", "l1", None, "reddit", "reddit-comment", "{}"),
+         (None, "u2", "l2", None, "reddit", "reddit-comment", "{}")],
+        "text string, author string, link string, created_at timestamp, social_media string, "
+        "type string, extras string")
+    folder = str(tmp_path / "raw")
+    _publish_posts(posts, folder)
+    back = _read_published(spark, folder)
+    assert back.count() == 2 and back.where("text is null").count() == 1
+
+
+def test_file_stream_publishes_every_selected_row(spark, sf001):
+    from postsieve.plans.stream_jobs import stream_reddit_files
+    subs = spark.read.parquet(f"{sf001}/submissions.parquet").where("subreddit = 'indonesia'").count()
+    coms = spark.read.parquet(f"{sf001}/comments.parquet").where("subreddit = 'indonesia'").count()
+    out = stream_reddit_files(spark, sf001)
+    assert out.count() == subs + coms
+    assert out.groupBy("kind").count().count() == 2
