@@ -96,3 +96,60 @@ def test_stamp_text_has_six_digits(spark):
     clock = dt.datetime(2024, 4, 2, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
     out = R.stamp_stage(df, "raw", F.lit(clock)).select(R.stamp_text(F.col("injected_to_raw_at")).alias("s"))
     assert out.first().s == "2024-04-02 00:00:00.123456"
+
+
+def _python_decode(value):
+    """Independent reading of the record rules with the json module."""
+    import datetime as dt
+    if value is None:
+        return "null_payload", None
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8", None
+    try:
+        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_object", None
+    if not isinstance(obj.get("text"), str):
+        return "bad_text", None
+
+    def s(k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+
+    def t(k, fmt):
+        v = s(k)
+        try:
+            return dt.datetime.strptime(v, fmt).replace(tzinfo=dt.timezone.utc) if v else None
+        except ValueError:
+            return None
+
+    known = {"text", "author", "link", "created_at", "social_media", "type", "extras", "injected_to_raw_at"}
+    return None, {
+        "text": obj["text"], "author": s("author"), "link": s("link"), "social_media": s("social_media"),
+        "type": s("type"), "created_at": t("created_at", "%Y-%m-%d %H:%M:%S"),
+        "injected_to_raw_at": t("injected_to_raw_at", "%Y-%m-%d %H:%M:%S.%f"),
+        "extras": obj.get("extras"), "overflow": {k: v for k, v in obj.items() if k not in known}}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decode_matches_python_on_landed_topic(spark, data_root, scale):
+    import datetime as dt
+    raw = spark.read.parquet(f"{data_root}/{scale}/raw_messages.parquet")
+    want = {r.msg_id: _python_decode(r.value) for r in raw.select("msg_id", "value").collect()}
+    good, bad = R.split_records(raw)
+    got_bad = {r.msg_id: r.reason for r in bad.collect()}
+    assert got_bad == {k: v[0] for k, v in want.items() if v[0] is not None}
+    for r in good.collect():
+        w = want[r.msg_id][1]
+        for k in ("text", "author", "link", "social_media", "type"):
+            assert getattr(r, k) == w[k], (r.msg_id, k)
+        for k in ("created_at", "injected_to_raw_at"):
+            got = getattr(r, k)
+            got = got.replace(tzinfo=dt.timezone.utc) if got is not None else None
+            assert got == w[k], (r.msg_id, k)
+        assert (json.loads(r.extras) if r.extras is not None else None) == w["extras"]
+        assert json.loads(r.overflow) == w["overflow"]
