@@ -222,3 +222,30 @@ def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-0
 
 
 
+
+
+STAGE_PAIRS = [
+    ("preprocessed_to_result", "injected_to_preprocessed_at", "injected_to_result_at"),
+    ("result_to_db", "injected_to_result_at", "injected_to_db_at"),
+]
+
+
+def stage_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stages as separate queries and report the delay between consecutive stages.
+
+    Per stage pair: rows, and the exact 50th, 95th and 99th percentiles of the
+    delay in milliseconds between the two stamps of each post-table row
+    (distributed percentiles, see ``operators.quantiles``). Stamps from the
+    landed raw topic predate the run, so the first hop measured is
+    preprocessed -> result.
+    """
+    from postsieve.operators.quantiles import exact_percentiles
+    table = run_all_stages(spark, folder, fused=False)
+    delays = None
+    for name, start, end in STAGE_PAIRS:
+        d = table.select(F.lit(name).alias("stage"),
+                         ((F.unix_micros(end) - F.unix_micros(start)) / 1000.0).alias("delay_ms"))
+        delays = d if delays is None else delays.unionByName(d)
+    counts = delays.groupBy("stage").agg(F.count("delay_ms").alias("n_rows"))
+    pct = exact_percentiles(delays, ["stage"], "delay_ms", [0.5, 0.95, 0.99], "delay_ms")
+    return counts.join(pct, "stage").select("stage", "n_rows", "delay_ms_p50", "delay_ms_p95", "delay_ms_p99")

@@ -125,7 +125,9 @@ def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.01) ->
     tweets = inputs.text_table("tweets")
     words = tweets.select(F.explode(F.split(_preprocess(F.col("renderedContent"), lex), " ")).alias("term"))
     words = words.where(F.col("term") != "")
-    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    # The per-term counts feed both the total and the filter; keep them so the
+    # texts are cleaned once (a lost block is recomputed from the scan).
+    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("est_count")).persist()
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(support * total))
 
