@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.operators import ingest as I
@@ -167,22 +167,27 @@ def run_incremental(spark: SparkSession, folder: str, topic_folder: str, cursor_
     Reads the saved cursors (first run: the landed cursor table, 0 for a
     missing kind) unless the caller passes the ones it just saved, takes the
     next page per kind, publishes it to the raw topic, then saves the
-    advanced cursors. One aggregation gives both the page size and the new
-    cursors; the page is cached between that and the publish.
+    advanced cursors.
     """
     inputs = Inputs(spark, folder)
     if cursors is None or run is None:
         table = CursorTable(spark, cursor_path)
         run, cursors_df = table.latest(inputs.table("fetch_cursors"))
         cursors = I.cursor_values(cursors_df)
-    page = _normalized_page(inputs, cursors, size).cache()
-    stats = {r["kind"]: (r["n"], r["newest"]) for r in
-             page.groupBy("kind").agg(F.count(F.lit(1)).alias("n"),
-                                      F.max("created_utc").alias("newest")).collect()}
+    page = _normalized_page(inputs, cursors, size)
+    # Page size and newest time per kind are observed while the page is
+    # written, so a run is one publish job plus the cursor write.
+    observation = Observation("page")
+    metrics = []
+    for kind in I.KINDS:
+        is_kind = F.col("kind") == kind
+        metrics += [F.count_if(is_kind).alias(f"n_{kind}"),
+                    F.max(F.when(is_kind, F.col("created_utc"))).alias(f"newest_{kind}")]
+    observed = page.observe(observation, *metrics)
+    _publish_posts(observed.drop("id", "created_utc", "kind"), topic_folder)
+    got = observation.get
+    stats = {k: (got[f"n_{k}"], got[f"newest_{k}"]) for k in I.KINDS if got[f"n_{k}"]}
     published = sum(n for n, _ in stats.values())
-    if published:
-        _publish_posts(page.drop("id", "created_utc", "kind"), topic_folder)
-    page.unpersist()
     new = dict(cursors)
     for kind, (_, newest) in stats.items():
         new[kind] = max(int(newest), new.get(kind, 0))

@@ -227,13 +227,19 @@ def latency_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = rec.groupBy("attempt").agg(
         F.count(F.lit(1)).alias("n_records"),
         ((F.max(_micros("timestamp")) - F.min(_micros("timestamp"))) / 1_000_000.0).alias("span"))
-    pub = exact_percentiles(rec, ["attempt"], "publish_ms", ps, "publish_ms")
-    ing = exact_percentiles(rec, ["attempt"], "ingest_s", ps, "ingest_s")
-    out = (counts.join(pub, counts["attempt"].eqNullSafe(pub["attempt"])).drop(pub["attempt"]))
-    out = out.join(ing, out["attempt"].eqNullSafe(ing["attempt"])).drop(ing["attempt"])
+    # Both delays in one pass: one (attempt, metric, value) row per delay.
+    stacked = rec.select("attempt", F.inline(F.array(
+        F.struct(F.lit("publish_ms").alias("metric"), F.col("publish_ms").alias("value")),
+        F.struct(F.lit("ingest_s").alias("metric"), F.col("ingest_s").alias("value")))))
+    pct = exact_percentiles(stacked, ["attempt", "metric"], "value", ps, "v")
+    names = [f"p{int(p * 100)}" for p in ps]
+    wide = pct.groupBy("attempt").agg(*[
+        F.max(F.when(F.col("metric") == m, F.col(f"v_{n}"))).alias(f"{m}_{n}")
+        for m in ("publish_ms", "ingest_s") for n in names])
+    out = counts.join(wide, counts["attempt"].eqNullSafe(wide["attempt"])).drop(wide["attempt"])
     return out.select(
         "attempt", "n_records",
-        *[f"publish_ms_p{int(p * 100)}" for p in ps], *[f"ingest_s_p{int(p * 100)}" for p in ps],
+        *[f"publish_ms_{n}" for n in names], *[f"ingest_s_{n}" for n in names],
         F.when(F.col("span") > 0, F.col("n_records") / F.col("span")).alias("rows_per_second"))
 
 
