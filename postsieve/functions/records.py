@@ -20,27 +20,6 @@ STRING_KEYS = ["text", "author", "link", "social_media", "type"]
 REJECT_REASONS = ["null_payload", "invalid_utf8", "not_json", "not_object", "bad_text"]
 
 
-def _in_list(keys):
-    return ", ".join("'" + k + "'" for k in keys)
-
-
-def payload_object(value: Column) -> Column:
-    """The payload as map<string, variant>; null unless it is strict JSON for an object."""
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text).try_cast("map<string,variant>"))
-
-
-def reject_reason(value: Column, obj: Column) -> Column:
-    """The first failing check of a payload, or null when it is a good record."""
-    text = value.cast("string")
-    return (F.when(value.isNull(), F.lit("null_payload"))
-            .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-            .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
-            .when(obj.isNull(), F.lit("not_object"))
-            .when(F.coalesce(F.schema_of_variant(obj["text"]), F.lit("")) != "STRING",
-                  F.lit("bad_text")))
-
-
 def string_value(v: Column) -> Column:
     """A variant's string value; null when missing, JSON null or not a string."""
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))

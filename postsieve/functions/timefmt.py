@@ -22,7 +22,3 @@ def format_utc(c: Column, fmt: str) -> Column:
 def utc_date(c: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
-
-
-def epoch_seconds_to_ts(c: Column) -> Column:
-    return F.timestamp_seconds(c)

@@ -218,13 +218,6 @@ def ingest_incremental(spark: SparkSession, folder: str, size: int = PAGE_SIZE)
     return _published_with_kind(spark, f"{base}/raw")
 
 
-def saved_cursors(spark: SparkSession, cursor_path: str) -> DataFrame:
-    """The cursor table after the last completed run."""
-    saved = spark.read.parquet(cursor_path)
-    last = saved.agg(F.max("run")).first()[0]
-    return saved.where(F.col("run") == last).select("kind", "created_utc")
-
-
 def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
     """Repeat incremental runs until a run publishes nothing; returns everything published."""
     base = job_folder(spark, "reddit-backfill")

@@ -49,18 +49,6 @@ def append_to_folder(rows: DataFrame, folder: str) -> None:
     rows.select([f.name for f in TOPIC.fields]).write.mode("append").parquet(folder)
 
 
-def stream_to_folder(rows: DataFrame, folder: str, checkpoint: str, query_name: str | None = None,
-                     available_now: bool = True, processing_time: str | None = None):
-    """Start a streaming append of topic rows to a topic folder; returns the query."""
-    w = (rows.select([f.name for f in TOPIC.fields]).writeStream.format("parquet")
-         .option("path", folder).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
-    if query_name:
-        w = w.queryName(query_name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "2 seconds")
-    return w.start()
-
-
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOPIC).parquet(folder)
 

@@ -116,6 +116,25 @@ def start_materialize_stream(results: DataFrame, table_folder: str, checkpoint_r
     return _file_sink(rows, table_folder, f"{checkpoint_root}/materialize", trigger)
 
 
+def start_materialize_jdbc(results: DataFrame, url: str, table: str, checkpoint_root: str,
+                           properties: dict | None = None, batch_size: int = 100,
+                           trigger: Trigger = Trigger(available_now=False)):
+    """result topic -> a database table over JDBC, one append per micro-batch.
+
+    Rows go out in statement batches of ``batch_size`` (100, as the sink of
+    the original pipeline); a failed batch fails the micro-batch and is
+    retried from the checkpoint, so delivery is at least once.
+    """
+    from postsieve.sources.sinks import append_jdbc
+    rows = table_rows(decode_topic(results, RESULT_KEYS))
+
+    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
+        append_jdbc(batch_df, url, table, properties, batch_size)
+
+    w = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{checkpoint_root}/jdbc")
+    return trigger.apply(w).start()
+
+
 def start_fused(raw: DataFrame, lex: Lexicons, model: LinearTextModel, table_folder: str,
                 quarantine: str, checkpoint_root: str, trigger: Trigger = Trigger()):
     """raw topic -> post table in one query (plus quarantine). Returns the started queries."""

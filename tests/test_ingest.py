@@ -101,3 +101,22 @@ def test_file_stream_publishes_every_selected_row(spark, sf001):
     out = stream_reddit_files(spark, sf001)
     assert out.count() == subs + coms
     assert out.groupBy("kind").count().count() == 2
+
+
+def test_incremental_runs_resume_and_never_repeat(spark, sf001, tmp_path):
+    from postsieve.plans.ingest_jobs import _published_with_kind, run_incremental
+    topic, cursors = str(tmp_path / "raw"), str(tmp_path / "cursors")
+    n1, c1, _ = run_incremental(spark, sf001, topic, cursors)
+    # A second run reads the saved cursors itself, as after a restart.
+    n2, c2, _ = run_incremental(spark, sf001, topic, cursors)
+    assert n1 > 0 and all(c2[k] >= c1[k] for k in c1)
+    out = _published_with_kind(spark, topic)
+    assert out.count() == n1 + n2
+    start = {r.kind: r.created_utc for r in spark.read.parquet(f"{sf001}/fetch_cursors.parquet").collect()}
+    expected = 0
+    for kind, table in (("submission", "submissions"), ("comment", "comments")):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").where(
+            (F.col("subreddit") == "indonesia") & (F.col("created_utc") > start.get(kind, 0))
+            & (F.col("created_utc") <= c2[kind]))
+        expected += rows.count()
+    assert n1 + n2 == expected

@@ -90,3 +90,16 @@ def test_stage_latency_report(spark, tiny):
     for r in rows.values():
         assert r.n_rows == good
         assert 0 <= r.delay_ms_p50 <= r.delay_ms_p95 <= r.delay_ms_p99
+
+
+def test_export_rerun_replaces_instead_of_duplicating(spark, tiny, tmp_path):
+    out = str(tmp_path / "review")
+    first = record_jobs.export_flagged_posts(spark, tiny, output=out).count()
+    again = record_jobs.export_flagged_posts(spark, tiny, output=out).count()
+    assert first == again > 0
+
+
+def test_latest_start_sees_nothing_on_a_static_topic(spark, tiny):
+    assert stream_jobs.read_topic(spark, tiny, starting="latest").count() == 0
+    assert stream_jobs.read_topic(spark, tiny, starting="earliest").count() == \
+        spark.read.parquet(f"{tiny}/raw_messages.parquet").count()
