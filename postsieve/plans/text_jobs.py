@@ -99,18 +99,22 @@ def hashtag_trends(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_texts(spark: SparkSession, folder: str, min_authors: int = 3) -> DataFrame:
     """Texts posted verbatim by at least ``min_authors`` accounts.
 
-    The two distinct counts are planned with an Expand: rows are reduced to
-    distinct (text, id) and (text, username) pairs with map-side partial
-    aggregation, so re-scraped copies count once and a hot text is spread
-    over many shuffle partitions before the final per-text count.
+    Texts are grouped by their full SHA-256, so the shuffles carry a short
+    key instead of texts of up to tens of thousands of characters; the text
+    itself travels once per key and task. The two distinct counts are
+    planned with an Expand: rows are reduced to distinct (key, id) and
+    (key, username) pairs with map-side partial aggregation, so re-scraped
+    copies count once and a hot text is spread over many shuffle partitions
+    before the final per-text count.
     """
     tweets = Inputs(spark, folder).table("tweets")
     rows = tweets.where(F.col("renderedContent").isNotNull() & (F.col("renderedContent") != ""))
-    per_text = (rows.groupBy(F.col("renderedContent").alias("text"))
-                .agg(F.count_distinct("id").alias("n_tweets"),
+    per_text = (rows.groupBy(F.sha2(F.col("renderedContent"), 256).alias("_h"))
+                .agg(F.any_value("renderedContent").alias("text"),
+                     F.count_distinct("id").alias("n_tweets"),
                      F.count_distinct("username").alias("n_authors")))
     return (per_text.where(F.col("n_authors") >= min_authors)
-            .select(T.content_key(F.col("text")).alias("content_key"), "text", "n_tweets", "n_authors"))
+            .select(F.substring("_h", 1, 16).alias("content_key"), "text", "n_tweets", "n_authors"))
 
 
 def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:

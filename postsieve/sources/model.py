@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.lookup import SortedLiteral
 from postsieve.schemas import MODEL_TERMS
 
-MAX_LITERAL_TERMS = 200_000
+MAX_LITERAL_TERMS = 50_000
 
 
 def load_model_terms(model_terms: DataFrame) -> DataFrame:
