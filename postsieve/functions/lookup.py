@@ -1,11 +1,12 @@
 """Lookups against small literal tables, evaluated inside the JVM.
 
-A membership test uses ``IN`` over a literal list, which Spark plans as a hash
-set. A key's position is found through an open-addressing hash table kept as
-two literal arrays: ``xxhash64`` of the key picks a slot and a bounded number
-of linear probes finds it, instead of the linear scan a literal map performs.
-Both are used only for tables whose size has been checked (see ``sources``);
-larger tables go through a join.
+A key's position (and so its membership) is found through an open-addressing
+hash table kept as two literal arrays: ``xxhash64`` of the key picks a slot
+and a bounded number of linear probes finds it, instead of the linear scan a
+literal map performs. The arrays go to the JVM as one JSON text each and are
+folded into literals, so building the expression costs a few calls whatever
+the table size. Used only for tables whose size has been checked (see
+``sources``); larger tables go through a join.
 """
 
 from __future__ import annotations
@@ -75,9 +76,12 @@ class SortedLiteral:
         return len(self.keys)
 
     def contains(self, c: Column) -> Column:
+        """Membership through the hash table (an ``IN`` list when "" is a key)."""
         if not self.keys:
             return F.lit(False)
-        return c.isin(self.keys)
+        if "" in self.keys:
+            return c.isin(self.keys)
+        return self.position(c).isNotNull()
 
     def position(self, c: Column) -> Column:
         """1-based position of a key in sorted order; null when absent."""

@@ -20,9 +20,12 @@ def expand_slang(tokens: Column, lex: Lexicons) -> Column:
     slang = lex.slang
     if slang is None or len(slang) == 0:
         return tokens
-    return F.transform(tokens, lambda w: F.when(slang.contains(w),
-                                                slang.value("to", slang.position(w)))
-                       .otherwise(w))
+    if "" in slang.keys:
+        return F.transform(tokens, lambda w: F.when(slang.contains(w),
+                                                    slang.value("to", slang.position(w)))
+                           .otherwise(w))
+    return F.transform(tokens, lambda w: F.coalesce(F.try_element_at(slang._value_cols["to"],
+                                                                     slang.position(w)), w))
 
 
 def remove_stopwords(tokens: Column, lex: Lexicons) -> Column:

@@ -58,8 +58,11 @@ def term_runs(text: Column, model: LinearTextModel) -> Column:
 def _vocab_positions(text: Column, model: LinearTextModel) -> Column:
     """Sorted vocabulary positions of a text's tokens (one entry per occurrence)."""
     lit = model.literal
-    toks = F.filter(model_tokens(text), lambda w: lit.contains(w))
-    return F.array_sort(F.transform(toks, lambda w: lit.position(w)))
+    if "" in lit.keys:
+        toks = F.filter(model_tokens(text), lambda w: lit.contains(w))
+        return F.array_sort(F.transform(toks, lambda w: lit.position(w)))
+    found = F.transform(model_tokens(text), lambda w: lit.position(w))
+    return F.array_sort(F.filter(found, lambda p: p.isNotNull()))
 
 
 def margin(text: Column, model: LinearTextModel) -> Column:
