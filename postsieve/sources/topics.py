@@ -76,6 +76,16 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
             .options(**kafka_reader_options(bootstrap_servers, topic, starting, options)).load())
 
 
+def kafka_messages(kafka: DataFrame) -> DataFrame:
+    """A Kafka source's rows in the landed topic layout the stages read.
+
+    msg_id comes from the ``msg_id`` header that ``write_kafka`` sends (null
+    for records published without it); the Kafka columns keep their names.
+    """
+    return kafka.select(header("msg_id").cast("long").alias("msg_id"), "topic", "partition", "offset",
+                        "timestamp", "key", "value")
+
+
 def write_kafka(rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
                 options: dict | None = None):
     """Append topic rows to a Kafka topic, unkeyed, msg_id as a header."""
