@@ -269,17 +269,17 @@ def approx_distinct_authors(spark: SparkSession, folder: str, rsd: float = 0.01)
 def export_flagged_posts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write flagged records to a review folder partitioned by UTC posting day; read it back.
 
-    Re-running replaces the day partitions it writes (dynamic partition
-    overwrite) instead of adding copies.
+    Each run writes a new version of the folder (see ``sources.sinks``), so
+    re-running replaces what reviewers see instead of adding copies.
     """
+    from postsieve.sources.sinks import read_latest_version, write_version
     output = output or job_folder(spark, "flagged-review")
     flagged = scored_records(Inputs(spark, folder)).where(F.col("is_hate_speech"))
     out = flagged.select("msg_id", "author", "link", "type", "text", "preprocessed_text", "extras",
                          utc_date(F.col("created_at")).alias("day"))
     # Range partitioning on (day, msg_id) splits a busy day over several tasks
     # while keeping each task's files within few day partitions.
-    (out.repartitionByRange("day", "msg_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(output))
-    back = spark.read.schema("msg_id long, author string, link string, type string, text string, "
-                             "preprocessed_text string, extras string, day date").parquet(output)
+    write_version(out.repartitionByRange("day", "msg_id"), output, ["day"])
+    back = read_latest_version(spark, output, "msg_id long, author string, link string, type string, "
+                                              "text string, preprocessed_text string, extras string, day date")
     return back.select("msg_id", "day", "author", "link", "type", "text", "preprocessed_text", "extras")

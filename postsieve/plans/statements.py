@@ -1,10 +1,14 @@
-"""The jobs' DuckDB SQL, by job name (the statements live beside each job)."""
+"""SQL statements of the jobs whose result plain SQL can state, by job name.
+
+The statements live beside each job; they run on DuckDB over the landed
+tables registered as views under their names.
+"""
 
 from postsieve.plans import ingest_jobs as I
 from postsieve.plans import text_jobs as T
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     return {
         "select_tweets": I.SELECT_TWEETS_SQL,
         "recent_posts": I.RECENT_POSTS_SQL,

@@ -9,7 +9,11 @@ that path is untested).
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postsieve.schemas import TABLE_COLUMNS, TABLE_TYPES
 
@@ -34,3 +38,28 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
     if num_partitions:
         w = w.option("numPartitions", num_partitions)
     w.jdbc(url, table, properties=properties or {})
+
+
+def write_version(rows: DataFrame, folder: str, partition_by: list[str]) -> str:
+    """Write ``rows`` as a new version of a folder dataset; return the version name.
+
+    The data goes to a fresh ``<folder>/<version>`` (partitioned by
+    ``partition_by``); only after it is complete is the version appended to
+    ``<folder>/_versions``. Readers take the newest logged version, so a
+    re-run replaces what they see without duplicating it, a failed run is
+    never visible, and no earlier file is removed.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    version = f"v{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/{version}")
+    spark = rows.sparkSession
+    spark.createDataFrame([(version,)], "version string").coalesce(1) \
+        .write.mode("append").parquet(f"{folder}/_versions")
+    return version
+
+
+def read_latest_version(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The newest complete version of a folder dataset written by ``write_version``."""
+    latest = spark.read.schema("version string").parquet(f"{folder}/_versions") \
+        .agg(F.max("version")).first()[0]
+    return spark.read.schema(schema).parquet(f"{folder}/{latest}")

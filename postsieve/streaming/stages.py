@@ -8,8 +8,8 @@ All sinks are Spark file sinks: a micro-batch is committed once, so a restart
 from the checkpoint neither loses nor repeats records.
 
 Run with ``available_now=True`` to drain what is there and stop, or with a
-processing-time trigger (the reference flushes every 2 seconds) to keep
-running.
+processing-time trigger (every 2 seconds by default, the post table's flush
+interval) to keep running.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def start_materialize_jdbc(results: DataFrame, url: str, table: str, checkpoint_
                            trigger: Trigger = Trigger(available_now=False)):
     """result topic -> a database table over JDBC, one append per micro-batch.
 
-    Rows go out in statement batches of ``batch_size`` (100, as the sink of
-    the original pipeline); a failed batch fails the micro-batch and is
+    Rows go out in statement batches of ``batch_size`` (100 by default); a
+    failed batch fails the micro-batch and is
     retried from the checkpoint, so delivery is at least once.
     """
     from postsieve.sources.sinks import append_jdbc

@@ -3,7 +3,7 @@
 import pytest
 
 from postsieve.plans import ingest_jobs, text_jobs
-from postsieve.plans.oracle import oracle_queries
+from postsieve.plans.statements import sql_statements
 from tests.compare import duck, same_rows
 
 JOBS = {
@@ -33,13 +33,13 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(oracle_queries()) == set(JOBS)
+    assert set(sql_statements()) == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
-    expected = duck(folder).execute(oracle_queries()[name]).df()
+    expected = duck(folder).execute(sql_statements()[name]).df()
     ok, why = same_rows(JOBS[name](spark, folder), expected)
     assert ok, why
