@@ -97,7 +97,7 @@ def reddit_backlog(spark: SparkSession, folder: str) -> DataFrame:
                     "oldest", "newest", (F.col("newest") - F.col("cursor")).alias("lag_seconds")))
 
 
-def _publish_posts(posts: DataFrame, topic_folder: str) -> None:
+def publish_posts(posts: DataFrame, topic_folder: str) -> None:
     """Stamp post records with injected_to_raw_at and append them to a topic folder."""
     stamped = posts.withColumn("injected_to_raw_at", F.current_timestamp())
     if "msg_id" not in stamped.columns:
@@ -107,7 +107,7 @@ def _publish_posts(posts: DataFrame, topic_folder: str) -> None:
     topics.append_to_folder(topics.as_topic_rows(stamped, value), topic_folder)
 
 
-def _read_published(spark: SparkSession, topic_folder: str) -> DataFrame:
+def read_published(spark: SparkSession, topic_folder: str) -> DataFrame:
     return decode_published(topics.read_folder(spark, topic_folder))
 
 
@@ -118,8 +118,8 @@ def ingest_tweets(spark: SparkSession, folder: str, as_of: dt.datetime = TWEETS_
     topic_folder = topic_folder or job_folder(spark, "raw-topic")
     tweets = spark.read.schema(TWEETS).parquet(f"{folder.rstrip('/')}/tweets.parquet")
     kept = I.recent_posts(I.select_tweets(tweets, lang), as_of, lookback)
-    _publish_posts(I.normalize_tweets(kept), topic_folder)
-    return (_read_published(spark, topic_folder)
+    publish_posts(I.normalize_tweets(kept), topic_folder)
+    return (read_published(spark, topic_folder)
             .select("text", "author", "link", "created_at", "social_media", "type", "extras",
                     "injected_to_raw_at"))
 
@@ -184,7 +184,7 @@ def run_incremental(spark: SparkSession, folder: str, topic_folder: str, cursor_
         metrics += [F.count_if(is_kind).alias(f"n_{kind}"),
                     F.max(F.when(is_kind, F.col("created_utc"))).alias(f"newest_{kind}")]
     observed = page.observe(observation, *metrics)
-    _publish_posts(observed.drop("id", "created_utc", "kind"), topic_folder)
+    publish_posts(observed.drop("id", "created_utc", "kind"), topic_folder)
     got = observation.get
     stats = {k: (got[f"n_{k}"], got[f"newest_{k}"]) for k in I.KINDS if got[f"n_{k}"]}
     published = sum(n for n, _ in stats.values())
@@ -196,11 +196,11 @@ def run_incremental(spark: SparkSession, folder: str, topic_folder: str, cursor_
     return published, new, run + 1
 
 
-def _published_with_kind(spark: SparkSession, topic_folder: str) -> DataFrame:
+def published_with_kind(spark: SparkSession, topic_folder: str) -> DataFrame:
     kind = F.when(F.col("type") == "reddit-submission", F.lit("submission")).when(
         F.col("type") == "reddit-comment", F.lit("comment"))
     try:
-        rec = _read_published(spark, topic_folder)
+        rec = read_published(spark, topic_folder)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -215,7 +215,7 @@ def ingest_incremental(spark: SparkSession, folder: str, size: int = PAGE_SIZE)
     """One incremental Reddit run into a fresh raw topic; returns the published records."""
     base = job_folder(spark, "reddit-ingest")
     run_incremental(spark, folder, f"{base}/raw", f"{base}/cursors", size)
-    return _published_with_kind(spark, f"{base}/raw")
+    return published_with_kind(spark, f"{base}/raw")
 
 
 def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
@@ -227,7 +227,7 @@ def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) ->
                                                   size, cursors, run)
         if not published:
             break
-    return _published_with_kind(spark, f"{base}/raw")
+    return published_with_kind(spark, f"{base}/raw")
 
 
 def flag_rate_by_subreddit(spark: SparkSession, folder: str) -> DataFrame:

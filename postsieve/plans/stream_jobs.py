@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.operators import records as R
+from postsieve.operators.cleaning import with_preprocessed
 from postsieve.plans.common import Inputs
+from postsieve.plans.ingest_jobs import published_with_kind
 from postsieve.session import job_folder
 from postsieve.sources import topics
-from postsieve.sources.sinks import ensure_post_table
+from postsieve.plans.record_jobs import result_records
+from postsieve.sources.sinks import append_to_table, ensure_post_table
 from postsieve.sources.tables import stream_table
 from postsieve.streaming import reports as S
 from postsieve.streaming import stages as G
@@ -40,7 +43,7 @@ def open_topic(spark: SparkSession, folder: str, checkpoint: str, starting: str
     if starting == TOPIC_EARLIEST:
         return stream
     start_path = f"{checkpoint}/_start"
-    saved = S._read_or_none(spark, start_path, "start timestamp")
+    saved = S.read_if_exists(spark, start_path, "start timestamp")
     if saved is None:
         spark.range(1).select(F.current_timestamp().alias("start")).write.parquet(start_path)
         saved = spark.read.parquet(start_path)
@@ -53,7 +56,7 @@ def read_topic(spark: SparkSession, folder: str, starting: str = TOPIC_EARLIEST)
     base = job_folder(spark, "read-topic")
     stream = open_topic(spark, folder, f"{base}/checkpoint", starting)
     rows = stream.select("msg_id", "partition", "offset", "timestamp", "value")
-    q = G._file_sink(rows, f"{base}/out", f"{base}/checkpoint", G.Trigger())
+    q = G.file_sink(rows, f"{base}/out", f"{base}/checkpoint", G.Trigger())
     q.awaitTermination()
     return spark.read.schema("msg_id long, partition int, offset long, timestamp timestamp, value binary") \
         .parquet(f"{base}/out")
@@ -64,7 +67,7 @@ def write_topic(spark: SparkSession, folder: str, topic: str = "preprocessed") -
     base = job_folder(spark, f"topic-{topic}")
     rec = R.decode_records(_raw_stream(spark, folder))
     value = R.encode_records(rec, stage={"injected_to_preprocessed_at": F.current_timestamp()})
-    q = G._file_sink(topics.as_topic_rows(rec, value), f"{base}/{topic}", f"{base}/checkpoint", G.Trigger())
+    q = G.file_sink(topics.as_topic_rows(rec, value), f"{base}/{topic}", f"{base}/checkpoint", G.Trigger())
     q.awaitTermination()
     return topics.read_folder(spark, f"{base}/{topic}").select(
         "msg_id", F.decode("value", "UTF-8").alias("value"))
@@ -140,12 +143,10 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
 
 def write_table(spark: SparkSession, folder: str, table: str = "posts") -> DataFrame:
     """Append the post-table rows of all good raw records to a named SQL table; return the table."""
-    from postsieve.plans.record_jobs import result_records
     base = job_folder(spark, "post-table")
     name = f"{table}_{base.rsplit('-', 1)[-1]}"
     ensure_post_table(spark, name, f"{base}/{table}")
     rows = G.table_rows(result_records(Inputs(spark, folder)))
-    from postsieve.sources.sinks import append_to_table
     append_to_table(rows, name)
     return spark.table(name)
 
@@ -160,7 +161,7 @@ def run_stage(spark: SparkSession, folder: str) -> DataFrame:
     base = job_folder(spark, "user-stage")
 
     def transform(records: DataFrame) -> DataFrame:
-        return R.stamp_stage(G.with_preprocessed(records, inputs.lexicons), "preprocessed")
+        return R.stamp_stage(with_preprocessed(records, inputs.lexicons), "preprocessed")
 
     def callback(batch_df: DataFrame, batch_id: int) -> None:
         spark.createDataFrame([(batch_id, batch_df.count())], "batch_id long, n long") \
@@ -197,8 +198,7 @@ def stream_reddit_files(spark: SparkSession, folder: str) -> DataFrame:
     S.start_reddit_file_stream(stream_table(spark, folder, "submissions"),
                                stream_table(spark, folder, "comments"),
                                f"{base}/raw", f"{base}/checkpoint").awaitTermination()
-    from postsieve.plans.ingest_jobs import _published_with_kind
-    return _published_with_kind(spark, f"{base}/raw")
+    return published_with_kind(spark, f"{base}/raw")
 
 
 def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-07") -> DataFrame:
@@ -212,7 +212,7 @@ def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-0
     rec = rec.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     rec = R.stamp_stage(R.tag_attempt(rec, tag), "raw")
     rows = topics.as_topic_rows(rec, R.encode_records(rec), headers={"copy_no": F.col("copy_no")})
-    q1 = G._file_sink(rows, f"{base}/replayed", f"{base}/checkpoint", G.Trigger())
+    q1 = G.file_sink(rows, f"{base}/replayed", f"{base}/checkpoint", G.Trigger())
     q2 = S.start_count_progress(raw, f"replay-{tag}", f"{base}/progress", f"{base}/progress-checkpoint")
     G.wait_all([q1, q2])
     back = topics.read_folder(spark, f"{base}/replayed")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from postsieve.operators import ingest as I
 from postsieve.operators.records import encode_records
 from postsieve.sources import topics
-from postsieve.streaming.stages import Trigger, _file_sink
+from postsieve.streaming.stages import Trigger, file_sink
 
 PROGRESS_SCHEMA = "group_id string, batch_id long, n long, total long"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(1).collect()
@@ -37,7 +37,7 @@ def start_count_progress(source: DataFrame, group_id: str, progress_log: str, ch
     spark = source.sparkSession
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        log = _read_or_none(spark, progress_log, PROGRESS_SCHEMA)
+        log = read_if_exists(spark, progress_log, PROGRESS_SCHEMA)
         prev = 0
         if log is not None:
             mine = log.where(F.col("group_id") == group_id)
@@ -85,7 +85,7 @@ def start_windowed_counts(windowed: DataFrame, out_folder: str, checkpoint: str,
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         target = f"{out_folder}/batch_id={batch_id}"
-        if _read_or_none(spark, target, "window_start timestamp") is not None:
+        if read_if_exists(spark, target, "window_start timestamp") is not None:
             return
         batch_df.write.mode("errorifexists").parquet(target)
 
@@ -115,7 +115,7 @@ def start_reddit_file_stream(submissions: DataFrame, comments: DataFrame, raw_to
     posts = (posts.withColumn("injected_to_raw_at", F.current_timestamp())
              .withColumn("msg_id", F.lit(None).cast("long")))
     rows = topics.as_topic_rows(posts, encode_records(posts))
-    return _file_sink(rows, raw_topic, checkpoint, trigger)
+    return file_sink(rows, raw_topic, checkpoint, trigger)
 
 
 def only_new_files(stream: DataFrame, start: dt.datetime) -> DataFrame:

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from postsieve.operators import records as R
 from postsieve.operators.cleaning import with_preprocessed
 from postsieve.operators.scoring import with_score
-
-__all__ = ["with_preprocessed", "with_score"]
 from postsieve.sources import topics
 from postsieve.sources.lexicons import Lexicons
 from postsieve.sources.model import LinearTextModel
@@ -45,7 +43,7 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str | None = None,
+def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str | None = None,
                partition_by: list[str] | None = None):
     w = (df.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -93,8 +91,8 @@ def start_preprocess_stage(raw: DataFrame, lex: Lexicons, out_topic: str, quaran
                            checkpoint_root: str, trigger: Trigger = Trigger()):
     """raw topic -> preprocessed topic, plus quarantine. Returns the two started queries."""
     good = publish_rows(preprocessed_records(raw, lex))
-    q1 = _file_sink(good, out_topic, f"{checkpoint_root}/preprocess", trigger)
-    q2 = _file_sink(quarantine_rows(raw), quarantine, f"{checkpoint_root}/preprocess-quarantine", trigger)
+    q1 = file_sink(good, out_topic, f"{checkpoint_root}/preprocess", trigger)
+    q2 = file_sink(quarantine_rows(raw), quarantine, f"{checkpoint_root}/preprocess-quarantine", trigger)
     return [q1, q2]
 
 
@@ -102,7 +100,7 @@ def start_analyze_stage(preprocessed: DataFrame, model: LinearTextModel, out_top
                         checkpoint_root: str, trigger: Trigger = Trigger()):
     """preprocessed topic -> result topic. Returns the started query."""
     rec = result_records(decode_topic(preprocessed, PREPROCESSED_KEYS), model)
-    return _file_sink(publish_rows(rec), out_topic, f"{checkpoint_root}/analyze", trigger)
+    return file_sink(publish_rows(rec), out_topic, f"{checkpoint_root}/analyze", trigger)
 
 
 def start_materialize_stream(results: DataFrame, table_folder: str, checkpoint_root: str,
@@ -113,7 +111,7 @@ def start_materialize_stream(results: DataFrame, table_folder: str, checkpoint_r
     which can be registered as a SQL table (``sources.sinks``).
     """
     rows = table_rows(decode_topic(results, RESULT_KEYS))
-    return _file_sink(rows, table_folder, f"{checkpoint_root}/materialize", trigger)
+    return file_sink(rows, table_folder, f"{checkpoint_root}/materialize", trigger)
 
 
 def start_materialize_jdbc(results: DataFrame, url: str, table: str, checkpoint_root: str,
@@ -139,8 +137,8 @@ def start_fused(raw: DataFrame, lex: Lexicons, model: LinearTextModel, table_fol
                 quarantine: str, checkpoint_root: str, trigger: Trigger = Trigger()):
     """raw topic -> post table in one query (plus quarantine). Returns the started queries."""
     rec = result_records(preprocessed_records(raw, lex), model)
-    q1 = _file_sink(table_rows(rec), table_folder, f"{checkpoint_root}/fused", trigger)
-    q2 = _file_sink(quarantine_rows(raw), quarantine, f"{checkpoint_root}/fused-quarantine", trigger)
+    q1 = file_sink(table_rows(rec), table_folder, f"{checkpoint_root}/fused", trigger)
+    q2 = file_sink(quarantine_rows(raw), quarantine, f"{checkpoint_root}/fused-quarantine", trigger)
     return [q1, q2]
 
 
@@ -166,7 +164,7 @@ def start_stage(source: DataFrame, transform, out_topic: str, checkpoint: str,
     records = transform(decoder(source))
     rows = topics.as_topic_rows(records, encoder(records))
     if callback is None:
-        return _file_sink(rows, out_topic, checkpoint, trigger)
+        return file_sink(rows, out_topic, checkpoint, trigger)
     spark = source.sparkSession
     done = f"{checkpoint}/_done"
 

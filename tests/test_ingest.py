@@ -82,15 +82,15 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
 
 
 def test_published_posts_keep_null_text(spark, tmp_path):
-    from postsieve.plans.ingest_jobs import _publish_posts, _read_published
+    from postsieve.plans.ingest_jobs import publish_posts, read_published
     posts = spark.createDataFrame(
         [("a", "u1", "l1", None, "reddit", "reddit-comment", "{}"),
          (None, "u2", "l2", None, "reddit", "reddit-comment", "{}")],
         "text string, author string, link string, created_at timestamp, social_media string, "
         "type string, extras string")
     folder = str(tmp_path / "raw")
-    _publish_posts(posts, folder)
-    back = _read_published(spark, folder)
+    publish_posts(posts, folder)
+    back = read_published(spark, folder)
     assert back.count() == 2 and back.where("text is null").count() == 1
 
 
@@ -104,13 +104,13 @@ def test_file_stream_publishes_every_selected_row(spark, sf001):
 
 
 def test_incremental_runs_resume_and_never_repeat(spark, sf001, tmp_path):
-    from postsieve.plans.ingest_jobs import _published_with_kind, run_incremental
+    from postsieve.plans.ingest_jobs import published_with_kind, run_incremental
     topic, cursors = str(tmp_path / "raw"), str(tmp_path / "cursors")
     n1, c1, _ = run_incremental(spark, sf001, topic, cursors)
     # A second run reads the saved cursors itself, as after a restart.
     n2, c2, _ = run_incremental(spark, sf001, topic, cursors)
     assert n1 > 0 and all(c2[k] >= c1[k] for k in c1)
-    out = _published_with_kind(spark, topic)
+    out = published_with_kind(spark, topic)
     assert out.count() == n1 + n2
     start = {r.kind: r.created_utc for r in spark.read.parquet(f"{sf001}/fetch_cursors.parquet").collect()}
     expected = 0

@@ -4,7 +4,6 @@ import hashlib
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from postsieve.functions import text as T
 from postsieve.operators.cleaning import with_preprocessed
