@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsieve.session import shared_folder
+
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str, ps: list[float],
                       prefix: str) -> DataFrame:
@@ -24,7 +26,14 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, ps: list[floa
     gkey = F.struct(*[F.col(g) for g in group]).alias("_g") if group else F.lit(0).alias("_g")
     hist = vals.groupBy(gkey, "_v").agg(F.count(F.lit(1)).alias("_c"))
     slots = df.sparkSession.sparkContext.defaultParallelism
-    ordered = hist.repartitionByRange(max(slots, 1), "_g", "_v").withColumn("_part", F.spark_partition_id())
+    # The range partition of each histogram row must be the same in every
+    # branch below (local ranks, per-partition totals); a recomputation could
+    # sample other range bounds. The assignment is therefore written once to
+    # the shared checkpoint folder, which also cuts the lineage.
+    shared_folder(df.sparkSession)
+    ordered = (hist.repartitionByRange(max(slots, 1), "_g", "_v")
+               .withColumn("_part", F.spark_partition_id())
+               .checkpoint(eager=True))
     w_local = Window.partitionBy("_part", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ordered.withColumn("_upto", F.sum("_c").over(w_local))
     totals = ordered.groupBy("_g", "_part").agg(F.sum("_c").alias("_n"))

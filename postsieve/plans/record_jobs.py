@@ -222,7 +222,7 @@ def latency_report(spark: SparkSession, folder: str) -> DataFrame:
     rec = rec.select(
         _attempt().alias("attempt"), "timestamp",
         ((_micros("timestamp") - _micros("injected_to_raw_at")) / 1000.0).alias("publish_ms"),
-        ((_micros("injected_to_raw_at") - _micros("created_at")) / 1_000_000.0).alias("ingest_s"))
+        ((_micros("injected_to_raw_at") - _micros("created_at")) / 1_000_000.0).alias("ingest_s")).persist()
     ps = [0.5, 0.95, 0.99]
     counts = rec.groupBy("attempt").agg(
         F.count(F.lit(1)).alias("n_records"),

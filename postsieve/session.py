@@ -40,13 +40,14 @@ def build_session(app_name: str = "postsieve", master: str | None = None,
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one only if unset."""
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="postsieve-")
         spark.conf.set(CHECKPOINT_CONF, base)
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder: use the same one.
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
