@@ -43,8 +43,9 @@ def shared_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
+        # The setting cannot change on a running session; the context's
+        # checkpoint folder can, and later calls find it there.
         base = tempfile.mkdtemp(prefix="postsieve-")
-        spark.conf.set(CHECKPOINT_CONF, base)
     if not sc.getCheckpointDir():
         # DataFrame.checkpoint() writes to the context's folder: use the same one.
         sc.setCheckpointDir(base)
