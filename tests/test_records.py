@@ -153,3 +153,19 @@ def test_decode_matches_python_on_landed_topic(spark, data_root, scale):
             assert got == w[k], (r.msg_id, k)
         assert (json.loads(r.extras) if r.extras is not None else None) == w["extras"]
         assert json.loads(r.overflow) == w["overflow"]
+
+
+def test_kafka_shaped_rows_decode(spark):
+    import datetime as dt
+    from postsieve.sources.topics import kafka_messages
+    # Made-up records in the column layout of Spark's Kafka source.
+    ts = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, json.dumps(GOOD).encode(), "raw", 3, 10, ts, 0, [("msg_id", b"42")]),
+            (None, b"nope", "raw", 3, 11, ts, 0, None)]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                        "timestamp timestamp, timestampType int, "
+                                        "headers array<struct<key:string,value:binary>>")
+    messages = kafka_messages(kafka)
+    good, bad = R.split_records(messages)
+    assert [r.msg_id for r in good.collect()] == [42]
+    assert [(r.offset, r.reason) for r in bad.collect()] == [(11, "not_json")]
