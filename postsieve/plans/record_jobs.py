@@ -299,3 +299,18 @@ def export_flagged_posts(spark: SparkSession, folder: str, output: str | None =
     back = read_latest_version(spark, output, "msg_id long, author string, link string, type string, "
                                               "text string, preprocessed_text string, extras string, day date")
     return back.select("msg_id", "day", "author", "link", "type", "text", "preprocessed_text", "extras")
+
+
+def flag_rate_by_author_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author and UTC posting day: posts, flagged posts and the flagged share.
+
+    Good raw records with an author and a parseable post time; copies and
+    re-deliveries count. A jump in an account's daily share points reviewers
+    at it. Counts are partial per task before the one shuffle, so a very
+    active account does not load a single task.
+    """
+    scored = scored_records(Inputs(spark, folder)).where(
+        F.col("author").isNotNull() & F.col("created_at").isNotNull())
+    per = (scored.groupBy("author", utc_date(F.col("created_at")).alias("day"))
+           .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("is_hate_speech")).alias("n_flagged")))
+    return per.withColumn("flag_rate", F.col("n_flagged") / F.col("n_posts"))
