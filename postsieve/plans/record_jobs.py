@@ -117,7 +117,7 @@ def top_flagged_authors(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     order = [F.col("n_flagged").desc(), F.col("n_posts").desc(), F.col("author").asc()]
     top = per_author.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "author", "n_posts", "n_flagged")
+                      "author", "n_posts", "n_flagged").orderBy("rank")
 
 
 def _occurrences(df: DataFrame, words: Column, group: list[str] | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ def top_terms_flagged(spark: SparkSession, folder: str, k: int = 50) -> DataFram
     order = [F.col("n_occurrences").desc(), F.col("term").asc()]
     top = per_term.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "term", "n_occurrences", "n_posts")
+                      "term", "n_occurrences", "n_posts").orderBy("rank")
 
 
 def slang_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,7 +179,7 @@ def count_progress(spark: SparkSession, folder: str, group_id: str = "multiplier
     S.start_count_progress(_raw_stream(spark, folder), group_id, f"{base}/log",
                            f"{base}/checkpoint").awaitTermination()
     log = spark.read.schema(S.PROGRESS_SCHEMA).parquet(f"{base}/log")
-    return S.progress_reports(log, every)
+    return S.progress_reports(log, every).orderBy("group_id", "reported_count")
 
 
 def windowed_flag_rate(spark: SparkSession, folder: str) -> DataFrame:
