@@ -56,19 +56,23 @@ def with_preprocessed(df: DataFrame, lex: Lexicons, text_col: str = "text",
 def _preprocess_by_join(df: DataFrame, lex: Lexicons, text_col: str, out_col: str) -> DataFrame:
     """Join form for lexicons too large for literals.
 
-    Tokens are exploded with their position, expanded by a left join on the
-    slang table, filtered by an anti join on the stop table, and collected back
-    per row in position order. Only rows with tokens take part in the joins.
+    Per distinct text (keyed by its SHA-256, so recomputation is
+    deterministic), tokens are exploded with their position, expanded by a
+    left join on the slang table, filtered by an anti join on the stop table,
+    and collected back in position order; the cleaned texts are then joined
+    back to the rows. Copies of one text give the same (position, word)
+    pairs, which are collected once.
     """
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    toks = keyed.select("_row", F.posexplode(cleaned_tokens(F.col(text_col))).alias("_pos", "_tok"))
+    h = F.sha2(F.col(text_col), 256)
+    toks = (df.where(F.col(text_col).isNotNull())
+            .select(h.alias("_h"), F.posexplode(cleaned_tokens(F.col(text_col))).alias("_pos", "_tok")))
     slang = lex.slang_df.select(F.col("from_word").alias("_tok"), F.col("to_word"))
     expanded = (toks.join(slang, "_tok", "left")
-                .select("_row", "_pos", F.coalesce("to_word", "_tok").alias("word")))
+                .select("_h", "_pos", F.coalesce("to_word", "_tok").alias("word")))
     kept = expanded.join(lex.stop_df.select(F.col("word")), "word", "left_anti")
-    regrouped = (kept.groupBy("_row")
-                 .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_w")))
-    out = keyed.join(regrouped, "_row", "left")
+    regrouped = (kept.groupBy("_h")
+                 .agg(F.array_sort(F.collect_set(F.struct("_pos", "word"))).alias("_w")))
+    out = df.withColumn("_h", h).join(regrouped, "_h", "left")
     words = F.coalesce(F.transform("_w", lambda s: s["word"]), F.array().cast("array<string>"))
     return (out.withColumn(out_col, F.when(F.col(text_col).isNotNull(), join_words(words)))
-            .drop("_row", "_w"))
+            .drop("_h", "_w"))

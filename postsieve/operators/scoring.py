@@ -7,12 +7,13 @@ score is ``intercept + sum_t value_t * weight_t``; a text flags as hate speech
 when the score is above zero. A text with no vocabulary word scores the
 intercept.
 
-Literal form (vocabulary within its checked bound): per row, keep vocabulary
-tokens (hash-set test), sort them, cut the sorted array into runs of equal
-terms, and binary-search each distinct term's idf and weight. All of it is one
-narrow projection in the JVM, with no shuffle. Join form (larger vocabulary):
-explode terms, count per row and term, join the model table, and aggregate
-per row.
+Literal form (vocabulary within its checked bound): per row, map each token
+to its position in the sorted vocabulary through the hashed lookup table,
+sort the positions, and fold the runs of equal positions into the norm and
+the dot product, reading idf and weight by index. All of it is one narrow
+projection in the JVM, with no shuffle. Join form (larger vocabulary): per
+distinct text (keyed by its SHA-256), explode terms, count, join the model
+table and aggregate; then join the scores back to the rows.
 """
 
 from __future__ import annotations
@@ -116,18 +117,26 @@ def with_score(df: DataFrame, model: LinearTextModel, text_col: str = "preproces
 
 def _score_by_join(df: DataFrame, model: LinearTextModel, text_col: str, out_col: str,
                    keep_score: bool) -> DataFrame:
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    terms = keyed.select("_row", F.explode(model_tokens(F.col(text_col))).alias("term"))
-    counts = terms.groupBy("_row", "term").count()
+    """Join form: scores per distinct text, joined back to the rows by text hash.
+
+    A score depends on the text only, so rows are keyed by the SHA-256 of
+    their text (deterministic on recomputation). Copies of one text multiply
+    every count by the same factor, which leaves the normalized score as it
+    is. A very common text is a skewed join key; adaptive execution splits it.
+    """
+    h = F.sha2(F.col(text_col), 256)
+    terms = (df.where(F.col(text_col).isNotNull())
+             .select(h.alias("_h"), F.explode(model_tokens(F.col(text_col))).alias("term")))
+    counts = terms.groupBy("_h", "term").count()
     joined = counts.join(model.terms, "term")
     raw = F.col("count") * F.col("idf")
-    sums = joined.groupBy("_row").agg(F.sum(raw * raw).alias("_sq"),
-                                      F.sum(raw * F.col("weight")).alias("_dot"))
-    out = keyed.join(sums, "_row", "left")
+    sums = joined.groupBy("_h").agg(F.sum(raw * raw).alias("_sq"),
+                                    F.sum(raw * F.col("weight")).alias("_dot"))
+    out = df.withColumn("_h", h).join(sums, "_h", "left")
     margin = F.when(F.col("_sq") > 0, F.col("_dot") / F.sqrt("_sq")).otherwise(F.lit(0.0))
     s = F.when(F.col(text_col).isNotNull(), F.lit(model.intercept) + margin)
     out = out.withColumn("_score", s).withColumn(out_col, F.col("_score") > 0)
-    out = out.drop("_row", "_sq", "_dot")
+    out = out.drop("_h", "_sq", "_dot")
     return out if keep_score else out.drop("_score")
 
 

@@ -164,7 +164,7 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per post type: posts, empty results, tokens in, expanded, dropped and out."""
     inputs = Inputs(spark, folder)
     lex = inputs.lexicons
-    rec = inputs.good_records().select("type", cleaned_tokens(F.col("text")).alias("toks"))
+    rec = inputs.good_records().select("type", "text", cleaned_tokens(F.col("text")).alias("toks"))
     if lex.literal:
         expanded = expand_slang(F.col("toks"), lex)
         rec = rec.select("type", "toks",
@@ -184,17 +184,19 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaning_counts_by_join(rec: DataFrame, lex) -> DataFrame:
-    keyed = rec.withColumn("_row", F.monotonically_increasing_id())
-    toks = keyed.select("_row", F.explode("toks").alias("tok"))
+    """Join form of the per-record cleaning counts, per distinct text (keyed by SHA-256)."""
+    h = F.sha2(F.col("text"), 256)
+    texts = rec.select(h.alias("_h"), "toks").dropDuplicates(["_h"])
+    toks = texts.select("_h", F.explode("toks").alias("tok"))
     slang = lex.slang_df.select(F.col("from_word").alias("tok"), "to_word")
     stop = lex.stop_df.select(F.col("word").alias("w"), F.lit(True).alias("is_stop"))
     t = toks.join(slang, "tok", "left").withColumn("w", F.coalesce("to_word", "tok"))
     t = t.join(stop, "w", "left")
-    counts = t.groupBy("_row").agg(
+    counts = t.groupBy("_h").agg(
         F.count_if(F.col("to_word").isNotNull()).alias("n_exp"),
         F.count_if(F.col("is_stop").isNotNull()).alias("n_drop"),
         F.count_if(F.col("is_stop").isNull() & (F.col("w") != "")).alias("n_nonempty"))
-    out = keyed.join(counts, "_row", "left")
+    out = rec.withColumn("_h", h).join(counts, "_h", "left")
     return out.select("type", F.size("toks").alias("n_in"),
                       F.coalesce("n_exp", F.lit(0)).alias("n_exp"),
                       F.coalesce("n_drop", F.lit(0)).alias("n_drop"),

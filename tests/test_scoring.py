@@ -14,7 +14,7 @@ TERMS = [("macet", 1.5, 0.4), ("tolol", 3.0, 4.0), ("jalan", 1.1, -0.5), ("goblo
          ("ab", 2.0, 0.1), ("hilang", None, 2.0), (None, None, -0.6)]
 TEXTS = ["macet jalan jalan", "tolol macet", "", "a b c", "ab ab ab tolol goblok goblok x",
          "jalan", "zz yy", None, "tolol tolol tolol tolol jalan jalan jalan jalan macet",
-         "hilang tolol hilang", "hilang"]
+         "hilang tolol hilang", "hilang", "tolol macet"]
 
 
 def brute(text):
