@@ -233,6 +233,7 @@ def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) ->
 def flag_rate_by_subreddit(spark: SparkSession, folder: str) -> DataFrame:
     """Score every landed Reddit post; count posts, unscored and flagged per subreddit and type."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     posts = (I.normalize_submissions(inputs.text_table("submissions"), carry=["subreddit"])
              .unionByName(I.normalize_comments(inputs.text_table("comments"), carry=["subreddit"])))
     scored = with_score(with_preprocessed(posts.select("subreddit", "type", "text"), inputs.lexicons),
@@ -247,6 +248,7 @@ def score_tweets_batch(spark: SparkSession, folder: str, lang: str = "id",
                        output: str | None = None) -> DataFrame:
     """Clean and score every landed non-retweet tweet of one language; write and return the table."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     output = output or job_folder(spark, "scored-tweets")
     kept = I.select_tweets(inputs.text_table("tweets"), lang)
     scored = with_score(with_preprocessed(kept, inputs.lexicons, "renderedContent"), inputs.model)

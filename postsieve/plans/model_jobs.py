@@ -98,6 +98,7 @@ def confusion(scored: DataFrame) -> DataFrame:
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out precision, recall and accuracy of the fixed model on the labelled posts."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     return confusion(with_score(heldout_rows(inputs), inputs.model))
 
 

@@ -22,6 +22,7 @@ STAMP_CLOCK = dt.datetime(2024, 4, 2, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
 
 def result_records(inputs: Inputs) -> DataFrame:
     """Good raw records, cleaned, scored and stamped as the preprocess and analyze stages do."""
+    inputs.load_lexicons_and_model()
     rec = with_preprocessed(inputs.good_records(), inputs.lexicons)
     rec = R.stamp_stage(rec, "preprocessed")
     rec = with_score(rec, inputs.model)
@@ -29,6 +30,8 @@ def result_records(inputs: Inputs) -> DataFrame:
 
 
 def scored_records(inputs: Inputs) -> DataFrame:
+    """Good raw records with cleaned text and is_hate_speech."""
+    inputs.load_lexicons_and_model()
     return with_score(with_preprocessed(inputs.good_records(), inputs.lexicons), inputs.model)
 
 

@@ -103,6 +103,7 @@ def preprocess_stage(spark: SparkSession, folder: str) -> DataFrame:
 def analyze_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Stream preprocessed -> result after the preprocess stage; return the result topic decoded."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     base = job_folder(spark, "analyze-stage")
     _run_preprocess(spark, folder, base, inputs)
     _run_analyze(spark, base, inputs)
@@ -112,6 +113,7 @@ def analyze_stage(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the result topic into the post table; return the table."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     base = job_folder(spark, "materialize")
     _run_preprocess(spark, folder, base, inputs)
     _run_analyze(spark, base, inputs)
@@ -128,6 +130,7 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
     Both give the same rows apart from stamps.
     """
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     base = job_folder(spark, "pipeline")
     raw = open_topic(spark, folder, f"{base}/checkpoints/raw", starting)
     if fused:
@@ -185,6 +188,7 @@ def count_progress(spark: SparkSession, folder: str, group_id: str = "multiplier
 def windowed_flag_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly posts and flagged posts per platform, from the raw topic read as a stream."""
     inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
     base = job_folder(spark, "windowed-flags")
     rec = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
     S.start_windowed_counts(S.flag_windows(rec), f"{base}/out", f"{base}/checkpoint").awaitTermination()

@@ -58,25 +58,39 @@ class Lexicons:
         return self.slang is not None and self.stop is not None
 
 
-def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame,
-                   max_literal_entries: int = MAX_LITERAL_ENTRIES) -> Lexicons:
-    """Load both lexicons, as literals when each holds at most ``max_literal_entries``.
+ASSET_SCHEMA = "kind string, k string, v string, idf double, weight double"
 
-    Both are read in one job, at most ``max_literal_entries + 1`` rows each, so
-    the size check never pulls an oversized lexicon to the driver.
-    """
-    slang_df = load_slang(slang_lines)
-    stop_df = load_stopwords(stop_words)
-    cap = max_literal_entries + 1
-    both = (slang_df.limit(cap).select(F.lit("slang").alias("kind"), F.col("from_word").alias("k"), "to_word")
+
+def lexicon_rows(slang_df: DataFrame, stop_df: DataFrame, cap: int) -> DataFrame:
+    """At most ``cap`` rows of each lexicon, in the shared small-asset layout."""
+    return (slang_df.limit(cap).select(F.lit("slang").alias("kind"), F.col("from_word").alias("k"),
+                                       F.col("to_word").alias("v"), F.lit(None).cast("double").alias("idf"),
+                                       F.lit(None).cast("double").alias("weight"))
             .unionByName(stop_df.limit(cap).select(F.lit("stop").alias("kind"), F.col("word").alias("k"),
-                                                    F.lit(None).cast("string").alias("to_word"))))
-    rows = both.collect()
+                                                   F.lit(None).cast("string").alias("v"),
+                                                   F.lit(None).cast("double").alias("idf"),
+                                                   F.lit(None).cast("double").alias("weight"))))
+
+
+def lexicons_from_rows(rows, slang_df: DataFrame, stop_df: DataFrame, max_literal_entries: int) -> Lexicons:
     slang_rows = [r for r in rows if r["kind"] == "slang"]
     stop_rows = [r for r in rows if r["kind"] == "stop"]
     slang = stop = None
     if len(slang_rows) <= max_literal_entries:
-        slang = SortedLiteral([r["k"] for r in slang_rows], to=[r["to_word"] for r in slang_rows])
+        slang = SortedLiteral([r["k"] for r in slang_rows], to=[r["v"] for r in slang_rows])
     if len(stop_rows) <= max_literal_entries:
         stop = SortedLiteral([r["k"] for r in stop_rows])
     return Lexicons(slang, stop, slang_df, stop_df)
+
+
+def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame,
+                   max_literal_entries: int = MAX_LITERAL_ENTRIES) -> Lexicons:
+    """Load both lexicons, as literals when each holds at most ``max_literal_entries``.
+
+    Both are read in one job, at most ``max_literal_entries + 1`` rows each, so
+    the size check never pulls an oversized lexicon to the driver.
+    """
+    slang_df = load_slang(slang_lines)
+    stop_df = load_stopwords(stop_words)
+    rows = lexicon_rows(slang_df, stop_df, max_literal_entries + 1).collect()
+    return lexicons_from_rows(rows, slang_df, stop_df, max_literal_entries)

@@ -32,20 +32,20 @@ class LinearTextModel:
     @classmethod
     def from_table(cls, model_terms: DataFrame,
                    max_literal_terms: int = MAX_LITERAL_TERMS) -> "LinearTextModel":
-        rows = load_model_terms(model_terms)
-        vocab = rows.where(F.col("term").isNotNull())
-        # One job: the intercept row plus at most max_literal_terms + 1 vocabulary rows.
-        head = (rows.where(F.col("term").isNull()).groupBy().agg(F.max("weight").alias("weight"))
-                .select(F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("idf"),
-                        "weight")
-                .unionByName(vocab.limit(max_literal_terms + 1))).collect()
-        icpt = next((r["weight"] for r in head if r["term"] is None), None)
-        bounded = [r for r in head if r["term"] is not None]
+        vocab = load_model_terms(model_terms).where(F.col("term").isNotNull())
+        return cls.from_rows(model_rows(model_terms, max_literal_terms + 1).collect(), vocab,
+                             max_literal_terms)
+
+    @classmethod
+    def from_rows(cls, rows, vocab: DataFrame, max_literal_terms: int) -> "LinearTextModel":
+        """Build from collected ``model_rows`` (the intercept and the bounded vocabulary)."""
+        icpt = next((r["weight"] for r in rows if r["kind"] == "icpt"), None)
+        bounded = [r for r in rows if r["kind"] == "vocab"]
         literal = None
         if len(bounded) <= max_literal_terms:
             def num(v):
                 return None if v is None else float(v)
-            literal = SortedLiteral([r["term"] for r in bounded],
+            literal = SortedLiteral([r["k"] for r in bounded],
                                     idf=[num(r["idf"]) for r in bounded],
                                     weight=[num(r["weight"]) for r in bounded])
         return cls(vocab, float(icpt or 0.0), literal)
@@ -55,6 +55,18 @@ class LinearTextModel:
         return cls.from_table(spark.read.schema(MODEL_TERMS).parquet(path), **kw)
 
 
+def model_rows(model_terms: DataFrame, cap: int) -> DataFrame:
+    """The intercept row and at most ``cap`` vocabulary rows, in the shared small-asset layout."""
+    rows = load_model_terms(model_terms)
+    icpt = (rows.where(F.col("term").isNull()).groupBy().agg(F.max("weight").alias("weight"))
+            .select(F.lit("icpt").alias("kind"), F.lit(None).cast("string").alias("k"),
+                    F.lit(None).cast("string").alias("v"), F.lit(None).cast("double").alias("idf"), "weight"))
+    vocab = (rows.where(F.col("term").isNotNull()).limit(cap)
+             .select(F.lit("vocab").alias("kind"), F.col("term").alias("k"), F.lit(None).cast("string").alias("v"),
+                     "idf", "weight"))
+    return icpt.unionByName(vocab)
+
+
 def save_model(model_rows: DataFrame, path: str) -> None:
     """Write a model in table form so that a later job loads and scores the same."""
     model_rows.select("term", "idf", "weight").coalesce(1).write.mode("errorifexists").parquet(path)
