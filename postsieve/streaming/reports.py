@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,27 +78,33 @@ def start_windowed_counts(windowed: DataFrame, out_folder: str, checkpoint: str,
 
     No watermark: a record arriving days late still updates its window, so
     the final table equals the batch aggregate. State holds one row per
-    window and platform, which grows with time span, not with volume. The
-    snapshot of batch ``b`` goes to ``<out>/batch_id=b``; the latest
-    snapshot is the result.
+    window and platform, which grows with time span, not with volume. Each
+    attempt at a micro-batch writes its snapshot to a folder of its own and
+    is recorded in ``<out>/_commits`` only once complete; readers take the
+    newest committed snapshot, so a batch replayed after a failure is never
+    seen half written, and nothing is deleted.
     """
     spark = windowed.sparkSession
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        target = f"{out_folder}/batch_id={batch_id}"
-        if read_if_exists(spark, target, "window_start timestamp") is not None:
-            return
+        target = f"{out_folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         batch_df.write.mode("errorifexists").parquet(target)
+        spark.createDataFrame([(batch_id, target)], COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{out_folder}/_commits")
 
     w = (windowed.writeStream.outputMode("complete").foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
 
 
+COMMIT_SCHEMA = "batch_id long, path string"
+
+
 def latest_snapshot(spark: SparkSession, out_folder: str, schema: str) -> DataFrame:
-    snaps = spark.read.schema(schema + ", batch_id long").parquet(out_folder)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    """The newest committed snapshot written by ``start_windowed_counts``."""
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_folder}/_commits")
+    last = commits.orderBy(F.col("batch_id").desc(), F.col("path").desc()).first()
+    return spark.read.schema(schema).parquet(last["path"])
 
 
 def reddit_file_records(submissions: DataFrame, comments: DataFrame, subreddit: str = "indonesia") -> DataFrame:
