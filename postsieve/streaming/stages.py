@@ -157,7 +157,8 @@ def start_stage(source: DataFrame, transform, out_topic: str, checkpoint: str,
     output goes through the file sink (exactly once). With
     ``callback(batch_df, batch_id)``, each micro-batch is appended to the topic
     folder and then handed to the callback; a batch already recorded as done
-    is skipped on replay.
+    is skipped on replay. A failure between the append and that record
+    replays the batch, so this mode is at least once.
     """
     decoder = decoder or R.decode_records
     encoder = encoder or R.encode_records
