@@ -17,13 +17,13 @@ def new_file(folder: str, suffix: str):
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return uri, store.open_output_stream(path)
+    return uri, store.open_output_stream(path, compression=None)
 
 
 def open_stream(uri: str):
     """Sequential, buffered reading."""
     store, path = fs.FileSystem.from_uri(uri)
-    return store.open_input_stream(path, buffer_size=1 << 20)
+    return store.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_random(uri: str):
