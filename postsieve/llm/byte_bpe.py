@@ -87,6 +87,14 @@ def encoded_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks_path))
 
 
+def checked_ids(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Training input: ``doc_id``, ``ids``, ``n_tokens`` and whether the ids decode to exactly the text."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    encoded = documents.select("doc_id", text.alias("text_bytes"), encode_text(F.col("text"), ranks_path).alias("ids"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                          (decode_ids(F.col("ids"), ranks_path) == F.col("text_bytes")).alias("lossless"))
+
+
 def id_digests(encoded: DataFrame) -> DataFrame:
     """Counts and digests of ids and decoded bytes, to compare two encodings of a corpus."""
     return encoded.select(

@@ -117,6 +117,18 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     return fence(judged, *(c for c in judged.columns if c != "document"))
 
 
+def clean_documents(documents: DataFrame) -> DataFrame:
+    """The documents that pass, in the same columns, reduced to the lines that pass.
+
+    ``n_chars``, where there is such a column, follows the new text.
+    """
+    judged = judge_documents(documents).where("kept")
+    changed = {"text": F.col("clean_text")}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.length("clean_text").cast(documents.schema["n_chars"].dataType)
+    return judged.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
+
+
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and the verdict for every document of a corpus."""
     return judge_documents(spark.read.parquet(f"{folder}/documents.parquet")).select(
