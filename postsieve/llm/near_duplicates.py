@@ -6,9 +6,12 @@
    a random order of its own and leaves its visit number plus a random
    fraction; a slot keeps the least. Visits end once none can lower a slot.
 3. Signatures are cut into bands. Classes that agree on a band are compared
-   with the smallest one there, on full texts, and united by union-find.
-4. Where a band still joins classes of different groups, the pairs across
-   these groups are compared too, so that no link is lost.
+   with the most central one there, on full texts, and united by union-find.
+   The most central one meets most others over all bands: in a family of
+   edited copies that is the original, which is closest to every copy.
+4. Where a band still joins classes of different groups, those outside its
+   largest group are searched for in an index of all classes there, block by
+   block, so that no link is lost and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from postsieve.llm.stored import store
 from postsieve.llm.words import mix, shingles
 
 
+BLOCK_DOCUMENTS = 500
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Texts are near duplicates if their shingle sets overlap by ``percent`` of their union.
@@ -114,28 +120,91 @@ def similar(text: Column, other: Column, like: Similarity) -> Column:
     return compare(text, other)
 
 
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The texts to join with ``ids`` (column ``doc_id``), most others left out before they are shuffled.
+
+    Ids are matched by a hash of 20 bits, so the table sent to all tasks has
+    at most a million rows; the few texts that pass by chance meet no id later.
+    """
+    short = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("short", short)
+    return texts.join(F.broadcast(ids.select(short.alias("short")).distinct()), "short", "left_semi").drop("short")
+
+
 def _links(pairs: DataFrame, documents: DataFrame, like: Similarity) -> DataFrame:
     """Those of the pairs (``low``, ``high``) whose texts are similar."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ids = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"))
+    texts = _texts_of(ids, documents)
     return (pairs.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
             .where(similar(F.col("low_text"), F.col("high_text"), like)).select("low", "high"))
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs that share a band but no group, and were not compared yet.
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the most central one of every band it shares (``band``, ``doc_id``, ``n`` in the band)."""
+    reach = members.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    central = (members.join(reach, "doc_id").groupBy("band")
+               .agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("id"))).alias("most")))
+    return (members.join(central.select("band", (-F.col("most.id")).alias("central")), "band")
+            .where("doc_id != central")
+            .select(F.least("doc_id", "central").alias("low"), F.greatest("doc_id", "central").alias("high")).distinct())
 
-    In each band, only documents outside its largest group are paired with the others.
+
+def _split_families(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents that share bands but are in different groups, by the largest group of the band.
+
+    Returns ``family``, ``doc_id``, ``root`` (of its group) and ``outside``:
+    whether it is not in the family's own group. Bands of two documents are
+    left out, as these were compared with each other.
     """
-    grouped = (members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
-               .withColumn("root", F.coalesce("root", "doc_id")))
+    grouped = (members.where("n > 2").join(groups.toDF("doc_id", "root"), "doc_id", "left")
+               .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
     largest = (grouped.groupBy("band", "root").count().groupBy("band")
-               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n_groups"))
-               .where("n_groups > 1").select("band", "largest"))
-    split = grouped.join(largest, "band")
-    outside = split.where("root != largest").select("band", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-    return (split.join(outside, "band").where("root != other_root")
-            .select(F.least("doc_id", "other").alias("low"), F.greatest("doc_id", "other").alias("high")).distinct()
-            .join(compared, ["low", "high"], "left_anti"))
+               .agg(F.max_by("root", F.struct("count", "root")).alias("family"), F.count("*").alias("n_groups"))
+               .where("n_groups > 1").select("band", "family"))
+    return (grouped.join(largest, "band").select("family", "doc_id", "root", (F.col("root") != F.col("family")).alias("outside"))
+            .distinct())
+
+
+def _links_across_groups(families: DataFrame, documents: DataFrame, like: Similarity) -> DataFrame:
+    """A link (``low``, ``high``) from each outside document to each other group of its family that it is similar to.
+
+    The documents of a family are dealt to blocks of about ``BLOCK_DOCUMENTS``;
+    each block of outside documents meets each block of all of them in one task.
+    """
+    sizes = families.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"),
+        F.ceil(F.count_if("outside") / BLOCK_DOCUMENTS).alias("outside_blocks"))
+    dealt = families.join(sizes, "family")
+    own, first = F.xxhash64("doc_id"), F.lit(0).cast("long")
+    indexed = dealt.select("family", "doc_id", "root", F.lit(False).alias("wanted"), F.pmod(own, "blocks").alias("block"),
+                           F.explode(F.sequence(first, F.col("outside_blocks") - 1)).alias("outside_block"))
+    wanted = dealt.where("outside").select(
+        "family", "doc_id", "root", F.lit(True).alias("wanted"),
+        F.explode(F.sequence(first, F.col("blocks") - 1)).alias("block"),
+        F.pmod(own, "outside_blocks").alias("outside_block"))
+
+    def search(rows: pa.Table) -> pa.Table:
+        is_wanted = rows["wanted"].to_numpy()
+        ids, roots = rows["doc_id"].to_numpy(), rows["root"].to_numpy()
+        sets = [shingles(text, like.shingle_words) for text in rows["text"].cast(pa.binary()).to_pylist()]
+        index = np.flatnonzero(~is_wanted)
+        sizes = np.array([len(s) for s in sets])
+        elements = np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in index)])
+        order = elements.argsort(kind="stable")
+        elements, owners = elements[order], np.repeat(index, sizes[index])[order]
+        found = set()
+        for i in np.flatnonzero(is_wanted):
+            first, last = (elements.searchsorted(sets[i], side) for side in ("left", "right"))
+            steps = np.arange((last - first).sum()) + np.repeat(first - np.append(0, (last - first).cumsum()[:-1]), last - first)
+            shared = np.bincount(owners[steps], minlength=len(sets))
+            for j in np.flatnonzero((shared > 0) & (100 * shared >= like.percent * (sizes + sizes[i] - shared))):
+                if roots[j] != roots[i]:
+                    found.add((min(ids[i], roots[j]), max(ids[i], roots[j])))
+        low, high = zip(*found) if found else ((), ())
+        return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64())})
+
+    return (indexed.union(wanted).join(_texts_of(families, documents), "doc_id").groupBy("family", "block", "outside_block")
+            .applyInArrow(search, "low long, high long").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -150,14 +219,14 @@ def near_duplicate_groups(documents: DataFrame, like: Similarity = Similarity())
     classes = (sketches.where("set_digest is not null").groupBy("set_digest")
                .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
     bands = classes.select(F.explode("bands").alias("band"), F.col("class_id").alias("doc_id"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = store(bands.join(shared.select("band", "low"), "band"), "bands")
-    compared = store(members.where("doc_id != low").select("low", F.col("doc_id").alias("high")).distinct(), "pairs")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = store(bands.join(shared, "band"), "bands")
+    compared = store(_central_pairs(members), "pairs")
     links = store(_links(compared, documents, like), "links")
     groups = connected_components(links)
-    rest = store(_pairs_across_groups(members.select("band", "doc_id"), groups, compared), "pairs")
-    if not rest.isEmpty():
-        groups = connected_components(links.union(_links(rest, documents, like)))
+    families = store(_split_families(members, groups), "families")
+    if not families.isEmpty():
+        groups = connected_components(links.union(_links_across_groups(families, documents, like)))
 
     named = (classes.select("set_digest", "class_id", "copies").join(groups.toDF("class_id", "root"), "class_id", "left")
              .where("copies > 1 or root is not null")

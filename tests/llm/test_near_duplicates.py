@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from postsieve.llm import near_duplicates
 from postsieve.llm.components import connected_components
 from postsieve.llm.near_duplicates import Similarity, keep_one_per_group, near_duplicate_groups, super_min_hash
 from postsieve.llm.words import mix
@@ -48,13 +49,32 @@ def made_up_corpus(seed):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_same_groups_as_all_pairs(spark, size):
+def test_same_groups_as_all_pairs(spark, size, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
     rows = made_up_corpus(size)
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(documents, Similarity(shingle_words=size)).collect()}
     assert got == expected_groups(rows, size)
 
 
+def test_links_to_edges_of_a_family_are_found(spark):
+    """Copies with many edits, some of which only resemble a copy that shares its edits."""
+    draw = random.Random(9)
+    original = [f"w{i}" for i in range(200)]
+    rows = [(500, " ".join(original))]
+    for k in range(60):
+        copy = list(original)
+        for at in draw.sample(range(200), draw.choice([4, 9, 13])):
+            copy[at] = f"x{k}-{at}"
+        rows.append((k, " ".join(copy)))
+        for at in draw.sample(range(200), 5):
+            copy[at] = f"y{k}-{at}"
+        rows.append((1000 + k, " ".join(copy)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicate_groups(documents, Similarity(shingle_words=2)).collect()}
+    assert got == expected_groups(rows, 2)
+
+
 def test_keep_one_keeps_columns(spark):
     documents = spark.createDataFrame(
         [(3, "a b c d e f", 1), (1, "A b c d e f", 2), (1, "A b c d e f", 2), (7, None, 3), (8, "", 4)],
