@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.pieces import PieceEncoder, segments, split_before_spaces
+from postsieve.llm.pieces import PieceEncoder, pack, segments, split_before_spaces
 
 # The split pattern the rank files were made for.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -38,7 +38,7 @@ def _id_encoder(ranks_path: str) -> PieceEncoder:
     encoding = load_encoding(ranks_path)
 
     def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(encoding.encode_ordinary(p), dtype=np.int32).tobytes() for p in pieces]
+        return pack(list(map(encoding.encode_ordinary, pieces)), "<i4")
 
     return PieceEncoder(split_before_spaces, ids)
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
+
+import numpy as np
 
 BATCH_BYTES = 4_000_000
 MAX_REMEMBERED = 400_000
@@ -61,6 +64,13 @@ def segments(texts: Sequence[str | None], max_bytes: int = BATCH_BYTES) -> Itera
         yield batch
 
 
+def pack(ids: list[list[int]], id_type: str) -> list[bytes]:
+    """Each list of ids as the bytes of an integer array."""
+    ends = np.cumsum([0, *map(len, ids)]) * np.dtype(id_type).itemsize
+    packed = np.fromiter(chain.from_iterable(ids), dtype=id_type).tobytes()
+    return [packed[start:end] for start, end in pairwise(ends.tolist())]
+
+
 class PieceEncoder:
     """Encodes batches of texts by their distinct pieces.
 

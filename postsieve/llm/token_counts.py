@@ -34,7 +34,7 @@ def _length_encoder(path: str) -> PieceEncoder:
     tokenizer = load_tokenizer(path)
 
     def lengths(pieces: list[str]) -> list[int]:
-        return [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return list(map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
 
     return PieceEncoder(split_before_spaces, lengths)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.elias_fano import EliasFano
-from postsieve.llm.pieces import PieceEncoder, segments, split_on_spaces
+from postsieve.llm.pieces import MAX_REMEMBERED, PieceEncoder, pack, segments, split_on_spaces
 from postsieve.llm.shared_files import new_file, open_random
 from postsieve.llm.token_counts import load_tokenizer
 from postsieve.session import job_folder
@@ -79,21 +79,58 @@ def read_shard(uri: str) -> Iterator[tuple[list[int | None], np.ndarray, list[by
             yield names, ends[:-1], [part.astype("<u4").tobytes() for part in np.split(ids, ends[1:-1] - ends[0])]
 
 
-@lru_cache(maxsize=4)
-def _id_encoder(path: str, id_type: str) -> PieceEncoder:
-    tokenizer = load_tokenizer(path)
+# Byte-level BPE writes each byte as a character; those that are not printable in Latin-1 as the ones from 256 on.
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
-    def ids(pieces: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype=id_type).tobytes() for e in encoded]
+class WordIds:
+    """Ids of pieces without spaces.
+
+    The tokenizer splits words from punctuation and lowers their case, so a
+    word in Latin-1 letters before full stops or commas goes straight to its
+    BPE model, and once only. All other pieces take the tokenizer's whole way.
+    """
 
-    return PieceEncoder(split_on_spaces, ids)
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+        self._model = tokenizer.model
+        self._known: dict[str, list[int]] = {}
+
+    def _word(self, word: str) -> list[int]:
+        if word not in self._known:
+            characters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self._known[word] = [token.id for token in self._model.tokenize(characters)]
+        return self._known[word]
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        if len(self._known) > MAX_REMEMBERED:
+            self._known = {}
+        found, others = [], []
+        for piece in pieces:
+            word = piece.rstrip(".,")
+            if word.isalpha() and max(word) <= "\xff":
+                end = piece[len(word):]
+                found.append(self._word(word.lower()) + self._word(end) if end else self._word(word.lower()))
+            else:
+                found.append([])
+                others.append(len(found) - 1)
+        encoded = self._tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
+        for i, ids in zip(others, encoded):
+            found[i] = ids.ids
+        return found
+
+
+@lru_cache(maxsize=4)
+def _id_encoder(path: str, id_type: str) -> PieceEncoder:
+    word_ids = WordIds(load_tokenizer(path))
+    return PieceEncoder(split_on_spaces, lambda pieces: pack(word_ids(pieces), id_type))
 
 
 def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Encode documents (``doc_id``, ``text``) into shards under ``folder``; return the manifest.
 
-    The tokenizer must drop white space. A null text holds only the end id;
+    The tokenizer must lower the case, drop white space and part words from
+    punctuation, as word-level BPE does. A null text holds only the end id;
     documents without a ``doc_id`` come first, repeated ones stay side by side.
     """
     id_type = "<u2" if max(load_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"

@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import zlib
 
 import numpy as np
 import pytest
@@ -13,12 +12,12 @@ from postsieve.llm import pieces
 from postsieve.llm.byte_bpe import encoded_documents, id_digests, load_encoding, ranks_file
 from postsieve.llm.elias_fano import EliasFano
 from postsieve.llm.token_counts import count_tokens, load_tokenizer
-from postsieve.llm.token_shards import read_token_shards, write_token_shards
+from postsieve.llm.token_shards import WordIds, read_token_shards, write_token_shards
 
 # Made-up texts: runs of white space, control characters, joined scripts, special strings.
 TEXTS = [None, "", " ", "  a  b ", "it's\n\n x<|endoftext|> y <|startoftext|>", "a ́b é  c\x1c d\x85 e\0 f",
          "Größe 12345 !!! ??\t\tz", "你好 İI ΣΣ Σ", "one two three " * 400, "x" * 3000, "same", "same"]
-ALPHABET = st.text(alphabet="ab'sé1! \n\t 　\x1ć<|>\0", max_size=40)
+ALPHABET = st.text(alphabet="Theßà\xc0ñªµÿ.,ab'sé1! \n\t 　\x1ć<|>\0", max_size=40)
 
 
 def tokenizer_file(name):
@@ -47,6 +46,7 @@ def test_pieces_encode_like_the_whole_text(text):
         tokenizer = load_tokenizer(tokenizer_file(name))
         whole = tokenizer.encode(text, add_special_tokens=False).ids
         assert [i for p in split(text) for i in tokenizer.encode(p, add_special_tokens=False).ids] == whole
+    assert [i for ids in WordIds(tokenizer)(pieces.split_on_spaces(text)) for i in ids] == whole
 
 
 def test_token_counts(documents):
@@ -82,7 +82,6 @@ def test_shards_give_back_every_document(spark, documents, tmp_path):
     for r in rows:
         assert r.start == start and bytes(r.ids) in expected[r.doc_id]
         start += len(r.ids) // 4
-    assert zlib.crc32(b"") == 0
 
 
 def test_empty_corpus(spark, documents, tmp_path):
