@@ -1,39 +1,56 @@
 """The text-cleaning chain: tokens, slang expansion, stop-word removal, join.
 
-With lexicons inside their checked bound the whole chain is one expression per
-row (regular expressions, then a ``transform`` and a ``filter`` over the token
-array with hash-set membership tests). With larger lexicons the tokens are
-exploded and joined against the lexicon tables, then put back in order.
+Regular expressions and joins are SQL functions; the two lexicon steps are
+Arrow functions over the token arrays, with one dictionary or set lookup per
+token. The chain is a narrow projection, so it runs alike on batches and streams.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import cleaned_tokens
 from postsieve.sources.lexicons import Lexicons
 
+_TOKENS = pa.list_(pa.string())
+
 
 def expand_slang(tokens: Column, lex: Lexicons) -> Column:
     """Replace each token found in the slang lexicon by its expansion, once, in order."""
     slang = lex.slang
-    if slang is None or len(slang) == 0:
-        return tokens
-    if "" in slang.keys:
-        return F.transform(tokens, lambda w: F.when(slang.contains(w),
-                                                    slang.value("to", slang.position(w)))
-                           .otherwise(w))
-    return F.transform(tokens, lambda w: F.coalesce(F.try_element_at(slang._value_cols["to"],
-                                                                     slang.position(w)), w))
+
+    @F.arrow_udf("array<string>")
+    def expand(rows: pa.Array) -> pa.Array:
+        to = slang.value
+        return pa.array([None if row is None else [to.get(w, w) for w in row] for row in rows.to_pylist()], _TOKENS)
+
+    return expand(tokens)
+
+
+def slang_tokens(tokens: Column, lex: Lexicons) -> Column:
+    """The tokens that slang expansion replaces."""
+    slang = lex.slang
+
+    @F.arrow_udf("array<string>")
+    def find(rows: pa.Array) -> pa.Array:
+        to = slang.value
+        return pa.array([None if row is None else [w for w in row if w in to] for row in rows.to_pylist()], _TOKENS)
+
+    return find(tokens)
 
 
 def remove_stopwords(tokens: Column, lex: Lexicons) -> Column:
     """Drop tokens that are stop words; keep order and repeats of the rest."""
     stop = lex.stop
-    if stop is None or len(stop) == 0:
-        return tokens
-    return F.filter(tokens, lambda w: ~stop.contains(w))
+
+    @F.arrow_udf("array<string>")
+    def remove(rows: pa.Array) -> pa.Array:
+        words = stop.value
+        return pa.array([None if row is None else [w for w in row if w not in words] for row in rows.to_pylist()], _TOKENS)
+
+    return remove(tokens)
 
 
 def join_words(tokens: Column) -> Column:
@@ -47,32 +64,5 @@ def preprocess(text: Column, lex: Lexicons) -> Column:
 
 def with_preprocessed(df: DataFrame, lex: Lexicons, text_col: str = "text",
                       out_col: str = "preprocessed_text") -> DataFrame:
-    """Add the cleaned text column, choosing the literal or the join form."""
-    if lex.literal:
-        return df.withColumn(out_col, preprocess(F.col(text_col), lex))
-    return _preprocess_by_join(df, lex, text_col, out_col)
-
-
-def _preprocess_by_join(df: DataFrame, lex: Lexicons, text_col: str, out_col: str) -> DataFrame:
-    """Join form for lexicons too large for literals.
-
-    Per distinct text (keyed by its SHA-256, so recomputation is
-    deterministic), tokens are exploded with their position, expanded by a
-    left join on the slang table, filtered by an anti join on the stop table,
-    and collected back in position order; the cleaned texts are then joined
-    back to the rows. Copies of one text give the same (position, word)
-    pairs, which are collected once.
-    """
-    h = F.sha2(F.col(text_col), 256)
-    toks = (df.where(F.col(text_col).isNotNull())
-            .select(h.alias("_h"), F.posexplode(cleaned_tokens(F.col(text_col))).alias("_pos", "_tok")))
-    slang = lex.slang_df.select(F.col("from_word").alias("_tok"), F.col("to_word"))
-    expanded = (toks.join(slang, "_tok", "left")
-                .select("_h", "_pos", F.coalesce("to_word", "_tok").alias("word")))
-    kept = expanded.join(lex.stop_df.select(F.col("word")), "word", "left_anti")
-    regrouped = (kept.groupBy("_h")
-                 .agg(F.array_sort(F.collect_set(F.struct("_pos", "word"))).alias("_w")))
-    out = df.withColumn("_h", h).join(regrouped, "_h", "left")
-    words = F.coalesce(F.transform("_w", lambda s: s["word"]), F.array().cast("array<string>"))
-    return (out.withColumn(out_col, F.when(F.col(text_col).isNotNull(), join_words(words)))
-            .drop("_h", "_w"))
+    """Add the cleaned text column."""
+    return df.withColumn(out_col, preprocess(F.col(text_col), lex))

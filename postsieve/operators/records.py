@@ -19,15 +19,20 @@ def with_payload_check(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     The payload is cast to text and parsed once; the checks run in order:
     null payload, invalid UTF-8, not strict JSON, not an object, and a
-    ``text`` that is missing, null or not a string. Both columns come out of
+    ``text`` that is missing, null or not a string. Of a repeated key the last
+    value counts, which is a setting of the session. Both columns come out of
     one generator, so a later filter on ``reason`` is not pushed below the
     parse (which would parse every payload twice).
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     text = value.cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    df = raw.withColumn("_utf8", utf8).withColumn("_v", parsed)
+    # The parser ignores what follows a first value; inside an array with an end mark, nothing can.
+    wrapped = F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))).try_cast("array<variant>")
+    df = raw.withColumn("_utf8", utf8).withColumn("_w", wrapped)
+    df = df.withColumn("_v", F.when((F.size("_w") == 2) & (F.get("_w", F.lit(1)).try_cast("string") == "~end~"),
+                                    F.get("_w", F.lit(0))))
     obj = F.col("_v").try_cast("map<string,variant>")
     df = df.withColumn("_obj", obj)
     reason = (F.when(value.isNull(), F.lit("null_payload"))
@@ -126,16 +131,17 @@ def fold_extras(records: DataFrame) -> Column:
 
     Starts from the record's extras (empty when null), then adds
     ``is_hate_speech`` and each unknown top-level key; on a clash the
-    top-level value wins. The merge is shallow.
+    top-level value wins, and a computed one over one that the payload brought.
+    The merge is shallow.
     """
     empty = F.create_map().cast("map<string,variant>")
     base = F.coalesce(R.as_object(F.col("extras")), empty)
     top = empty
     if "overflow" in records.columns:
         top = F.coalesce(R.as_object(F.col("overflow")), empty)
-    top = F.map_filter(top, lambda k, v: ~k.isin(TABLE_COLUMNS))
     extra_cols = [c for c in records.columns
                   if c not in TABLE_COLUMNS and c not in ("msg_id", "overflow", "_obj")]
+    top = F.map_filter(top, lambda k, v: ~k.isin(TABLE_COLUMNS + extra_cols))
     if extra_cols:
         pairs = []
         for c in extra_cols:

@@ -5,156 +5,71 @@ characters. For each vocabulary term t occurring c_t times,
 ``raw_t = c_t * idf_t`` and the vector value is ``raw_t / ||raw||_2``. The
 score is ``intercept + sum_t value_t * weight_t``; a text flags as hate speech
 when the score is above zero. A text with no vocabulary word scores the
-intercept.
-
-Literal form (vocabulary within its checked bound): per row, map each token
-to its position in the sorted vocabulary through the hashed lookup table,
-sort the positions, and fold the runs of equal positions into the norm and
-the dot product, reading idf and weight by index. All of it is one narrow
-projection in the JVM, with no shuffle. Join form (larger vocabulary): per
-distinct text (keyed by its SHA-256), explode terms, count, join the model
-table and aggregate; then join the scores back to the rows.
+intercept. A term without idf or weight adds nothing.
+
+Both are Arrow functions over the text with one dictionary lookup per token:
+a narrow projection without a shuffle, on batches and streams alike.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import sqrt
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.text import model_tokens
 from postsieve.operators.fence import fence
 from postsieve.sources.model import LinearTextModel
 
 
-_RUN = "array<struct<p:int,n:int>>"
-
-
-def _close_run(acc):
-    """The accumulated runs with the open run appended."""
-    return F.when(acc["n"] == 0, acc["runs"]).otherwise(
-        F.concat(acc["runs"], F.array(F.struct(acc["p"].alias("p"), acc["n"].alias("n")))))
-
-
-def term_runs(text: Column, model: LinearTextModel) -> Column:
-    """array<struct<term, n, idf, weight>>: each distinct vocabulary term of a text.
-
-    One pass over the sorted vocabulary positions of the tokens: the
-    accumulator holds the open run (position, count) and closes it when the
-    position changes; term, idf and weight are then read by position.
-    """
-    lit = model.literal
-    init = F.struct(F.lit(0).alias("p"), F.lit(0).alias("n"), F.array().cast(_RUN).alias("runs"))
-
-    def step(acc, p):
-        return F.when(acc["p"] == p, F.struct(acc["p"].alias("p"), (acc["n"] + 1).alias("n"),
-                                               acc["runs"].alias("runs"))
-                      ).otherwise(F.struct(p.alias("p"), F.lit(1).alias("n"), _close_run(acc).alias("runs")))
-
-    runs = F.aggregate(_vocab_positions(text, model), init, step, _close_run)
-    return F.when(text.isNotNull(), F.transform(runs, lambda r: F.struct(
-        F.element_at(lit._keys_col, r["p"]).alias("term"), r["n"].alias("n"),
-        lit.value("idf", r["p"]).alias("idf"), lit.value("weight", r["p"]).alias("weight"))))
-
+def _raw_values(text: str, terms: dict) -> tuple[dict[str, float | None], float]:
+    """``raw_t`` of each vocabulary term of a text, in term order, and their L2 norm."""
+    counts = Counter(word for word in text.split(" ") if len(word) >= 2 and word in terms)
+    raw = {t: None if terms[t][0] is None else counts[t] * terms[t][0] for t in sorted(counts)}
+    return raw, sqrt(sum(v * v for v in raw.values() if v is not None))
 
-def _vocab_positions(text: Column, model: LinearTextModel) -> Column:
-    """Sorted vocabulary positions of a text's tokens (one entry per occurrence)."""
-    lit = model.literal
-    if "" in lit.keys:
-        toks = F.filter(model_tokens(text), lambda w: lit.contains(w))
-        return F.array_sort(F.transform(toks, lambda w: lit.position(w)))
-    found = F.transform(model_tokens(text), lambda w: lit.position(w))
-    return F.array_sort(F.filter(found, lambda p: p.isNotNull()))
 
+def score(text: Column, model: LinearTextModel) -> Column:
+    """Linear score of a cleaned text; null for null text."""
+    terms, intercept = model.terms, model.intercept
 
-def margin(text: Column, model: LinearTextModel) -> Column:
-    """``sum_t value_t * weight_t`` of a cleaned text (0 when it has no vocabulary word).
-
-    Each vocabulary token is mapped once to its position in the sorted
-    vocabulary; one pass over the sorted positions keeps the open run
-    (position, count) and the running sums, reading idf and weight by index
-    when a run closes; the finish step divides by the L2 norm.
-    """
-    lit = model.literal
-    init = F.struct(F.lit(0).alias("p"), F.lit(0).alias("n"),
-                    F.lit(0.0).alias("sq"), F.lit(0.0).alias("dot"))
-
-    def closed(acc):
-        raw = acc["n"] * lit.value("idf", acc["p"])
-        part = raw * lit.value("weight", acc["p"])
-        # A term with a null idf or weight adds nothing, as a SQL sum skips nulls.
-        return (F.when((acc["n"] > 0) & raw.isNotNull(), acc["sq"] + raw * raw).otherwise(acc["sq"]),
-                F.when((acc["n"] > 0) & part.isNotNull(), acc["dot"] + part).otherwise(acc["dot"]))
-
-    def step(acc, p):
-        sq, dot = closed(acc)
-        return F.when(acc["p"] == p, F.struct(acc["p"].alias("p"), (acc["n"] + 1).alias("n"),
-                                               acc["sq"].alias("sq"), acc["dot"].alias("dot"))
-                      ).otherwise(F.struct(p.alias("p"), F.lit(1).alias("n"),
-                                           sq.alias("sq"), dot.alias("dot")))
-
-    def finish(acc):
-        sq, dot = closed(acc)
-        return F.when(sq > 0, dot / F.sqrt(sq)).otherwise(F.lit(0.0))
-
-    return F.aggregate(_vocab_positions(text, model), init, step, finish)
+    def one(value: str | None) -> float | None:
+        if value is None:
+            return None
+        raw, norm = _raw_values(value, terms.value)
+        parts = (v * terms.value[t][1] for t, v in raw.items() if v is not None and terms.value[t][1] is not None)
+        return intercept + (sum(parts) / norm if norm else 0.0)
 
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(map(one, texts.to_pylist()), pa.float64())
 
-def score(text: Column, model: LinearTextModel) -> Column:
-    """Linear score of a cleaned text; null for null text. Literal form only."""
-    return F.when(text.isNotNull(), F.lit(model.intercept) + margin(text, model))
+    return scores(text)
 
 
 def with_score(df: DataFrame, model: LinearTextModel, text_col: str = "preprocessed_text",
                out_col: str = "is_hate_speech", keep_score: bool = False) -> DataFrame:
-    """Add the boolean flag (score > 0), choosing the literal or the join form."""
-    if model.literal is not None:
-        if keep_score:
-            df = df.withColumn("_score", score(F.col(text_col), model))
-            return fence(df.withColumn(out_col, F.col("_score") > 0), "_score", out_col)
-        return fence(df.withColumn(out_col, score(F.col(text_col), model) > 0), out_col)
-    return _score_by_join(df, model, text_col, out_col, keep_score)
-
-
-def _score_by_join(df: DataFrame, model: LinearTextModel, text_col: str, out_col: str,
-                   keep_score: bool) -> DataFrame:
-    """Join form: scores per distinct text, joined back to the rows by text hash.
-
-    A score depends on the text only, so rows are keyed by the SHA-256 of
-    their text (deterministic on recomputation). Copies of one text multiply
-    every count by the same factor, which leaves the normalized score as it
-    is. A very common text is a skewed join key; adaptive execution splits it.
-    """
-    h = F.sha2(F.col(text_col), 256)
-    terms = (df.where(F.col(text_col).isNotNull())
-             .select(h.alias("_h"), F.explode(model_tokens(F.col(text_col))).alias("term")))
-    counts = terms.groupBy("_h", "term").count()
-    joined = counts.join(model.terms, "term")
-    raw = F.col("count") * F.col("idf")
-    sums = joined.groupBy("_h").agg(F.sum(raw * raw).alias("_sq"),
-                                    F.sum(raw * F.col("weight")).alias("_dot"))
-    out = df.withColumn("_h", h).join(sums, "_h", "left")
-    margin = F.when(F.col("_sq") > 0, F.col("_dot") / F.sqrt("_sq")).otherwise(F.lit(0.0))
-    s = F.when(F.col(text_col).isNotNull(), F.lit(model.intercept) + margin)
-    out = out.withColumn("_score", s).withColumn(out_col, F.col("_score") > 0)
-    out = out.drop("_h", "_sq", "_dot")
-    return out if keep_score else out.drop("_score")
+    """Add the boolean flag (score > 0), and the score itself as ``_score`` if wanted."""
+    if keep_score:
+        df = df.withColumn("_score", score(F.col(text_col), model))
+        return fence(df.withColumn(out_col, F.col("_score") > 0), "_score", out_col)
+    return fence(df.withColumn(out_col, score(F.col(text_col), model) > 0), out_col)
 
 
 def tfidf_transform(df: DataFrame, model: LinearTextModel, key: str,
                     text_col: str = "preprocessed_text") -> DataFrame:
     """One row per (key, vocabulary term occurring in the text): key, term, value."""
-    if model.literal is None:
-        keyed = df.select(key, F.explode(model_tokens(F.col(text_col))).alias("term"))
-        counts = keyed.groupBy(key, "term").count().join(model.terms, "term")
-        counts = counts.withColumn("raw", F.col("count") * F.col("idf"))
-        from pyspark.sql import Window
-        norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-        return counts.select(key, "term", F.when(norm > 0, F.col("raw") / norm).alias("value"))
-    runs = term_runs(F.col(text_col), model)
-    per_row = df.select(key, runs.alias("_runs"))
-    sq = F.aggregate("_runs", F.lit(0.0),
-                     lambda a, r: a + F.coalesce((r["n"] * r["idf"]) * (r["n"] * r["idf"]), F.lit(0.0)))
-    per_row = per_row.withColumn("_sq", sq)
-    ex = per_row.select(key, "_sq", F.explode("_runs").alias("r"))
-    value = F.when(F.col("_sq") > 0, F.col("r.n") * F.col("r.idf") / F.sqrt("_sq"))
-    return ex.select(key, F.col("r.term").alias("term"), value.alias("value"))
+    terms = model.terms
+
+    def vector(value: str | None) -> list[dict]:
+        raw, norm = _raw_values(value or "", terms.value)
+        return [{"term": t, "value": v / norm if norm and v is not None else None} for t, v in raw.items()]
+
+    @F.arrow_udf("array<struct<term:string, value:double>>")
+    def vectors(texts: pa.Array) -> pa.Array:
+        return pa.array([vector(t) for t in texts.to_pylist()],
+                        pa.list_(pa.struct([("term", pa.string()), ("value", pa.float64())])))
+
+    return df.select(key, F.inline(vectors(F.col(text_col))))

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators.records import decode_records, with_payload_check
-from postsieve.sources.lexicons import (MAX_LITERAL_ENTRIES, Lexicons, build_lexicons, lexicon_rows,
-                                        lexicons_from_rows, load_slang, load_stopwords)
-from postsieve.sources.model import MAX_LITERAL_TERMS, LinearTextModel, load_model_terms, model_rows
+from postsieve.sources.lexicons import (Lexicons, build_lexicons, lexicon_rows, lexicons_from_rows, load_slang,
+                                        load_stopwords)
+from postsieve.sources.model import LinearTextModel, model_rows
 from postsieve.sources.tables import read_table
 
 
@@ -55,17 +55,14 @@ class Inputs:
         return LinearTextModel.from_table(self.table("model_terms"))
 
     def load_lexicons_and_model(self) -> None:
-        """Load both lexicons and the model with one bounded collect (one Spark job)."""
+        """Load both lexicons and the model with one Spark job."""
         if "lexicons" in self.__dict__ and "model" in self.__dict__:
             return
-        slang_df = load_slang(self.table("slang_lines"))
-        stop_df = load_stopwords(self.table("stop_words"))
-        model_terms = self.table("model_terms")
-        rows = (lexicon_rows(slang_df, stop_df, MAX_LITERAL_ENTRIES + 1)
-                .unionByName(model_rows(model_terms, MAX_LITERAL_TERMS + 1))).collect()
-        self.__dict__["lexicons"] = lexicons_from_rows(rows, slang_df, stop_df, MAX_LITERAL_ENTRIES)
-        vocab = load_model_terms(model_terms).where("term is not null")
-        self.__dict__["model"] = LinearTextModel.from_rows(rows, vocab, MAX_LITERAL_TERMS)
+        slang_df, stop_df = load_slang(self.table("slang_lines")), load_stopwords(self.table("stop_words"))
+        rows = (lexicon_rows(slang_df, stop_df)
+                .unionByName(model_rows(self.table("model_terms")))).collect()
+        self.__dict__["lexicons"] = lexicons_from_rows(rows, slang_df, stop_df)
+        self.__dict__["model"] = LinearTextModel.from_rows(self.spark, rows)
 
     def good_records(self, keep: list[str] | None = None) -> DataFrame:
         """Good records of the landed raw topic."""

@@ -12,7 +12,7 @@ from postsieve.functions.text import cleaned_tokens
 from postsieve.functions.timefmt import utc_date
 from postsieve.operators import records as R
 from postsieve.operators.quantiles import exact_percentiles
-from postsieve.operators.cleaning import expand_slang, remove_stopwords, with_preprocessed
+from postsieve.operators.cleaning import expand_slang, remove_stopwords, slang_tokens, with_preprocessed
 from postsieve.operators.scoring import tfidf_transform as _tfidf, with_score
 from postsieve.plans.common import Inputs
 from postsieve.session import job_folder
@@ -155,10 +155,8 @@ def slang_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each slang entry fires on good raw records: tokens and posts."""
     inputs = Inputs(spark, folder)
     lex = inputs.lexicons
-    toks = cleaned_tokens(F.col("text"))
-    if lex.slang is not None:
-        toks = F.filter(toks, lambda w: lex.slang.contains(w))
-    counts = _occurrences(inputs.good_records(), toks)
+    fired = inputs.good_records().select(slang_tokens(cleaned_tokens(F.col("text")), lex).alias("fired"))
+    counts = _occurrences(fired, F.col("fired"))
     hits = counts.withColumnRenamed("term", "from_word").join(lex.slang_df, "from_word")
     return hits.select("from_word", "to_word", F.col("n_occurrences").alias("n_tokens"), "n_posts")
 
@@ -168,45 +166,19 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     lex = inputs.lexicons
     rec = inputs.good_records().select("type", "text", cleaned_tokens(F.col("text")).alias("toks"))
-    if lex.literal:
-        expanded = expand_slang(F.col("toks"), lex)
-        rec = rec.select("type", "toks",
-                         F.size(F.filter("toks", lambda w: lex.slang.contains(w))).alias("n_exp"),
-                         expanded.alias("expanded"))
-        rec = rec.withColumn("kept", remove_stopwords(F.col("expanded"), lex))
-        per_row = rec.select(
-            "type", F.size("toks").alias("n_in"), "n_exp",
-            (F.size("expanded") - F.size("kept")).alias("n_drop"), F.size("kept").alias("n_out"),
-            (F.trim(F.array_join("kept", " ")) == "").alias("empty"))
-    else:
-        per_row = _cleaning_counts_by_join(rec, lex)
+    rec = rec.select("type", "toks", F.size(slang_tokens(F.col("toks"), lex)).alias("n_exp"),
+                     expand_slang(F.col("toks"), lex).alias("expanded"))
+    rec = rec.withColumn("kept", remove_stopwords(F.col("expanded"), lex))
+    per_row = rec.select(
+        "type", F.size("toks").alias("n_in"), "n_exp",
+        (F.size("expanded") - F.size("kept")).alias("n_drop"), F.size("kept").alias("n_out"),
+        (F.trim(F.array_join("kept", " ")) == "").alias("empty"))
     return (per_row.groupBy("type")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if("empty").alias("n_empty"),
                  F.sum("n_in").alias("n_tokens_in"), F.sum("n_exp").alias("n_expanded"),
                  F.sum("n_drop").alias("n_dropped"), F.sum("n_out").alias("n_tokens_out")))
 
 
-def _cleaning_counts_by_join(rec: DataFrame, lex) -> DataFrame:
-    """Join form of the per-record cleaning counts, per distinct text (keyed by SHA-256)."""
-    h = F.sha2(F.col("text"), 256)
-    texts = rec.select(h.alias("_h"), "toks").dropDuplicates(["_h"])
-    toks = texts.select("_h", F.explode("toks").alias("tok"))
-    slang = lex.slang_df.select(F.col("from_word").alias("tok"), "to_word")
-    stop = lex.stop_df.select(F.col("word").alias("w"), F.lit(True).alias("is_stop"))
-    t = toks.join(slang, "tok", "left").withColumn("w", F.coalesce("to_word", "tok"))
-    t = t.join(stop, "w", "left")
-    counts = t.groupBy("_h").agg(
-        F.count_if(F.col("to_word").isNotNull()).alias("n_exp"),
-        F.count_if(F.col("is_stop").isNotNull()).alias("n_drop"),
-        F.count_if(F.col("is_stop").isNull() & (F.col("w") != "")).alias("n_nonempty"))
-    out = rec.withColumn("_h", h).join(counts, "_h", "left")
-    return out.select("type", F.size("toks").alias("n_in"),
-                      F.coalesce("n_exp", F.lit(0)).alias("n_exp"),
-                      F.coalesce("n_drop", F.lit(0)).alias("n_drop"),
-                      (F.size("toks") - F.coalesce("n_drop", F.lit(0))).alias("n_out"),
-                      (F.coalesce("n_nonempty", F.lit(0)) == 0).alias("empty"))
-
-
 def _attempt(extras_col: str = "extras"):
     return string_value(as_object(F.col(extras_col))["attempt"])
 

@@ -1,24 +1,20 @@
 """Slang and stop-word lexicons.
 
-Both are small, fixed-size tables. They are loaded with DataFrame operations
-(split, trim, ``max_by`` for the last duplicate), then, if their size stays
-within a checked bound, turned into literals that every task evaluates in the
-JVM. Beyond the bound, cleaning uses the join form in ``operators.cleaning``.
+Both are word lists kept by hand. They are loaded with DataFrame operations
+(split, trim, ``max_by`` for the last duplicate) and broadcast to all tasks as a
+dictionary and a set, so a lookup costs the same whatever their size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.functions.lookup import SortedLiteral
 from postsieve.functions.text import trim_whitespace
 
-# Largest lexicon turned into a literal; larger ones are joined instead.
-MAX_LITERAL_ENTRIES = 50_000
-
 
 def load_slang(slang_lines: DataFrame) -> DataFrame:
     """Parse raw ``from,to`` lines into a from_word -> to_word table.
@@ -46,51 +42,30 @@ def load_stopwords(stop_words: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicons:
-    """Slang map and stop set as checked-size literals (or None when too large)."""
+    """The slang map and the stop words, broadcast, beside the tables they come from."""
 
-    slang: SortedLiteral | None
-    stop: SortedLiteral | None
+    slang: Broadcast
+    stop: Broadcast
     slang_df: DataFrame
     stop_df: DataFrame
 
-    @property
-    def literal(self) -> bool:
-        return self.slang is not None and self.stop is not None
-
-
-ASSET_SCHEMA = "kind string, k string, v string, idf double, weight double"
 
+def lexicon_rows(slang_df: DataFrame, stop_df: DataFrame) -> DataFrame:
+    """All entries of both lexicons, in the shared layout of small assets."""
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("idf", "weight")]
+    return (slang_df.select(F.lit("slang").alias("kind"), F.col("from_word").alias("k"),
+                            F.col("to_word").alias("v"), *nothing)
+            .unionByName(stop_df.select(F.lit("stop").alias("kind"), F.col("word").alias("k"),
+                                        F.lit(None).cast("string").alias("v"), *nothing)))
 
-def lexicon_rows(slang_df: DataFrame, stop_df: DataFrame, cap: int) -> DataFrame:
-    """At most ``cap`` rows of each lexicon, in the shared small-asset layout."""
-    return (slang_df.limit(cap).select(F.lit("slang").alias("kind"), F.col("from_word").alias("k"),
-                                       F.col("to_word").alias("v"), F.lit(None).cast("double").alias("idf"),
-                                       F.lit(None).cast("double").alias("weight"))
-            .unionByName(stop_df.limit(cap).select(F.lit("stop").alias("kind"), F.col("word").alias("k"),
-                                                   F.lit(None).cast("string").alias("v"),
-                                                   F.lit(None).cast("double").alias("idf"),
-                                                   F.lit(None).cast("double").alias("weight"))))
 
+def lexicons_from_rows(rows, slang_df: DataFrame, stop_df: DataFrame) -> Lexicons:
+    context = slang_df.sparkSession.sparkContext
+    return Lexicons(context.broadcast({r["k"]: r["v"] for r in rows if r["kind"] == "slang"}),
+                    context.broadcast({r["k"] for r in rows if r["kind"] == "stop"}), slang_df, stop_df)
 
-def lexicons_from_rows(rows, slang_df: DataFrame, stop_df: DataFrame, max_literal_entries: int) -> Lexicons:
-    slang_rows = [r for r in rows if r["kind"] == "slang"]
-    stop_rows = [r for r in rows if r["kind"] == "stop"]
-    slang = stop = None
-    if len(slang_rows) <= max_literal_entries:
-        slang = SortedLiteral([r["k"] for r in slang_rows], to=[r["v"] for r in slang_rows])
-    if len(stop_rows) <= max_literal_entries:
-        stop = SortedLiteral([r["k"] for r in stop_rows])
-    return Lexicons(slang, stop, slang_df, stop_df)
 
-
-def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame,
-                   max_literal_entries: int = MAX_LITERAL_ENTRIES) -> Lexicons:
-    """Load both lexicons, as literals when each holds at most ``max_literal_entries``.
-
-    Both are read in one job, at most ``max_literal_entries + 1`` rows each, so
-    the size check never pulls an oversized lexicon to the driver.
-    """
-    slang_df = load_slang(slang_lines)
-    stop_df = load_stopwords(stop_words)
-    rows = lexicon_rows(slang_df, stop_df, max_literal_entries + 1).collect()
-    return lexicons_from_rows(rows, slang_df, stop_df, max_literal_entries)
+def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame) -> Lexicons:
+    """Load both lexicons in one job."""
+    slang_df, stop_df = load_slang(slang_lines), load_stopwords(stop_words)
+    return lexicons_from_rows(lexicon_rows(slang_df, stop_df).collect(), slang_df, stop_df)

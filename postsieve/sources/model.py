@@ -1,22 +1,19 @@
 """The linear text model in table form: (term, idf, weight), plus an intercept.
 
 One row with null term holds the intercept in its weight. The model is read
-once per job; if its vocabulary is within a checked bound it is compiled into
-literal arrays evaluated in the JVM, otherwise scoring joins against it.
+once per job and broadcast to all tasks as a dictionary by term.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.functions.lookup import SortedLiteral
 from postsieve.schemas import MODEL_TERMS
 
-MAX_LITERAL_TERMS = 50_000
-
 
 def load_model_terms(model_terms: DataFrame) -> DataFrame:
     """Model rows as stored, one per term (rows equal in term are copies)."""
@@ -25,45 +22,36 @@ def load_model_terms(model_terms: DataFrame) -> DataFrame:
 
 @dataclass
 class LinearTextModel:
-    terms: DataFrame            # vocabulary rows: term, idf, weight
+    """The intercept, and the vocabulary as a broadcast dictionary: term -> (idf, weight)."""
+
+    terms: Broadcast
     intercept: float
-    literal: SortedLiteral | None
 
     @classmethod
-    def from_table(cls, model_terms: DataFrame,
-                   max_literal_terms: int = MAX_LITERAL_TERMS) -> "LinearTextModel":
-        vocab = load_model_terms(model_terms).where(F.col("term").isNotNull())
-        return cls.from_rows(model_rows(model_terms, max_literal_terms + 1).collect(), vocab,
-                             max_literal_terms)
+    def from_table(cls, model_terms: DataFrame) -> "LinearTextModel":
+        return cls.from_rows(model_terms.sparkSession, model_rows(model_terms).collect())
 
     @classmethod
-    def from_rows(cls, rows, vocab: DataFrame, max_literal_terms: int) -> "LinearTextModel":
-        """Build from collected ``model_rows`` (the intercept and the bounded vocabulary)."""
-        icpt = next((r["weight"] for r in rows if r["kind"] == "icpt"), None)
-        bounded = [r for r in rows if r["kind"] == "vocab"]
-        literal = None
-        if len(bounded) <= max_literal_terms:
-            def num(v):
-                return None if v is None else float(v)
-            literal = SortedLiteral([r["k"] for r in bounded],
-                                    idf=[num(r["idf"]) for r in bounded],
-                                    weight=[num(r["weight"]) for r in bounded])
-        return cls(vocab, float(icpt or 0.0), literal)
+    def from_rows(cls, spark: SparkSession, rows) -> "LinearTextModel":
+        """Build from collected ``model_rows``."""
+        intercept = next((r["weight"] for r in rows if r["kind"] == "icpt"), None)
+        terms = {r["k"]: (r["idf"], r["weight"]) for r in rows if r["kind"] == "vocab"}
+        return cls(spark.sparkContext.broadcast(terms), float(intercept or 0.0))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, **kw) -> "LinearTextModel":
-        return cls.from_table(spark.read.schema(MODEL_TERMS).parquet(path), **kw)
+    def load(cls, spark: SparkSession, path: str) -> "LinearTextModel":
+        return cls.from_table(spark.read.schema(MODEL_TERMS).parquet(path))
 
 
-def model_rows(model_terms: DataFrame, cap: int) -> DataFrame:
-    """The intercept row and at most ``cap`` vocabulary rows, in the shared small-asset layout."""
+def model_rows(model_terms: DataFrame) -> DataFrame:
+    """The intercept row and the vocabulary, in the shared layout of small assets."""
     rows = load_model_terms(model_terms)
+    no_text = F.lit(None).cast("string")
     icpt = (rows.where(F.col("term").isNull()).groupBy().agg(F.max("weight").alias("weight"))
-            .select(F.lit("icpt").alias("kind"), F.lit(None).cast("string").alias("k"),
-                    F.lit(None).cast("string").alias("v"), F.lit(None).cast("double").alias("idf"), "weight"))
-    vocab = (rows.where(F.col("term").isNotNull()).limit(cap)
-             .select(F.lit("vocab").alias("kind"), F.col("term").alias("k"), F.lit(None).cast("string").alias("v"),
-                     "idf", "weight"))
+            .select(F.lit("icpt").alias("kind"), no_text.alias("k"), no_text.alias("v"),
+                    F.lit(None).cast("double").alias("idf"), "weight"))
+    vocab = (rows.where(F.col("term").isNotNull())
+             .select(F.lit("vocab").alias("kind"), F.col("term").alias("k"), no_text.alias("v"), "idf", "weight"))
     return icpt.unionByName(vocab)
 
 

@@ -24,13 +24,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of files, with its declared schema.
 
-    The stream lists ``folder`` and takes the files named ``<name>.parquet``
-    (or the files under such a directory); files already processed are
-    recorded in the query's checkpoint, so a restart takes only new files.
+    The table may be one file or a directory of files. Files already processed
+    are recorded in the query's checkpoint, so a restart takes only new ones.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+    # A pattern, because a stream accepts a single file only as the match of one.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")

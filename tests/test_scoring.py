@@ -37,11 +37,9 @@ def frames(spark):
     return model_df, docs
 
 
-@pytest.mark.parametrize("literal", [True, False])
-def test_scores_match_brute_force(frames, literal):
+def test_scores_match_brute_force(frames):
     model_df, docs = frames
-    model = LinearTextModel.from_table(model_df, max_literal_terms=100 if literal else 1)
-    assert (model.literal is not None) == literal
+    model = LinearTextModel.from_table(model_df)
     got = {r.k: r for r in with_score(docs, model, keep_score=True).collect()}
     for k, text in enumerate(TEXTS):
         score, _ = brute(text)
@@ -52,10 +50,9 @@ def test_scores_match_brute_force(frames, literal):
             assert got[k].is_hate_speech == (score > 0)
 
 
-@pytest.mark.parametrize("literal", [True, False])
-def test_tfidf_rows_match_brute_force(frames, literal):
+def test_tfidf_rows_match_brute_force(frames):
     model_df, docs = frames
-    model = LinearTextModel.from_table(model_df, max_literal_terms=100 if literal else 1)
+    model = LinearTextModel.from_table(model_df)
     rows = tfidf_transform(docs, model, "k").collect()
     got = {(r.k, r.term): r.value for r in rows}
     want = {(k, t): v for k, text in enumerate(TEXTS) for t, v in brute(text)[1].items()}

@@ -52,11 +52,7 @@ def lex(spark):
     return build_lexicons(slang, stop)
 
 
-@pytest.mark.parametrize("literal", [True, False])
-def test_golden_cases(spark, literal):
-    slang, stop = lexicon_frames(spark)
-    lex = build_lexicons(slang, stop, max_literal_entries=10_000 if literal else 1)
-    assert lex.literal == literal
+def test_golden_cases(spark, lex):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(GOLDEN)], "i int, text string")
     got = {r.i: r.preprocessed_text for r in with_preprocessed(df, lex).collect()}
     assert [got[i] for i in range(len(GOLDEN))] == [want for _, want in GOLDEN]
