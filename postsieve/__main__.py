@@ -1,9 +1,10 @@
 """Run one job over a folder of landed tables.
 
-    python -m postsieve JOB TABLES_FOLDER [--output PATH] [--master URL] [--show N]
+    python -m postsieve JOB TABLES_FOLDER [--state FOLDER] [--output PATH] [--master URL] [--show N]
 
 With ``--output`` the result is written as Parquet; otherwise the first rows
-are printed. ``python -m postsieve --list`` names the jobs.
+are printed. Jobs that can resume keep their checkpoints and cursors in the
+``--state`` folder. ``python -m postsieve --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="postsieve", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
+    parser.add_argument("--state")
     parser.add_argument("--output")
     parser.add_argument("--master")
     parser.add_argument("--show", type=int, default=20)
@@ -43,8 +45,13 @@ def main(argv=None) -> None:
         return
     if args.job not in available or not args.tables:
         parser.error(f"unknown job or missing tables folder; jobs: {', '.join(sorted(available))}")
+    job, options = available[args.job], {}
+    if args.state:
+        if "state" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no state")
+        options["state"] = args.state
     spark = build_session(f"postsieve-{args.job}", master=args.master)
-    result = available[args.job](spark, args.tables)
+    result = job(spark, args.tables, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

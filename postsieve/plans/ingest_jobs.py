@@ -151,23 +151,23 @@ class CursorTable:
          .coalesce(1).write.mode("append").partitionBy("run").parquet(self.path))
 
 
-def _normalized_page(inputs: Inputs, cursors: dict[str, int], size: int) -> DataFrame:
+def _normalized_page(inputs: Inputs, cursors: dict[str, int], size: int | None) -> DataFrame:
     subs = I.select_reddit(inputs.table("submissions"), cursors["submission"])
     coms = I.select_reddit(inputs.table("comments"), cursors["comment"])
     both = (I.normalize_submissions(subs, carry=["created_utc"]).withColumn("kind", F.lit("submission"))
             .unionByName(I.normalize_comments(coms, carry=["created_utc"]).withColumn("kind", F.lit("comment"))))
-    return I.next_page(both, size)
+    return both if size is None else I.next_page(both, size)
 
 
 def run_incremental(spark: SparkSession, folder: str, topic_folder: str, cursor_path: str,
-                    size: int = PAGE_SIZE, cursors: dict[str, int] | None = None,
+                    size: int | None = PAGE_SIZE, cursors: dict[str, int] | None = None,
                     run: int | None = None) -> tuple[int, dict[str, int], int]:
     """One incremental Reddit run; returns (records published, new cursors, run number).
 
     Reads the saved cursors (first run: the landed cursor table, 0 for a
     missing kind) unless the caller passes the ones it just saved, takes the
-    next page per kind, publishes it to the raw topic, then saves the
-    advanced cursors.
+    next page per kind (without a ``size``, everything past the cursor),
+    publishes it to the raw topic, then saves the advanced cursors.
     """
     inputs = Inputs(spark, folder)
     if cursors is None or run is None:
@@ -211,22 +211,29 @@ def published_with_kind(spark: SparkSession, topic_folder: str) -> DataFrame:
                       "type", "extras", "injected_to_raw_at")
 
 
-def ingest_incremental(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
-    """One incremental Reddit run into a fresh raw topic; returns the published records."""
-    base = job_folder(spark, "reddit-ingest")
+def ingest_incremental(spark: SparkSession, folder: str, size: int = PAGE_SIZE,
+                       state: str | None = None) -> DataFrame:
+    """One incremental Reddit run; returns all records published so far.
+
+    The raw topic and the cursors are kept in ``state``, and the next run with
+    the same folder goes on from there. Without it a run starts afresh.
+    """
+    base = state or job_folder(spark, "reddit-ingest")
     run_incremental(spark, folder, f"{base}/raw", f"{base}/cursors", size)
     return published_with_kind(spark, f"{base}/raw")
 
 
-def backfill_reddit(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Repeat incremental runs until a run publishes nothing; returns everything published."""
-    base = job_folder(spark, "reddit-backfill")
-    cursors, run = None, None
-    while True:
+def backfill_reddit(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Publish everything past the cursors, whatever its amount; returns all published records.
+
+    Posts that land meanwhile are taken by further runs, until one finds
+    nothing. ``state`` is as in ``ingest_incremental``, and can be shared with it.
+    """
+    base = state or job_folder(spark, "reddit-backfill")
+    cursors, run, published = None, None, 1
+    while published:
         published, cursors, run = run_incremental(spark, folder, f"{base}/raw", f"{base}/cursors",
-                                                  size, cursors, run)
-        if not published:
-            break
+                                                  None, cursors, run)
     return published_with_kind(spark, f"{base}/raw")
 
 

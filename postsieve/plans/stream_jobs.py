@@ -5,6 +5,10 @@ input is drained (``availableNow``), and returns what it wrote, read back.
 Checkpoints and outputs live in a fresh folder under the session's shared
 checkpoint folder, so a job can be stopped and restarted against the same
 folder (see the ``start_*`` functions in ``postsieve.streaming``).
+
+Jobs that take ``state`` keep topics, tables and checkpoints in that folder:
+called again with the same one, they process only what has landed since.
+Without it every call starts afresh.
 """
 
 from __future__ import annotations
@@ -51,9 +55,10 @@ def open_topic(spark: SparkSession, folder: str, checkpoint: str, starting: str
     return S.only_new_files(stream, start)
 
 
-def read_topic(spark: SparkSession, folder: str, starting: str = TOPIC_EARLIEST) -> DataFrame:
+def read_topic(spark: SparkSession, folder: str, starting: str = TOPIC_EARLIEST,
+               state: str | None = None) -> DataFrame:
     """Read the raw topic as a stream into a folder; return the records as read."""
-    base = job_folder(spark, "read-topic")
+    base = state or job_folder(spark, "read-topic")
     stream = open_topic(spark, folder, f"{base}/checkpoint", starting)
     rows = stream.select("msg_id", "partition", "offset", "timestamp", "value")
     q = G.file_sink(rows, f"{base}/out", f"{base}/checkpoint", G.Trigger())
@@ -62,9 +67,10 @@ def read_topic(spark: SparkSession, folder: str, starting: str = TOPIC_EARLIEST)
         .parquet(f"{base}/out")
 
 
-def write_topic(spark: SparkSession, folder: str, topic: str = "preprocessed") -> DataFrame:
+def write_topic(spark: SparkSession, folder: str, topic: str = "preprocessed",
+                state: str | None = None) -> DataFrame:
     """Stamp and encode the good raw records and append them to a topic; return the topic read back."""
-    base = job_folder(spark, f"topic-{topic}")
+    base = state or job_folder(spark, f"topic-{topic}")
     rec = R.decode_records(_raw_stream(spark, folder))
     value = R.encode_records(rec, stage={"injected_to_preprocessed_at": F.current_timestamp()})
     q = G.file_sink(topics.as_topic_rows(rec, value), f"{base}/{topic}", f"{base}/checkpoint", G.Trigger())
@@ -92,29 +98,32 @@ def _decoded_topic(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return G.decode_topic(topics.read_folder(spark, path), keys)
 
 
-def preprocess_stage(spark: SparkSession, folder: str) -> DataFrame:
+def preprocess_stage(spark: SparkSession, folder: str,
+                     state: str | None = None) -> DataFrame:
     """Stream raw -> preprocessed (bad records quarantined); return the preprocessed topic decoded."""
     inputs = Inputs(spark, folder)
-    base = job_folder(spark, "preprocess-stage")
+    base = state or job_folder(spark, "preprocess-stage")
     _run_preprocess(spark, folder, base, inputs)
     return _decoded_topic(spark, f"{base}/preprocessed", G.PREPROCESSED_KEYS)
 
 
-def analyze_stage(spark: SparkSession, folder: str) -> DataFrame:
+def analyze_stage(spark: SparkSession, folder: str,
+                  state: str | None = None) -> DataFrame:
     """Stream preprocessed -> result after the preprocess stage; return the result topic decoded."""
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
-    base = job_folder(spark, "analyze-stage")
+    base = state or job_folder(spark, "analyze-stage")
     _run_preprocess(spark, folder, base, inputs)
     _run_analyze(spark, base, inputs)
     return _decoded_topic(spark, f"{base}/result", G.RESULT_KEYS)
 
 
-def materialize_stream(spark: SparkSession, folder: str) -> DataFrame:
+def materialize_stream(spark: SparkSession, folder: str,
+                       state: str | None = None) -> DataFrame:
     """Stream the result topic into the post table; return the table."""
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
-    base = job_folder(spark, "materialize")
+    base = state or job_folder(spark, "materialize")
     _run_preprocess(spark, folder, base, inputs)
     _run_analyze(spark, base, inputs)
     _run_materialize(spark, base)
@@ -122,7 +131,8 @@ def materialize_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
-                   starting: str = TOPIC_EARLIEST) -> DataFrame:
+                   starting: str = TOPIC_EARLIEST,
+                   state: str | None = None) -> DataFrame:
     """Raw topic -> post table, fused into one query (or one query per stage); return the table.
 
     The fused form cleans, scores, folds and writes in one narrow plan with no
@@ -131,7 +141,7 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
     """
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
-    base = job_folder(spark, "pipeline")
+    base = state or job_folder(spark, "pipeline")
     raw = open_topic(spark, folder, f"{base}/checkpoints/raw", starting)
     if fused:
         G.wait_all(G.start_fused(raw, inputs.lexicons, inputs.model, f"{base}/posts",
@@ -144,24 +154,31 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
     return spark.read.parquet(f"{base}/posts")
 
 
-def write_table(spark: SparkSession, folder: str, table: str = "posts") -> DataFrame:
-    """Append the post-table rows of all good raw records to a named SQL table; return the table."""
-    base = job_folder(spark, "post-table")
-    name = f"{table}_{base.rsplit('-', 1)[-1]}"
-    ensure_post_table(spark, name, f"{base}/{table}")
-    rows = G.table_rows(result_records(Inputs(spark, folder)))
-    append_to_table(rows, name)
-    return spark.table(name)
+def write_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append the post-table rows of all good raw records to a SQL table; return the table.
+
+    ``table`` names it; it is created if absent, and rows already there stay.
+    Without a name the rows go to a new table.
+    """
+    if table is None:
+        location = job_folder(spark, "posts")
+        table = location.rpartition("/")[2].replace("-", "_")
+        ensure_post_table(spark, table, location)
+    else:
+        ensure_post_table(spark, table)
+    append_to_table(G.table_rows(result_records(Inputs(spark, folder))), table)
+    return spark.table(table)
 
 
-def run_stage(spark: SparkSession, folder: str) -> DataFrame:
+def run_stage(spark: SparkSession, folder: str,
+              state: str | None = None) -> DataFrame:
     """Run a record transform (here: the cleaning step) from the raw topic to another topic.
 
     Shows the hooks: the default decoder and encoder, the transform, and a
     callback after each write that counts the batch into a progress log.
     """
     inputs = Inputs(spark, folder)
-    base = job_folder(spark, "user-stage")
+    base = state or job_folder(spark, "user-stage")
 
     def transform(records: DataFrame) -> DataFrame:
         return R.stamp_stage(with_preprocessed(records, inputs.lexicons), "preprocessed")
@@ -176,41 +193,45 @@ def run_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_progress(spark: SparkSession, folder: str, group_id: str = "multiplier-1",
-                   every: int = 100) -> DataFrame:
+                   every: int = 100,
+                   state: str | None = None) -> DataFrame:
     """Running count of raw messages read by a consumer group, one report per ``every`` records."""
-    base = job_folder(spark, "progress")
+    base = state or job_folder(spark, "progress")
     S.start_count_progress(_raw_stream(spark, folder), group_id, f"{base}/log",
                            f"{base}/checkpoint").awaitTermination()
     log = spark.read.schema(S.PROGRESS_SCHEMA).parquet(f"{base}/log")
     return S.progress_reports(log, every).orderBy("group_id", "reported_count")
 
 
-def windowed_flag_rate(spark: SparkSession, folder: str) -> DataFrame:
+def windowed_flag_rate(spark: SparkSession, folder: str,
+                       state: str | None = None) -> DataFrame:
     """Hourly posts and flagged posts per platform, from the raw topic read as a stream."""
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
-    base = job_folder(spark, "windowed-flags")
+    base = state or job_folder(spark, "windowed-flags")
     rec = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
     S.start_windowed_counts(S.flag_windows(rec), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return S.latest_snapshot(spark, f"{base}/out",
                              "window_start timestamp, social_media string, n_posts long, n_flagged long")
 
 
-def stream_reddit_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reddit_files(spark: SparkSession, folder: str,
+                        state: str | None = None) -> DataFrame:
     """Publish landed Reddit rows of r/indonesia to the raw topic as a file stream; return them."""
-    base = job_folder(spark, "reddit-files")
+    base = state or job_folder(spark, "reddit-files")
     S.start_reddit_file_stream(stream_table(spark, folder, "submissions"),
                                stream_table(spark, folder, "comments"),
                                f"{base}/raw", f"{base}/checkpoint").awaitTermination()
     return published_with_kind(spark, f"{base}/raw")
 
 
-def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-07") -> DataFrame:
+def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-07",
+           state: str | None = None) -> DataFrame:
     """Re-publish every good raw record ``copies`` times, tagged and restamped, to a replay topic.
 
     The consumer group's progress over the raw topic is logged beside it.
     """
-    base = job_folder(spark, "replay")
+    base = state or job_folder(spark, "replay")
     raw = _raw_stream(spark, folder)
     rec = R.decode_records(raw)
     rec = rec.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))

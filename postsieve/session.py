@@ -42,6 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one only if unset."""
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not base and sc.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not base:
         # The setting cannot change on a running session; the context's
         # checkpoint folder can, and later calls find it there.
