@@ -16,7 +16,7 @@ import numpy as np
 BATCH_BYTES = 4_000_000
 MAX_REMEMBERED = 400_000
 
-_NEXT_TO_WHITE_SPACE = re.compile(r" \s|\s ")
+_NEXT_TO_WHITE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
