@@ -1,8 +1,8 @@
 """JSON codec for post records, built on Spark's VARIANT type.
 
-Payloads are parsed once into a ``map<string, variant>``: known keys become
-typed columns, unknown top-level keys are kept as a JSON object (``overflow``)
-with their JSON types intact (``true`` stays a boolean, ``5`` a number), and
+Payloads are parsed into a ``map<string, variant>``: known keys become typed
+columns, unknown top-level keys are kept as a JSON object (``overflow``) with
+their values as written (``true`` stays a boolean, ``1.0`` is not ``1``), and
 the encoder writes them back at top level.
 """
 
@@ -25,9 +25,9 @@ def string_value(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def json_value(v: Column) -> Column:
-    """A variant as JSON text; null when missing or JSON null."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
+def boolean_value(v: Column) -> Column:
+    """A variant's boolean value; null when missing or not a boolean."""
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", v.cast("boolean"))
 
 
 # Keys that later stages add to a record, with how each is typed on the wire.
@@ -46,37 +46,70 @@ def _typed(v: Column, kind: str) -> Column:
     if kind == "stamp":
         return parse_utc(string_value(v), MICROS_FORMAT)
     if kind == "boolean":
-        return F.when(F.schema_of_variant(v) == "BOOLEAN", v.cast("boolean"))
+        return boolean_value(v)
     raise ValueError(kind)
 
 
-def record_columns(obj: Column, stage_keys: list[str] | None = None) -> dict[str, Column]:
-    """Typed record fields from a payload object.
+def as_object(json_text: Column) -> Column:
+    """JSON object text as map<string, variant> (null for null, a non-object, or text after the object)."""
+    # The parser ignores what follows a first value; inside an array with an end mark, nothing can.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(',"~end~"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(wrapped), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1)).try_cast("string") == "~end~"))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0)).try_cast("map<string,variant>")
+
+
+def value_texts(json_text: Column, obj: Column) -> Column:
+    """The JSON text of each value of an object, as map<string, string>.
+
+    ``obj`` is the same object as variants. These tell strings from other
+    values but rewrite numbers (1.0 as 1), so a number is taken from the text.
+    """
+    written = F.map_entries(F.from_json(json_text, "map<string,string>"))
+
+    def text_of(key: Column, value: Column) -> Column:
+        last = F.try_element_at(F.filter(written, lambda entry: entry["key"] == key), F.lit(-1))
+        return (F.when(F.is_variant_null(value), F.lit("null"))
+                .when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(last["value"]))
+
+    return F.transform_values(obj, text_of)
+
+
+def object_values(json_text: Column) -> Column:
+    """``value_texts`` of an object given as text; empty for anything else."""
+    return F.coalesce(value_texts(json_text, as_object(json_text)), F.create_map().cast("map<string,string>"))
+
+
+def object_text(values: Column) -> Column:
+    """The JSON object with the given value texts."""
+    pairs = F.transform(F.map_entries(values), lambda entry: F.concat(
+        F.to_json(entry["key"].cast("variant")), F.lit(":"), entry["value"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def value_text(c: Column) -> Column:
+    """A column's value as JSON text, ``null`` for null."""
+    return F.coalesce(F.to_json(c.cast("variant")), F.lit("null"))
+
+
+def record_columns(payload: Column, obj: Column, stage_keys: list[str] | None = None) -> dict[str, Column]:
+    """Typed record fields from a payload, given as text and as an object.
 
     ``stage_keys`` names keys added by later stages (see ``STAGE_KEYS``) that
     are decoded as columns instead of staying in ``overflow``.
     """
     stage_keys = stage_keys or []
+    values = value_texts(payload, obj)
     cols = {k: string_value(obj[k]) for k in STRING_KEYS}
     cols["created_at"] = parse_utc(string_value(obj["created_at"]), SECONDS_FORMAT)
     cols["injected_to_raw_at"] = parse_utc(string_value(obj["injected_to_raw_at"]), MICROS_FORMAT)
-    cols["extras"] = json_value(obj["extras"])
+    cols["extras"] = F.nullif(values["extras"], F.lit("null"))
     for k in stage_keys:
         cols[k] = _typed(obj[k], STAGE_KEYS[k])
     known = RECORD_KEYS + list(stage_keys)
-    cols["overflow"] = F.to_json(F.map_filter(obj, lambda k, v: ~k.isin(known)))
+    cols["overflow"] = object_text(F.map_filter(values, lambda k, v: ~k.isin(known)))
     return cols
 
 
-def as_object(json_text: Column) -> Column:
-    """JSON object text as map<string, variant> (null for null or a non-object)."""
-    return F.try_parse_json(json_text).try_cast("map<string,variant>")
-
-
-def to_variant(c: Column) -> Column:
-    return c.cast("variant")
-
-
 def encode_payload(fields: dict[str, Column], overflow: Column | None = None,
                    stage: dict[str, Column] | None = None) -> Column:
     """Serialize a record as a JSON object text.
@@ -92,29 +125,24 @@ def encode_payload(fields: dict[str, Column], overflow: Column | None = None,
     for k in RECORD_KEYS:
         c = fields[k]
         if k == "created_at":
-            v = to_variant(format_utc(c, SECONDS_FORMAT))
+            v = value_text(format_utc(c, SECONDS_FORMAT))
         elif k == "injected_to_raw_at":
-            v = to_variant(format_utc(c, MICROS_FORMAT))
+            v = value_text(format_utc(c, MICROS_FORMAT))
         elif k == "extras":
-            v = F.try_parse_json(c)
+            v = F.when(F.try_parse_json(c).isNotNull(), c).otherwise("null")
         else:
-            v = to_variant(c)
+            v = value_text(c)
         entries += [F.lit(k), v]
     for k, c in (stage or {}).items():
-        kind = STAGE_KEYS[k]
-        v = to_variant(format_utc(c, MICROS_FORMAT)) if kind == "stamp" else to_variant(c)
-        entries += [F.lit(k), v]
+        entries += [F.lit(k), value_text(format_utc(c, MICROS_FORMAT) if STAGE_KEYS[k] == "stamp" else c)]
     known = F.create_map(*entries)
     if overflow is None:
-        return F.to_json(known)
+        return object_text(known)
     taken = list(RECORD_KEYS) + list((stage or {}).keys())
-    extra = F.map_filter(F.coalesce(as_object(overflow), F.create_map().cast("map<string,variant>")),
-                         lambda k, v: ~k.isin(taken))
-    return F.to_json(F.map_concat(known, extra))
+    return object_text(F.map_concat(known, F.map_filter(object_values(overflow), lambda k, v: ~k.isin(taken))))
 
 
 def set_key(json_obj: Column, key: str, value: Column) -> Column:
-    """Set or overwrite one key of a JSON object text; null/missing object becomes {}."""
-    base = F.coalesce(as_object(json_obj), F.create_map().cast("map<string,variant>"))
-    kept = F.map_filter(base, lambda k, v: k != key)
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), to_variant(value))))
+    """Set or overwrite one key of a JSON object text; anything but an object becomes one first."""
+    kept = F.map_filter(object_values(json_obj), lambda k, v: k != key)
+    return object_text(F.map_concat(kept, F.create_map(F.lit(key), value_text(value))))

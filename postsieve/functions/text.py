@@ -97,6 +97,12 @@ def hashtags(c) -> Column:
     return F.regexp_extract_all(lowercase(c), F.lit(HASHTAG_PATTERN), 0)
 
 
+def mentions(c) -> Column:
+    """Handles as the cleaning chain removes them, lower-cased and without the '@'."""
+    found = F.regexp_extract_all(strip_hashtags(strip_urls(lowercase(c))), F.lit(MENTION_PATTERN), 0)
+    return F.transform(found, lambda handle: F.substring(handle, 2, 2**31 - 1))
+
+
 def trim_whitespace(c) -> Column:
     """Remove leading and trailing white space (Python's str.strip)."""
     return F.regexp_replace(_col(c), "^" + SPACE + "+|" + SPACE + "+$", "")

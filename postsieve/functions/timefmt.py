@@ -31,3 +31,8 @@ def format_utc(c: Column, fmt: str) -> Column:
 def utc_date(c: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_minute(c: Column) -> Column:
+    """The start of a timestamp's UTC minute."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(c) / F.lit(60_000_000)) * 60)

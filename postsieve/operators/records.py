@@ -6,7 +6,7 @@ equally on a batch frame or a streaming one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions import records as R
@@ -14,6 +14,11 @@ from postsieve.functions.timefmt import MICROS_FORMAT, format_utc
 from postsieve.schemas import RECORD_KEYS, TABLE_COLUMNS, TABLE_TYPES
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Read JSON objects with a repeated key by its last value, instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_payload_check(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_obj`` (the payload object) and ``reason`` (null for a good record).
 
@@ -24,7 +29,7 @@ def with_payload_check(raw: DataFrame, value_col: str = "value") -> DataFrame:
     one generator, so a later filter on ``reason`` is not pushed below the
     parse (which would parse every payload twice).
     """
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keep_last_of_repeated_keys(raw.sparkSession)
     value = F.col(value_col)
     text = value.cast("string")
     utf8 = F.is_valid_utf8(text)
@@ -46,9 +51,9 @@ def with_payload_check(raw: DataFrame, value_col: str = "value") -> DataFrame:
     return df.select(*keep, checked)
 
 
-def decoded_fields(obj: str = "_obj", stage_keys: list[str] | None = None) -> list[Column]:
+def decoded_fields(stage_keys: list[str] | None = None) -> list[Column]:
     stage_keys = stage_keys or []
-    cols = R.record_columns(F.col(obj), stage_keys)
+    cols = R.record_columns(F.col("value").cast("string"), F.col("_obj"), stage_keys)
     return ([cols[k].alias(k) for k in RECORD_KEYS] + [cols["overflow"].alias("overflow")]
             + [cols[k].alias(k) for k in stage_keys])
 
@@ -134,22 +139,21 @@ def fold_extras(records: DataFrame) -> Column:
     top-level value wins, and a computed one over one that the payload brought.
     The merge is shallow.
     """
-    empty = F.create_map().cast("map<string,variant>")
-    base = F.coalesce(R.as_object(F.col("extras")), empty)
-    top = empty
+    base = R.object_values(F.col("extras"))
+    top = F.create_map().cast("map<string,string>")
     if "overflow" in records.columns:
-        top = F.coalesce(R.as_object(F.col("overflow")), empty)
+        top = R.object_values(F.col("overflow"))
     extra_cols = [c for c in records.columns
                   if c not in TABLE_COLUMNS and c not in ("msg_id", "overflow", "_obj")]
     top = F.map_filter(top, lambda k, v: ~k.isin(TABLE_COLUMNS + extra_cols))
     if extra_cols:
         pairs = []
         for c in extra_cols:
-            pairs += [F.lit(c), F.col(c).cast("variant")]
+            pairs += [F.lit(c), R.value_text(F.col(c))]
         top = F.map_concat(top, F.create_map(*pairs))
     top_keys = F.map_keys(top)
     kept = F.map_filter(base, lambda k, v: ~F.array_contains(top_keys, k))
-    return F.to_json(F.map_concat(kept, top))
+    return R.object_text(F.map_concat(kept, top))
 
 
 def project_columns(records: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsieve.functions.timefmt import MICROS_FORMAT, format_utc
-from postsieve.operators.records import decode_records, project_columns, route_errors
+from postsieve.operators.records import decode_records, encode_records, fold_extras, project_columns, route_errors
 from postsieve.plans import stream_jobs
 
 # Made-up payloads: id, JSON text, whether it is a good record.
@@ -36,6 +36,25 @@ def test_a_payload_may_bring_its_own_flag(messages):
     assert json.loads(project_columns(scored).first().extras) == {"is_hate_speech": False, "k": 1}
 
 
+def test_values_stay_as_written(spark):
+    # Made-up payload: a plain parser would turn 1.0 into 1 and round the long number.
+    long = "123456789012345678901234567890123456789012"
+    payload = '{"text":"a","k":1.0,"n":%s,"s":"1.0","o":{"x":[1.0,null,"é\\""]},"extras":{"v":2.0,"z":null}}' % long
+    rec = decode_records(spark.createDataFrame([(1, payload.encode())], "msg_id long, value binary"))
+    rec = rec.withColumn("again", encode_records(rec)).withColumn("is_hate_speech", F.lit(True))
+    row = rec.withColumn("folded", fold_extras(rec.drop("again"))).first()
+    rest = {"k": "1.0", "n": long, "s": "1.0", "o": {"x": ["1.0", None, 'é"']}}
+
+    def read(text):  # numbers as their text
+        return json.loads(text, parse_int=str, parse_float=str)
+
+    assert read(row.extras) == {"v": "2.0", "z": None}
+    assert read(row.overflow) == rest and '"s":"1.0"' in row.overflow and '"k":1.0' in row.overflow
+    again = read(row.again)
+    assert {k: again[k] for k in rest} == rest and again["extras"] == {"v": "2.0", "z": None}
+    assert read(row.folded) == {"v": "2.0", "z": None, "is_hate_speech": True, **rest}
+
+
 def test_streams_read_tables_stored_as_directories(spark, tiny, tmp_path):
     for name in ("raw_messages", "slang_lines", "stop_words", "model_terms"):
         table = spark.read.parquet(f"{tiny}/{name}.parquet")
