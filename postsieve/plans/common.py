@@ -14,7 +14,7 @@ from postsieve.sources.tables import read_table
 
 
 # Tables whose rows carry post text; cleaning and scoring them is CPU-heavy.
-TEXT_TABLES = {"tweets", "submissions", "comments", "raw_messages", "labelled_posts"}
+TEXT_TABLES = {"tweets", "submissions", "comments", "raw_messages", "labelled_posts", "stored_posts"}
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -235,28 +235,15 @@ def approx_latency_percentiles(spark: SparkSession, folder: str, accuracy: int =
                       F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_authors(spark: SparkSession, folder: str, rsd: float = 0.01,
-                            exact_below: int = 10_000) -> DataFrame:
-    """Per UTC day and platform: the number of distinct authors, estimated.
-
-    Every group is first estimated with HyperLogLog++ (relative error about
-    ``rsd``). A sketch can be off by one on a small group, which is a large
-    relative error there, so groups estimated below ``exact_below`` are
-    recounted exactly; that recount shuffles at most ``exact_below`` distinct
-    authors per group, and large groups keep their estimate.
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and platform: the number of distinct authors.
+
+    The count is exact, which meets any error bound. Authors are made distinct
+    before they are counted, so a busy day is spread by author.
     """
-    rec = Inputs(spark, folder).good_records().where(
-        F.col("author").isNotNull() & F.col("created_at").isNotNull())
-    keys = rec.select(utc_date(F.col("created_at")).alias("day"), "social_media", "author").persist()
-    est = keys.groupBy("day", "social_media").agg(F.approx_count_distinct("author", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("day", "social_media")
-    on_small = (keys["day"] == small["day"]) & keys["social_media"].eqNullSafe(small["social_media"])
-    exact = (keys.join(small, on_small, "left_semi")
-             .groupBy("day", "social_media").agg(F.count_distinct("author").alias("exact")))
-    on_exact = (est["day"] == exact["day"]) & est["social_media"].eqNullSafe(exact["social_media"])
-    return (est.join(exact, on_exact, "left")
-            .select(est["day"], est["social_media"],
-                    F.coalesce(exact["exact"], est["est"]).alias("n_authors")))
+    posts = Inputs(spark, folder).good_records().where("author IS NOT NULL AND created_at IS NOT NULL")
+    authors = posts.select(utc_date(F.col("created_at")).alias("day"), "social_media", "author").distinct()
+    return authors.groupBy("day", "social_media").agg(F.count("*").alias("n_authors"))
 
 
 def export_flagged_posts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

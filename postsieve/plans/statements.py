@@ -5,6 +5,7 @@ tables registered as views under their names.
 """
 
 from postsieve.plans import ingest_jobs as I
+from postsieve.plans import stored_jobs as S
 from postsieve.plans import text_jobs as T
 
 
@@ -32,4 +33,6 @@ def sql_statements() -> dict[str, str]:
         "load_stopwords": T.LOAD_STOPWORDS_SQL,
         "load_model": T.LOAD_MODEL_SQL,
         "repeated_texts": T.REPEATED_TEXTS_SQL,
+        "distinct_posts": S.DISTINCT_POSTS_SQL,
+        "stage_backlog": S.STAGE_BACKLOG_SQL,
     }

@@ -13,7 +13,6 @@ Without it every call starts afresh.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from postsieve.sources.sinks import append_to_table, ensure_post_table
 from postsieve.sources.tables import stream_table
 from postsieve.streaming import reports as S
 from postsieve.streaming import stages as G
+from postsieve.streaming.episodes import FLAGGED_POST, episodes, start_flagged_posts
 
 TOPIC_EARLIEST, TOPIC_LATEST = "earliest", "latest"
 
@@ -246,31 +246,15 @@ def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-0
                       "injected_to_raw_at")
 
 
+def abuse_episodes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Accounts that post hateful posts in quick succession: one row per run of posts.
 
-
-
-STAGE_PAIRS = [
-    ("preprocessed_to_result", "injected_to_preprocessed_at", "injected_to_result_at"),
-    ("result_to_db", "injected_to_result_at", "injected_to_db_at"),
-]
-
-
-def stage_latency_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the stages as separate queries and report the delay between consecutive stages.
-
-    Per stage pair: rows, and the exact 50th, 95th and 99th percentiles of the
-    delay in milliseconds between the two stamps of each post-table row
-    (distributed percentiles, see ``operators.quantiles``). Stamps from the
-    landed raw topic predate the run, so the first hop measured is
-    preprocessed -> result.
+    The runs can be read from the state folder at any time while the stream
+    goes on (see ``streaming.episodes``).
     """
-    from postsieve.operators.quantiles import exact_percentiles
-    table = run_all_stages(spark, folder, fused=False)
-    delays = None
-    for name, start, end in STAGE_PAIRS:
-        d = table.select(F.lit(name).alias("stage"),
-                         ((F.unix_micros(end) - F.unix_micros(start)) / 1000.0).alias("delay_ms"))
-        delays = d if delays is None else delays.unionByName(d)
-    counts = delays.groupBy("stage").agg(F.count("delay_ms").alias("n_rows"))
-    pct = exact_percentiles(delays, ["stage"], "delay_ms", [0.5, 0.95, 0.99], "delay_ms")
-    return counts.join(pct, "stage").select("stage", "n_rows", "delay_ms_p50", "delay_ms_p95", "delay_ms_p99")
+    inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
+    base = state or job_folder(spark, "abuse-episodes")
+    scored = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
+    start_flagged_posts(scored, f"{base}/posts", f"{base}/checkpoint").awaitTermination()
+    return episodes(spark.read.schema(FLAGGED_POST).parquet(f"{base}/posts"))

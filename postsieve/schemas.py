@@ -118,3 +118,6 @@ TOPIC = T.StructType([
         T.StructField("value", T.BinaryType()),
     ]))),
 ])
+
+TABLES["stored_posts"] = T.StructType(
+    [T.StructField(c, T.StringType() if TABLE_TYPES[c] == "string" else T.TimestampType()) for c in TABLE_COLUMNS])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.schemas import TOPIC
+from postsieve.sources.sinks import Trigger, file_sink
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -87,7 +88,7 @@ def kafka_messages(kafka: DataFrame) -> DataFrame:
 
 
 def write_kafka(rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
-                options: dict | None = None):
+                options: dict | None = None, trigger: Trigger = Trigger()):
     """Append topic rows to a Kafka topic, unkeyed, msg_id as a header."""
     out = rows.select(F.col("key"), F.col("value"),
                       F.array(F.struct(F.lit("msg_id").alias("key"),
@@ -96,4 +97,33 @@ def write_kafka(rows: DataFrame, bootstrap_servers: str, topic: str, checkpoint:
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,
             "checkpointLocation": checkpoint}
     opts.update(options or {})
-    return out.writeStream.format("kafka").options(**opts).start()
+    return trigger.apply(out.writeStream.format("kafka").options(**opts)).start()
+
+
+class FolderTopics:
+    """Topics kept as folders below one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def read(self, topic: str) -> DataFrame:
+        return stream_folder(self.spark, f"{self.root}/{topic}")
+
+    def write(self, rows: DataFrame, topic: str, checkpoint: str, trigger: Trigger):
+        path = f"{self.root}/{topic}"
+        # A stream can only be read from a folder that exists.
+        self.spark.createDataFrame([], TOPIC).write.mode("ignore").parquet(path)
+        return file_sink(rows, path, checkpoint, trigger)
+
+
+class KafkaTopics:
+    """Topics of a Kafka broker, read from their start when first used."""
+
+    def __init__(self, spark: SparkSession, bootstrap_servers: str, options: dict | None = None):
+        self.spark, self.servers, self.options = spark, bootstrap_servers, options
+
+    def read(self, topic: str) -> DataFrame:
+        return kafka_messages(read_kafka(self.spark, self.servers, topic, EARLIEST, self.options))
+
+    def write(self, rows: DataFrame, topic: str, checkpoint: str, trigger: Trigger):
+        return write_kafka(rows, self.servers, topic, checkpoint, self.options, trigger)

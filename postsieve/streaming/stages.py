@@ -14,8 +14,6 @@ interval) to keep running.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,40 +23,17 @@ from postsieve.operators.scoring import with_score
 from postsieve.sources import topics
 from postsieve.sources.lexicons import Lexicons
 from postsieve.sources.model import LinearTextModel
+from postsieve.sources.sinks import Trigger, append_jdbc, file_sink
 
 PREPROCESSED_KEYS = ["preprocessed_text", "injected_to_preprocessed_at"]
 RESULT_KEYS = PREPROCESSED_KEYS + ["is_hate_speech", "injected_to_result_at"]
 
 
-@dataclass
-class Trigger:
-    """How a streaming query runs: drain and stop, or every ``interval``."""
-
-    available_now: bool = True
-    interval: str = "2 seconds"
-
-    def apply(self, writer):
-        if self.available_now:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.interval)
-
-
-def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str | None = None,
-               partition_by: list[str] | None = None):
-    w = (df.writeStream.format("parquet").option("path", path)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if name:
-        w = w.queryName(name)
-    return trigger.apply(w).start()
-
-
 def quarantine_rows(messages: DataFrame) -> DataFrame:
-    """Bad payloads with their bytes and reason (partition/offset when the source has them)."""
+    """Bad payloads with their bytes, reason and time (partition/offset when the source has them)."""
     checked = R.with_payload_check(messages)
     cols = ["msg_id"] + [c for c in ("partition", "offset") if c in messages.columns] + ["value", "reason"]
-    return checked.where(F.col("reason").isNotNull()).select(*cols)
+    return checked.where(F.col("reason").isNotNull()).select(*cols, F.current_timestamp().alias("quarantined_at"))
 
 
 def preprocessed_records(messages: DataFrame, lex: Lexicons, clock: Column | None = None) -> DataFrame:
@@ -73,9 +48,9 @@ def result_records(preprocessed: DataFrame, model: LinearTextModel, clock: Colum
     return R.stamp_stage(with_score(preprocessed, model), "result", clock)
 
 
-def table_rows(results: DataFrame, clock: Column | None = None) -> DataFrame:
+def table_rows(results: DataFrame, clock: Column | None = None, carry: list[str] | None = None) -> DataFrame:
     """Result records as post-table rows, extras folded and stamped when handed to the sink."""
-    rows = R.project_columns(results)
+    rows = R.project_columns(results, carry)
     return rows.withColumn("injected_to_db_at", clock if clock is not None else F.current_timestamp())
 
 
@@ -104,13 +79,14 @@ def start_analyze_stage(preprocessed: DataFrame, model: LinearTextModel, out_top
 
 
 def start_materialize_stream(results: DataFrame, table_folder: str, checkpoint_root: str,
-                             trigger: Trigger = Trigger()):
+                             trigger: Trigger = Trigger(), carry: list[str] | None = None):
     """result topic -> post table folder. Returns the started query.
 
     Each micro-batch is one commit of the file sink; the table is the folder,
-    which can be registered as a SQL table (``sources.sinks``).
+    which can be registered as a SQL table (``sources.sinks``). ``carry`` names
+    record columns to keep before those of the table.
     """
-    rows = table_rows(decode_topic(results, RESULT_KEYS))
+    rows = table_rows(decode_topic(results, RESULT_KEYS), carry=carry)
     return file_sink(rows, table_folder, f"{checkpoint_root}/materialize", trigger)
 
 
@@ -123,7 +99,6 @@ def start_materialize_jdbc(results: DataFrame, url: str, table: str, checkpoint_
     failed batch fails the micro-batch and is
     retried from the checkpoint, so delivery is at least once.
     """
-    from postsieve.sources.sinks import append_jdbc
     rows = table_rows(decode_topic(results, RESULT_KEYS))
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["tweets", "submissions", "comments", "raw_messages", "labelled_posts", "fetch_cursors",
-          "slang_lines", "stop_words", "model_terms"]
+          "slang_lines", "stop_words", "model_terms", "stored_posts"]
 
 
 def duck(folder: str):

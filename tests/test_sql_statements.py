@@ -2,7 +2,7 @@
 
 import pytest
 
-from postsieve.plans import ingest_jobs, text_jobs
+from postsieve.plans import ingest_jobs, stored_jobs, text_jobs
 from postsieve.plans.statements import sql_statements
 from tests.compare import duck, same_rows
 
@@ -29,6 +29,8 @@ JOBS = {
     "load_stopwords": text_jobs.load_stopwords,
     "load_model": text_jobs.load_model,
     "repeated_texts": text_jobs.repeated_texts,
+    "distinct_posts": stored_jobs.distinct_posts,
+    "stage_backlog": stored_jobs.stage_backlog,
 }
 
 

@@ -83,15 +83,6 @@ def test_replay_copies(spark, tiny, copies):
     assert out.where(F.get_json_object("extras", "$.attempt") != "load-07").count() == 0
 
 
-def test_stage_latency_report(spark, tiny):
-    rows = {r.stage: r for r in stream_jobs.stage_latency_report(spark, tiny).collect()}
-    good = Inputs(spark, tiny).good_records().count()
-    assert set(rows) == {"preprocessed_to_result", "result_to_db"}
-    for r in rows.values():
-        assert r.n_rows == good
-        assert 0 <= r.delay_ms_p50 <= r.delay_ms_p95 <= r.delay_ms_p99
-
-
 def test_export_rerun_replaces_instead_of_duplicating(spark, tiny, tmp_path):
     out = str(tmp_path / "review")
     first = record_jobs.export_flagged_posts(spark, tiny, output=out).count()
