@@ -25,7 +25,6 @@ from postsieve.session import job_folder
 from postsieve.sources.model import LinearTextModel, save_model
 
 HOLDOUT_MOD = 5
-MAX_VOCABULARY = 2_000_000
 
 
 def _labelled(inputs: Inputs) -> DataFrame:
@@ -57,10 +56,12 @@ def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_linear_model(train: DataFrame, vocabulary: DataFrame, reg_param: float = 1e-4,
                      max_iter: int = 200) -> DataFrame:
-    """Fit a logistic regression on L2-normalized TF-IDF features; return the model table."""
-    vocab_rows = vocabulary.orderBy("term").limit(MAX_VOCABULARY + 1).collect()
-    if len(vocab_rows) > MAX_VOCABULARY:
-        raise ValueError("vocabulary larger than the supported bound")
+    """Fit a logistic regression on L2-normalized TF-IDF features; return the model table.
+
+    The terms and their weights are held in memory, as the fitted model is
+    when it scores. They come from posts labelled by hand.
+    """
+    vocab_rows = vocabulary.orderBy("term").collect()
     terms = [r["term"] for r in vocab_rows]
     idf = [float(r["idf"]) for r in vocab_rows]
     data = train.select(model_tokens(F.col("preprocessed_text")).alias("tokens"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions import text as T
 from postsieve.functions.timefmt import utc_date
+from postsieve.operators.bursts import find_bursts
 from postsieve.operators.cleaning import expand_slang as _expand, remove_stopwords as _remove
 from postsieve.operators.cleaning import preprocess as _preprocess
 from postsieve.plans.common import Inputs
@@ -136,6 +137,11 @@ def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.01) ->
     return counts.where(F.col("est_count") >= F.lit(support * total))
 
 
+def coordinated_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that at least three accounts posted within ten minutes (see ``operators.bursts``)."""
+    return find_bursts(Inputs(spark, folder).table("tweets"))
+
+
 # DuckDB SQL stating what the text jobs return. The white-space class is the
 # one of ``functions.text`` (RE2 accepts the same syntax).
 _NON_SPACE_SQL = T.NON_SPACE
@@ -189,28 +195,3 @@ SELECT substr(sha256(renderedContent), 1, 16) AS content_key, renderedContent AS
 FROM tweets WHERE renderedContent IS NOT NULL AND renderedContent <> ''
 GROUP BY renderedContent HAVING count(DISTINCT username) >= 3
 """
-
-
-def coordinated_bursts(spark: SparkSession, folder: str, window: str = "10 minutes",
-                       min_authors: int = 3) -> DataFrame:
-    """Texts posted verbatim by at least ``min_authors`` accounts within one time window.
-
-    Windows are tumbling and aligned to the epoch (``window`` long, on the
-    tweet time). Texts are compared exactly and grouped by their SHA-256, as
-    in ``repeated_texts``; re-scraped copies of a tweet count once. Columns:
-    content_key, text, window_start, n_tweets, n_authors.
-    """
-    return find_bursts(Inputs(spark, folder).table("tweets"), window, min_authors)
-
-
-def find_bursts(tweets: DataFrame, window: str = "10 minutes", min_authors: int = 3) -> DataFrame:
-    """The burst search of ``coordinated_bursts`` over any frame of tweets."""
-    rows = tweets.where(F.col("renderedContent").isNotNull() & (F.col("renderedContent") != ""))
-    per = (rows.groupBy(F.sha2(F.col("renderedContent"), 256).alias("_h"),
-                        F.window("date", window).alias("_w"))
-           .agg(F.any_value("renderedContent").alias("text"),
-                F.count_distinct("id").alias("n_tweets"),
-                F.count_distinct("username").alias("n_authors")))
-    return (per.where(F.col("n_authors") >= min_authors)
-            .select(F.substring("_h", 1, 16).alias("content_key"), "text",
-                    F.col("_w.start").alias("window_start"), "n_tweets", "n_authors"))
