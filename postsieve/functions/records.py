@@ -98,15 +98,17 @@ def record_columns(payload: Column, obj: Column, stage_keys: list[str] | None =
     are decoded as columns instead of staying in ``overflow``.
     """
     stage_keys = stage_keys or []
-    values = value_texts(payload, obj)
     cols = {k: string_value(obj[k]) for k in STRING_KEYS}
     cols["created_at"] = parse_utc(string_value(obj["created_at"]), SECONDS_FORMAT)
     cols["injected_to_raw_at"] = parse_utc(string_value(obj["injected_to_raw_at"]), MICROS_FORMAT)
-    cols["extras"] = F.nullif(values["extras"], F.lit("null"))
+    cols["extras"] = F.when(F.schema_of_variant(obj["extras"]) == "STRING", F.to_json(obj["extras"])).otherwise(
+        F.from_json(payload, "extras string")["extras"])
     for k in stage_keys:
         cols[k] = _typed(obj[k], STAGE_KEYS[k])
     known = RECORD_KEYS + list(stage_keys)
-    cols["overflow"] = object_text(F.map_filter(values, lambda k, v: ~k.isin(known)))
+    unknown = F.map_filter(obj, lambda k, v: ~k.isin(known))
+    # Few records have such keys; only theirs are read from the text again.
+    cols["overflow"] = F.when(F.size(unknown) == 0, "{}").otherwise(object_text(value_texts(payload, unknown)))
     return cols
 
 
