@@ -66,12 +66,14 @@ def value_texts(json_text: Column, obj: Column) -> Column:
     """
     written = F.map_entries(F.from_json(json_text, "map<string,string>"))
 
-    def text_of(key: Column, value: Column) -> Column:
-        last = F.try_element_at(F.filter(written, lambda entry: entry["key"] == key), F.lit(-1))
+    def text_of(entries: Column, key: Column, value: Column) -> Column:
+        last = F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))
         return (F.when(F.is_variant_null(value), F.lit("null"))
                 .when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(last["value"]))
 
-    return F.transform_values(obj, text_of)
+    # As an argument the entries are read once, not once per key.
+    return F.get(F.transform(F.array(written), lambda entries: F.transform_values(
+        obj, lambda key, value: text_of(entries, key, value))), F.lit(0))
 
 
 def object_values(json_text: Column) -> Column:

@@ -151,9 +151,9 @@ def fold_extras(records: DataFrame) -> Column:
         for c in extra_cols:
             pairs += [F.lit(c), R.value_text(F.col(c))]
         top = F.map_concat(top, F.create_map(*pairs))
-    top_keys = F.map_keys(top)
-    kept = F.map_filter(base, lambda k, v: ~F.array_contains(top_keys, k))
-    return R.object_text(F.map_concat(kept, top))
+    merged = F.transform(F.array(top), lambda t: F.map_concat(
+        F.map_filter(base, lambda k, v: ~F.map_contains_key(t, k)), t))
+    return R.object_text(F.get(merged, F.lit(0)))
 
 
 def project_columns(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
