@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from postsieve.llm import class_model
-from postsieve.llm.class_model import count_words, exchange_classes, fit_class_model, score_texts
+from postsieve.llm.class_model import count_words, exchange_classes, fit_class_model, score_texts, split_words
 from postsieve.operators.stored import store
 from postsieve.llm.words import hash_words
 
@@ -24,14 +24,20 @@ def made_up_texts(seed, n):
     return [(i, t) for i, t in enumerate(rows)]
 
 
+def split(spark, texts):
+    return split_words(spark.createDataFrame(texts, "doc_id long, text string"))
+
+
+def fit(texts):
+    return fit_class_model(texts, store(count_words(texts), "counts"))
+
+
 @pytest.mark.parametrize("shared_counts", [500_000, 20])
 def test_scores(spark, monkeypatch, shared_counts):
     monkeypatch.setattr(class_model, "MAX_SHARED_COUNTS", shared_counts)
     texts, unseen = made_up_texts(0, 300), made_up_texts(1, 80)
-    training = spark.createDataFrame(texts, "doc_id long, text string")
-    counts = store(count_words(training), "counts")
-    model = fit_class_model(training, counts)
-    scored = score_texts(spark.createDataFrame(unseen, "doc_id long, text string"), model, counts).collect()
+    model = fit(split(spark, texts))
+    scored = score_texts(split(spark, unseen), model).collect()
 
     tokens = lambda t: [*bytes(t or "", "utf-8").lower().split(), b""]
     known = Counter(w for _, t in texts for w in tokens(t))
@@ -45,19 +51,33 @@ def test_scores(spark, monkeypatch, shared_counts):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
-def test_probabilities_sum_to_one(spark):
-    """Over all words of a class, with one unseen word for each shared unit, and over all classes."""
-    training = spark.createDataFrame(made_up_texts(0, 100), "doc_id long, text string")
-    counts = store(count_words(training), "counts")
-    model = fit_class_model(training, counts)
+@pytest.mark.parametrize("shared_counts, own_units", [(500_000, 768), (500_000, 20), (30, 20)])
+def test_probabilities_sum_to_one(spark, monkeypatch, shared_counts, own_units):
+    """Over all words of a class, with one unseen word for each ending, and over all classes."""
+    monkeypatch.setattr(class_model, "MAX_SHARED_COUNTS", shared_counts)
+    monkeypatch.setattr(class_model, "UNITS", class_model.ENDINGS + own_units)
+    texts = split(spark, made_up_texts(0, 100))
+    model = fit(texts)
     assert np.allclose((10 ** model.transition).sum(axis=1), 1)
-    unit = 10 ** model.emission
-    shared = np.full(class_model.ENDINGS, 0.5)
-    for r in counts.collect():
-        if r.word not in model.own_units.keys.view(np.int64):
-            shared[r.ending] += r.n + 0.5
-    unit[:class_model.ENDINGS] *= shared
-    assert np.allclose(np.bincount(model.class_of, unit), 1)
+    frequent = dict(zip(model.frequent.classes.keys.view(np.int64).tolist(), model.frequent.classes.values.tolist()))
+    rare = {r.word: r["class"] for r in model.rare_words.collect()}
+    assert not set(frequent) & set(rare)
+    total = np.bincount(model.frequent.ending_classes, minlength=class_model.CLASSES) * 0.5
+    for r in count_words(texts).collect():
+        total[(frequent | rare)[r.word]] += r.n + 0.5
+    assert np.allclose(total, model.class_total)
+
+
+@pytest.mark.parametrize("shared_counts", [500_000, 9])
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch, shared_counts):
+    """Words that end alike and are equally frequent, but stand in different places."""
+    monkeypatch.setattr(class_model, "MAX_SHARED_COUNTS", shared_counts)
+    monkeypatch.setattr(class_model, "UNITS", class_model.ENDINGS + 7)
+    texts = ["the dog barks", "they run home"] * 100 + [f"the n{i}xx barks" for i in range(40)] + [f"they v{i}xx home" for i in range(40)]
+    model = fit(split(spark, list(enumerate(texts))))
+    wanted = ["the n1xx barks", "the v1xx barks", "they v1xx home", "they n1xx home", "the n1xx n2xx barks", "the v1xx n2xx barks"]
+    score = {r.doc_id: r.score for r in score_texts(split(spark, list(enumerate(wanted))), model).collect()}
+    assert score[0] > score[1] + 1 and score[2] > score[3] + 1 and score[4] > score[5]
 
 
 def test_exchange_finds_alternating_groups():
@@ -69,10 +89,9 @@ def test_exchange_finds_alternating_groups():
 
 
 def test_nothing_to_learn_from(spark):
-    none = spark.createDataFrame([], "doc_id long, text string")
-    counts = store(count_words(none), "counts")
-    model = fit_class_model(none, counts)
-    row = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model, counts).first()
+    none = split(spark, [])
+    model = fit(none)
+    row = score_texts(split(spark, [(1, "a b")]), model).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and row.score < 0
-    assert score_texts(none, model, counts).count() == 0
+    assert score_texts(none, model).count() == 0
     assert len(hash_words([])) == 0
