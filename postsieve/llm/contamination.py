@@ -5,12 +5,18 @@ Windows of documents and items that agree on the fixed words are hits; around
 each hit the whole item is laid against the document and compared word by
 word. The masks together hit every item of seven words or more of which four
 fifths of the words stand in place, wherever the replaced words are.
+
+Where that is not enough, the words around the hit are compared in order, so
+that inserted and missing words do no harm, and the stretch of the item that
+is quoted there is judged by itself.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,7 @@ from postsieve.operators.stored import store
 MASKS = ("11111", "111011", "1101011", "1111001")
 MIN_ITEM_WORDS = 5
 MIN_EQUAL_PERCENT = 80
+MIN_QUOTED_WORDS = 13
 BLOCK_BYTES = 4_000_000
 _FILTER_BITS = 22
 
@@ -46,6 +53,58 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def _equal_in_order(expected: np.ndarray, passage: np.ndarray) -> int:
+    """The length of the longest common subsequence, with one bit for each expected word."""
+    places: dict[int, int] = {}
+    for k, word in enumerate(expected.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    every = row = (1 << len(expected)) - 1
+    for word in passage.tolist():
+        hit = row & places.get(word, 0)
+        row = (row + hit | row - hit) & every
+    return len(expected) - row.bit_count()
+
+
+def _in_place(words: np.ndarray, expected: np.ndarray, start: int) -> np.ndarray:
+    """Which expected words the text has in place if the first one stands at ``start``."""
+    equal = np.zeros(len(expected), dtype=bool)
+    skipped = max(-start, 0)
+    inside = words[max(start, 0):start + len(expected)]
+    equal[skipped:skipped + len(inside)] = inside == expected[skipped:skipped + len(inside)]
+    return equal
+
+
+def _longest_stretch(equal: np.ndarray) -> tuple[int, int]:
+    """Begin and end of the longest stretch with enough equal words."""
+    surplus = np.append(0, np.cumsum(100 * equal.astype(np.int64) - MIN_EQUAL_PERCENT))
+    begins = np.searchsorted(-np.minimum.accumulate(surplus), -surplus)
+    end = int((np.arange(len(surplus)) - begins).argmax())
+    return int(begins[end]), end
+
+
+def _quoted(words: np.ndarray, expected: np.ndarray, starts: list[int]) -> tuple[int, int]:
+    """Equal words of an edited or partly quoted item, and where it begins; no words if too few are.
+
+    Places up to a fifth of the item apart belong together: words were inserted
+    or are missing between them.
+    """
+    best, slack = (0, 0), len(expected) // 5
+    stretches = [(start, *_longest_stretch(_in_place(words, expected, start))) for start in starts]
+    for start, begin, end in stretches:
+        near = [s for s in stretches if abs(s[0] - start) <= slack]
+        first, last = min(b for _, b, _ in near), max(e for *_, e in near)
+        passages = [(0, len(expected), start - slack, start + len(expected) + slack),
+                    (begin, end, start + begin, start + end),
+                    (first, last, min(s + b for s, b, _ in near), max(s + e for s, _, e in near))]
+        for number, (low, high, text_low, text_high) in enumerate(passages):
+            equal = _equal_in_order(expected[low:high], words[max(text_low, 0):max(text_high, 0)])
+            if number and equal < MIN_QUOTED_WORDS:
+                continue
+            if 100 * equal >= MIN_EQUAL_PERCENT * (high - low) and equal > best[0]:
+                best = equal, start
+    return best
+
+
 class SeedIndex:
     """The seeds of a block of benchmark items, sorted by hash."""
 
@@ -74,15 +133,16 @@ class SeedIndex:
 
     def overlaps(self, text: bytes | None) -> list[dict]:
         """The items the text contains, each at the place where most of its words are equal."""
-        words, best = _words(text), {}
-        for item, start in sorted(self._placements(words)):
+        words, found = _words(text), []
+        for item, places in groupby(sorted(self._placements(words)), key=itemgetter(0)):
             item_id, expected = self.items[item]
-            inside = words[max(start, 0):start + len(expected)]
-            skipped = max(-start, 0)
-            equal = int((inside == expected[skipped:skipped + len(inside)]).sum())
-            if 100 * equal >= MIN_EQUAL_PERCENT * len(expected) and equal > best.get(item, {"equal_words": 0})["equal_words"]:
-                best[item] = {"item_id": item_id, "first_word": start, "item_words": len(expected), "equal_words": equal}
-        return list(best.values())
+            starts = [start for _, start in places]
+            equal, start = max(((int(_in_place(words, expected, s).sum()), s) for s in starts), key=itemgetter(0))
+            if 100 * equal < MIN_EQUAL_PERCENT * len(expected):
+                equal, start = _quoted(words, expected, starts)
+            if equal:
+                found.append({"item_id": item_id, "first_word": start, "item_words": len(expected), "equal_words": equal})
+        return found
 
 
 def _overlaps(text: Column, index, item_type: DataType) -> Column:
@@ -113,7 +173,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``first_word`` (where the item begins,
     counted in words from 0; negative if its first words are cut off),
     ``item_words`` and ``equal_words``. An item counts as found if four fifths
-    of its words stand in place. Items under five words, which ordinary
+    of its words stand in place, or in order with few words between them, or if
+    that holds for a stretch of it with ``MIN_QUOTED_WORDS`` such words. Items under five words, which ordinary
     sentences contain, and null texts are never found. The documents are read
     once per block of items.
     """

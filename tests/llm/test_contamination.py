@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from postsieve.llm import contamination
 from postsieve.llm.contamination import benchmark_overlaps, without_benchmark_items
 
@@ -26,6 +28,22 @@ def expected(documents, items):
     return found
 
 
+def expected_quotes(documents, items):
+    """Pairs where four fifths of a stretch of the item stand in place, and these are 13 words or more."""
+    found = set()
+    for doc_id, text in documents:
+        have = np.array(words(text) or [""])
+        for item_id, item in items:
+            want = np.array(words(item) or [""])
+            for start in range(-len(want), len(have)):
+                at = np.arange(len(want)) + start
+                equal = (have[at.clip(0, len(have) - 1)] == want) & (at >= 0) & (at < len(have))
+                total = np.append(0, equal.cumsum())
+                if total[-1] >= 13 and any((total[n:] - total[:-n] >= max(13, 0.8 * n)).any() for n in range(13, len(want) + 1)):
+                    found.add((doc_id, item_id))
+    return found
+
+
 def made_up_tables():
     """Documents with items planted whole, with replaced words, cut short, or not at all."""
     draw = random.Random(3)
@@ -53,11 +71,27 @@ def test_finds_what_a_full_comparison_finds(spark, monkeypatch):
         monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
         rows = benchmark_overlaps(docs, benchmark).collect()
         got = {(r.doc_id, r.item_id, r.item_words, r.equal_words) for r in rows}
-        assert got == expected(documents, items) and len(rows) == len(got)
+        whole = expected(documents, items)
+        assert whole <= got and len(rows) == len(got)
+        assert {g[:2] for g in got} == {w[:2] for w in whole} | expected_quotes(documents, items)
         clean = {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()}
         assert clean == {d for d, _ in documents} - {d for d, *_ in got}
 
 
+def test_edited_and_partly_quoted_items(spark):
+    item = [f"w{k}" for k in range(59)]
+    around = [f"x{k}" for k in range(40)]
+    short = item[:12]
+    quotes = [item[7:52], item[:30] + ["new"] + item[30:], item[:30] + item[31:], item[:12] + ["new"] + item[12:24],
+              short[:6] + ["new"] + short[6:], item[20:32], item[::2]]
+    docs = spark.createDataFrame([(k, " ".join(around + q + around)) for k, q in enumerate(quotes)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("long", " ".join(item)), ("short", " ".join(short))], "item_id string, text string")
+    got = {(r.doc_id, r.item_id): r.equal_words for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert got == {(0, "long"): 45, (1, "long"): 59, (2, "long"): 58, (3, "long"): 24, (1, "short"): 12, (2, "short"): 12,
+                   (3, "short"): 12, (4, "short"): 12}
+    assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {5, 6}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "x")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
