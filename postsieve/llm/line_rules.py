@@ -1,7 +1,7 @@
 """Quality rules that clean a text line by line before they judge it.
 
 A line goes if it has no sentence end, is littered with marks, looks like a
-menu or table row, or repeats a stock phrase of web pages. A document is
+menu or table row, or is a stock phrase of web pages with little else. A document is
 rejected if too little of it is left, or if the text as a whole is too short
 or mostly repeats itself. Everything is built from SQL functions, each linear
 in the text, so no row leaves the JVM and no shuffle is needed.
@@ -20,6 +20,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 40
 MAX_MARKS_PERCENT = 7
+SHORT_LINE_CHARS = 100
+MAX_STOCK_PERCENT = 10
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SENTENCE_END = r"[.!?…:;。！？।؟]"
@@ -41,10 +43,16 @@ def _tail(array: Column, skip: int) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line of text reads like prose."""
+    """Whether a line of text reads like prose.
+
+    A stock phrase speaks against a short line, and against a longer one only
+    if such phrases make up more than ``MAX_STOCK_PERCENT`` of it.
+    """
     n_chars = F.length(line)
     stock = F.exists(F.array(F.lower(line)), lambda lower: reduce(
-        Column.__or__, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE)))
+        Column.__or__, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE)) & (
+            (F.length(lower) <= SHORT_LINE_CHARS)
+            | (100 * F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), "")) < (100 - MAX_STOCK_PERCENT) * F.length(lower))))
     return (line.rlike(SENTENCE_END)
             & (100 * F.regexp_count(line, F.lit(MARKS)) <= MAX_MARKS_PERCENT * n_chars)
             & (20 * F.regexp_count(line, F.lit(SEPARATORS)) <= n_chars)

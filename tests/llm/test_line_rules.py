@@ -44,3 +44,13 @@ def test_verdicts(spark):
     assert rows[1].document.kept == "x" and not rows[4].base_failed and rows[5].base_failed
     assert judge_documents(table.where("kept = 'x' and not (doc_id <= 2)")).where("kept").count() == 0
     assert judge_documents(table.limit(0)).count() == 0
+
+
+def test_stock_phrases_in_long_lines(spark):
+    """A phrase within an article on one line costs nothing; a line made of such phrases goes."""
+    article = " ".join(f"The mill{n} was powered by water{n} until its owner{n} sold it." if n == 4 else
+                       f"Boat{n} left harbour{n} before sunrise{n} and nobody{n} waved." for n in range(12))
+    footer = "Privacy policy. Terms of use. Cookie policy. All rights reserved. Follow us on every network. Back to top. Powered by Example."
+    table = spark.createDataFrame([(1, article), (2, article + "\n" + footer + "\nRead more: here.")], "doc_id long, text string")
+    assert [(r.kept, r.clean_text) for r in judge_documents(table).orderBy("document.doc_id").collect()] == [
+        (True, article), (True, article)]
