@@ -237,10 +237,18 @@ def near_duplicate_groups(documents: DataFrame, like: Similarity = Similarity())
 
 
 def keep_one_per_group(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id, all columns kept."""
-    kept = near_duplicate_groups(documents, like).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    row = documents.select(F.col("doc_id").cast("long").alias("kept_id"), F.struct("*").alias("document"))
-    return row.join(kept, "kept_id").dropDuplicates(["kept_id"]).select("document.*")
+    """The documents without near duplicates: of each group the one with the smallest id, all columns kept.
+
+    Ids may be null or repeated: what tells rows apart is a hash of id and
+    text. Rows with neither an id nor a word all stay.
+    """
+    nameless = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = documents.where(~nameless).select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("document"))
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "document.text"), like)
+    first = F.struct(F.col("document.doc_id").isNull(), F.col("document.doc_id").cast("long"), "key")
+    kept = (rows.select("key", first.alias("first")).join(groups.select(F.col("doc_id").alias("key"), "component_id").distinct(), "key")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select("first.key"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("document.*").union(documents.where(nameless))
 
 
 def corpus_groups(spark: SparkSession, folder: str) -> DataFrame:

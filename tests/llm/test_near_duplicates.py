@@ -84,6 +84,14 @@ def test_keep_one_keeps_columns(spark):
     assert keep_one_per_group(documents.limit(0)).count() == 0
 
 
+def test_keep_one_with_null_and_repeated_ids(spark):
+    rows = [(None, "a b c d e f", 1), (None, "g h i j k l", 2), (5, "A b c d e f", 3), (6, "m n o p q r", 4),
+            (6, "s t u v w x", 5), (None, None, 6), (None, None, 7), (None, " ", 8), (None, "G h i j k l", 9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    kept = {r.number for r in keep_one_per_group(documents).collect()}
+    assert kept in ({2, 3, 4, 5, 6, 7, 8}, {9, 3, 4, 5, 6, 7, 8})
+
+
 @pytest.mark.parametrize("size", [3, 50, 3000])
 def test_signatures_estimate_similarity(size):
     elements = mix(np.arange(2 * size, dtype=np.uint64))
