@@ -48,7 +48,7 @@ def _record_head(row: dict, date: str) -> bytes:
     revisit = row["refers_to"] is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+        "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(row["url"] or "", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": f"sha256:{row['payload_digest']}",
@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (``page_id``, ``url``, ``html``) as WARC files under ``folder``; return their paths.
 
     Null html is an empty payload. Payloads under 100 bytes are always written
-    in full, as is each row of a repeated ``page_id``.
+    in full, as is each row of a repeated ``page_id``. A null ``page_id`` is
+    written as an empty one and read back as null.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,8 @@ def _headers(stream) -> tuple[dict[str, str], int]:
 
 
 def _page(uri: str | None) -> int | None:
-    return int(uri.rpartition(":")[2].rstrip(">")) if uri else None
+    number = (uri or "").rpartition(":")[2].rstrip(">")
+    return int(number) if number else None
 
 
 def read_chunks(path: str) -> Iterator[dict]:

@@ -9,7 +9,7 @@ from postsieve.llm.warc import read_archives, write_archives
 LONG = "naïve <p>" * 300_000
 PAGES = [(9, "http://a.example/ü\r\nX: 1", "x" * 100), (2, None, "x" * 100), (5, "http://b.example/?q=1", "x" * 100),
          (1, "u", None), (3, "u", ""), (4, "u", "short"), (6, "u", "short"), (7, "u", LONG), (8, "u", LONG),
-         (10, "u", "WARC/1.1\r\n\r\n" * 20)]
+         (10, "u", "WARC/1.1\r\n\r\n" * 20), (None, "u", "x" * 100)]
 
 
 def test_round_trip(spark, tmp_path, monkeypatch):
