@@ -2,22 +2,22 @@
 
 Selections are plain filters on landed columns, so Catalyst pushes them into
 the Parquet scan (row groups outside the cursor or the language are skipped).
-Paging keeps the oldest ``size`` rows per kind with ties at the boundary; it is
-a ``rank()`` limit that Spark plans as a per-partition ``WindowGroupLimit``
-before the shuffle, so each task ships at most a page worth of rows per kind.
+A page is everything up to one moment, which is found by counting rows in
+ranges of time, so no task ever gets more than counts from the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.timefmt import SECONDS_FORMAT, parse_utc
 
 REDDIT_HOST = "https://reddit.com"
 KINDS = ("submission", "comment")
+PAGE_RANGE = 1 << 16
 POST_COLUMNS = ["text", "author", "link", "created_at", "social_media", "type", "extras"]
 
 
@@ -71,16 +71,10 @@ def normalize_comments(comments: DataFrame, carry: list[str] | None = None) -> D
         F.lit("reddit-comment").alias("type"), F.lit("{}").alias("extras"))
 
 
-def cursor_values(cursors: DataFrame, kinds=KINDS, max_kinds: int = 1000) -> dict[str, int]:
-    """Cursor per kind from a cursor table (one row per kind); a missing kind is 0."""
-    rows = cursors.select("kind", "created_utc").limit(max_kinds + 1).collect()
-    if len(rows) > max_kinds:
-        raise ValueError("cursor table holds more kinds than expected")
-    values = {k: 0 for k in kinds}
-    for r in rows:
-        if r["kind"] is not None and r["created_utc"] is not None:
-            values[r["kind"]] = int(r["created_utc"])
-    return values
+def cursor_values(cursors: DataFrame, kinds=KINDS) -> dict[str, int]:
+    """Cursor of each of ``kinds`` from a cursor table (one row per kind); a missing one is 0."""
+    rows = cursors.where(F.col("kind").isin(*kinds)).groupBy("kind").agg(F.max("created_utc").alias("created_utc")).collect()
+    return dict.fromkeys(kinds, 0) | {r["kind"]: int(r["created_utc"]) for r in rows if r["created_utc"] is not None}
 
 
 def select_reddit(posts: DataFrame, cursor: int, subreddit: str = "indonesia") -> DataFrame:
@@ -89,10 +83,37 @@ def select_reddit(posts: DataFrame, cursor: int, subreddit: str = "indonesia") -
                        & (F.col("created_utc") > F.lit(int(cursor))))
 
 
-def next_page(selected: DataFrame, size: int = 500, kind_col: str = "kind") -> DataFrame:
+def page_ends(selected: DataFrame, size: int = 500) -> dict[str, int]:
+    """Per kind, the ``created_utc`` of its ``size``-th oldest row; kinds with fewer rows are left out.
+
+    The first count is by ranges of some eighteen hours. It tells which range
+    holds the wanted row and how many are older; the second count is by second,
+    within that range only.
+    """
+    def reached(counts: DataFrame, wanted: Column) -> DataFrame:
+        """The first range of each kind with which ``wanted`` rows are reached, and the rows before it."""
+        older = F.sum("n").over(Window.partitionBy("kind").orderBy("at")) - F.col("n")
+        return counts.withColumn("older", older).where((F.col("older") < wanted) & (F.col("older") + F.col("n") >= wanted))
+
+    at = F.floor(F.col("created_utc") / PAGE_RANGE)
+    ranges = reached(selected.groupBy("kind", at.alias("at")).agg(F.count("*").alias("n")), F.lit(size)).collect()
+    if not ranges:
+        return {}
+    inside = F.lit(False)
+    still = F.lit(size)
+    for r in ranges:
+        inside |= (F.col("kind") == r["kind"]) & F.col("created_utc").between(r["at"] * PAGE_RANGE, (r["at"] + 1) * PAGE_RANGE - 1)
+        still = F.when(F.col("kind") == r["kind"], size - r["older"]).otherwise(still)
+    seconds = selected.where(inside).groupBy("kind", F.col("created_utc").alias("at")).agg(F.count("*").alias("n"))
+    return {r["kind"]: r["at"] for r in reached(seconds, still).collect()}
+
+
+def next_page(selected: DataFrame, size: int = 500) -> DataFrame:
     """Per kind, rows with fewer than ``size`` rows strictly older: the page, ties kept."""
-    w = Window.partitionBy(kind_col).orderBy(F.col("created_utc"))
-    return selected.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= size).drop("_rank")
+    later = F.lit(False)
+    for kind, end in page_ends(selected.select("kind", "created_utc"), size).items():
+        later |= (F.col("kind") == kind) & (F.col("created_utc") > end)
+    return selected.where(~later)
 
 
 def advance_cursor(cursors: DataFrame, page: DataFrame, kinds=KINDS) -> DataFrame:

@@ -58,6 +58,22 @@ def decoded_fields(stage_keys: list[str] | None = None) -> list[Column]:
             + [cols[k].alias(k) for k in stage_keys])
 
 
+def checked_records(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every message of a topic, so that one pass over it can both publish and quarantine.
+
+    Columns: msg_id, the source's partition and offset (null without them), the
+    payload ``value``, the ``reason`` for which it is no record, and the columns of
+    ``decode_records``, all null where there is a reason. ``keep`` carries more
+    input columns along.
+    """
+    checked = with_payload_check(raw)
+    good = F.col("reason").isNull()
+    place = [F.col(c) if c in raw.columns else F.lit(None).cast(kind).alias(c)
+             for c, kind in (("partition", "int"), ("offset", "long"))]
+    fields = R.record_columns(F.when(good, F.col("value").cast("string")), F.when(good, F.col("_obj")))
+    return checked.select("msg_id", *place, *(keep or []), "value", "reason", *[fields[k].alias(k) for k in [*RECORD_KEYS, "overflow"]])
+
+
 def decode_records(raw: DataFrame, keep: list[str] | None = None,
                    stage_keys: list[str] | None = None) -> DataFrame:
     """Good records of a topic as typed post records.
@@ -162,7 +178,7 @@ def project_columns(records: DataFrame, carry: list[str] | None = None) -> DataF
     cols = [F.col(c) for c in carry]
     for c in TABLE_COLUMNS:
         if c == "extras":
-            cols.append(fold_extras(records).alias("extras"))
+            cols.append(fold_extras(records.drop(*carry)).alias("extras"))
         elif c in records.columns:
             cols.append(F.col(c).cast(TABLE_TYPES[c]).alias(c))
         else:

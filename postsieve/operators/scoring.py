@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.text import model_tokens
 from postsieve.operators.fence import fence
-from postsieve.sources.model import LinearTextModel
+from postsieve.sources.model import LinearTextModel, TextModel, TreeTextModel
 
 
 def _raw_values(text: str, terms: dict) -> tuple[dict[str, float | None], float]:
@@ -58,6 +59,16 @@ def with_score(df: DataFrame, model: LinearTextModel, text_col: str = "preproces
     return fence(df.withColumn(out_col, score(F.col(text_col), model) > 0), out_col)
 
 
+def with_flag(df: DataFrame, model: TextModel) -> DataFrame:
+    """Add ``is_hate_speech`` for ``preprocessed_text``, by either kind of model; null for null text."""
+    if not isinstance(model, TreeTextModel):
+        return with_score(df, model)
+    predicted = model.pipeline.transform(df.withColumn("_tokens", model_tokens(F.coalesce("preprocessed_text", F.lit("")))))
+    flag = F.when(F.col("preprocessed_text").isNotNull(), F.col("_prediction") > 0)
+    return fence(predicted.select(*[c for c in df.columns if c != "is_hate_speech"], flag.alias("is_hate_speech")),
+                 "is_hate_speech")
+
+
 def tfidf_transform(df: DataFrame, model: LinearTextModel, key: str,
                     text_col: str = "preprocessed_text") -> DataFrame:
     """One row per (key, vocabulary term occurring in the text): key, term, value."""

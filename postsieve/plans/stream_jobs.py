@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.functions.text import content_key
 from postsieve.operators import records as R
 from postsieve.operators.cleaning import with_preprocessed
 from postsieve.plans.common import Inputs
@@ -23,11 +24,13 @@ from postsieve.plans.ingest_jobs import published_with_kind
 from postsieve.session import job_folder
 from postsieve.sources import topics
 from postsieve.plans.record_jobs import result_records
-from postsieve.sources.sinks import append_to_table, ensure_post_table
+from postsieve.sources.sinks import append_to_table, ensure_post_table, read_posts
 from postsieve.sources.tables import stream_table
 from postsieve.streaming import reports as S
 from postsieve.streaming import stages as G
+from postsieve.streaming.alerts import ALERT, start_alerts, stream_posts
 from postsieve.streaming.episodes import FLAGGED_POST, episodes, start_flagged_posts
+from postsieve.streaming.keyed import PARTITIONS, in_key_order
 
 TOPIC_EARLIEST, TOPIC_LATEST = "earliest", "latest"
 
@@ -80,8 +83,8 @@ def write_topic(spark: SparkSession, folder: str, topic: str = "preprocessed",
 
 
 def _run_preprocess(spark: SparkSession, folder: str, base: str, inputs: Inputs) -> None:
-    G.wait_all(G.start_preprocess_stage(_raw_stream(spark, folder), inputs.lexicons,
-                                        f"{base}/preprocessed", f"{base}/quarantine", f"{base}/checkpoints"))
+    G.start_preprocess_stage(_raw_stream(spark, folder), inputs.lexicons, f"{base}/preprocessed",
+                             f"{base}/checkpoints").awaitTermination()
 
 
 def _run_analyze(spark: SparkSession, base: str, inputs: Inputs) -> None:
@@ -118,16 +121,22 @@ def analyze_stage(spark: SparkSession, folder: str,
     return _decoded_topic(spark, f"{base}/result", G.RESULT_KEYS)
 
 
-def materialize_stream(spark: SparkSession, folder: str,
-                       state: str | None = None) -> DataFrame:
-    """Stream the result topic into the post table; return the table."""
+def materialize_stream(spark: SparkSession, folder: str, state: str | None = None,
+                       table: str | None = None) -> DataFrame:
+    """Stream the result topic into the post table; return the table.
+
+    The table is a folder below ``state``, or the SQL table that ``table`` names.
+    """
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
     base = state or job_folder(spark, "materialize")
     _run_preprocess(spark, folder, base, inputs)
     _run_analyze(spark, base, inputs)
+    if table:
+        G.start_materialize_table(topics.stream_folder(spark, f"{base}/result"), table).awaitTermination()
+        return spark.table(table)
     _run_materialize(spark, base)
-    return spark.read.parquet(f"{base}/posts")
+    return read_posts(spark, f"{base}/posts")
 
 
 def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
@@ -144,14 +153,12 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
     base = state or job_folder(spark, "pipeline")
     raw = open_topic(spark, folder, f"{base}/checkpoints/raw", starting)
     if fused:
-        G.wait_all(G.start_fused(raw, inputs.lexicons, inputs.model, f"{base}/posts",
-                                 f"{base}/quarantine", f"{base}/checkpoints"))
+        G.start_fused(raw, inputs.lexicons, inputs.model, f"{base}/posts", f"{base}/checkpoints").awaitTermination()
     else:
-        G.wait_all(G.start_preprocess_stage(raw, inputs.lexicons, f"{base}/preprocessed",
-                                            f"{base}/quarantine", f"{base}/checkpoints"))
+        G.start_preprocess_stage(raw, inputs.lexicons, f"{base}/preprocessed", f"{base}/checkpoints").awaitTermination()
         _run_analyze(spark, base, inputs)
         _run_materialize(spark, base)
-    return spark.read.parquet(f"{base}/posts")
+    return read_posts(spark, f"{base}/posts")
 
 
 def write_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -175,7 +182,7 @@ def run_stage(spark: SparkSession, folder: str,
     """Run a record transform (here: the cleaning step) from the raw topic to another topic.
 
     Shows the hooks: the default decoder and encoder, the transform, and a
-    callback after each write that counts the batch into a progress log.
+    callback that logs the size of each batch once it is written.
     """
     inputs = Inputs(spark, folder)
     base = state or job_folder(spark, "user-stage")
@@ -187,8 +194,8 @@ def run_stage(spark: SparkSession, folder: str,
         spark.createDataFrame([(batch_id, batch_df.count())], "batch_id long, n long") \
             .write.mode("append").parquet(f"{base}/written")
 
-    G.start_stage(_raw_stream(spark, folder), transform, f"{base}/out", f"{base}/checkpoint",
-                  callback=callback).awaitTermination()
+    G.start_stage(_raw_stream(spark, folder), transform, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    G.start_callback(topics.stream_folder(spark, f"{base}/out"), callback, f"{base}/callback-checkpoint").awaitTermination()
     return _decoded_topic(spark, f"{base}/out", G.PREPROCESSED_KEYS)
 
 
@@ -197,10 +204,8 @@ def count_progress(spark: SparkSession, folder: str, group_id: str = "multiplier
                    state: str | None = None) -> DataFrame:
     """Running count of raw messages read by a consumer group, one report per ``every`` records."""
     base = state or job_folder(spark, "progress")
-    S.start_count_progress(_raw_stream(spark, folder), group_id, f"{base}/log",
-                           f"{base}/checkpoint").awaitTermination()
-    log = spark.read.schema(S.PROGRESS_SCHEMA).parquet(f"{base}/log")
-    return S.progress_reports(log, every).orderBy("group_id", "reported_count")
+    S.start_count_progress(_raw_stream(spark, folder), f"{base}/checkpoint").awaitTermination()
+    return S.progress_reports(spark, f"{base}/checkpoint", group_id, every)
 
 
 def windowed_flag_rate(spark: SparkSession, folder: str,
@@ -210,9 +215,10 @@ def windowed_flag_rate(spark: SparkSession, folder: str,
     inputs.load_lexicons_and_model()
     base = state or job_folder(spark, "windowed-flags")
     rec = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
-    S.start_windowed_counts(S.flag_windows(rec), f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    return S.latest_snapshot(spark, f"{base}/out",
-                             "window_start timestamp, social_media string, n_posts long, n_flagged long")
+    S.start_counting(S.count_flags(rec), f"{base}/checkpoint").awaitTermination()
+    windows = S.counted(spark, f"{base}/checkpoint", "window: struct<start: timestamp, end: timestamp>, social_media: string",
+                        "n_posts: long, n_flagged: long")
+    return windows.select(F.col("window.start").alias("window_start"), "social_media", "n_posts", "n_flagged")
 
 
 def stream_reddit_files(spark: SparkSession, folder: str,
@@ -229,7 +235,7 @@ def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-0
            state: str | None = None) -> DataFrame:
     """Re-publish every good raw record ``copies`` times, tagged and restamped, to a replay topic.
 
-    The consumer group's progress over the raw topic is logged beside it.
+    The consumer group's progress over the raw topic is counted beside it.
     """
     base = state or job_folder(spark, "replay")
     raw = _raw_stream(spark, folder)
@@ -238,8 +244,9 @@ def replay(spark: SparkSession, folder: str, copies: int = 3, tag: str = "load-0
     rec = R.stamp_stage(R.tag_attempt(rec, tag), "raw")
     rows = topics.as_topic_rows(rec, R.encode_records(rec), headers={"copy_no": F.col("copy_no")})
     q1 = G.file_sink(rows, f"{base}/replayed", f"{base}/checkpoint", G.Trigger())
-    q2 = S.start_count_progress(raw, f"replay-{tag}", f"{base}/progress", f"{base}/progress-checkpoint")
-    G.wait_all([q1, q2])
+    q2 = S.start_count_progress(raw, f"{base}/progress-checkpoint")
+    q1.awaitTermination()
+    q2.awaitTermination()
     back = topics.read_folder(spark, f"{base}/replayed")
     dec = R.decode_records(back.withColumn("copy_no", topics.header("copy_no").cast("int")), keep=["copy_no"])
     return dec.select("msg_id", "copy_no", "text", "author", "link", "created_at", "type", "extras",
@@ -258,3 +265,45 @@ def abuse_episodes(spark: SparkSession, folder: str, state: str | None = None) -
     scored = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
     start_flagged_posts(scored, f"{base}/posts", f"{base}/checkpoint").awaitTermination()
     return episodes(spark.read.schema(FLAGGED_POST).parquet(f"{base}/posts"))
+
+
+def alert_moderators(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Store every good record of the raw topic, then alert to each hateful post once; return the alerts.
+
+    Here an alert is a row in ``<state>/alerts``. Another receiver is a function
+    given to ``streaming.alerts.start_alerts``.
+    """
+    inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
+    base = state or job_folder(spark, "alerts")
+
+    def send(alerts: DataFrame, batch_id: int) -> None:
+        alerts.write.mode("append").parquet(f"{base}/alerts")
+
+    G.start_fused(_raw_stream(spark, folder), inputs.lexicons, inputs.model, f"{base}/posts",
+                  f"{base}/checkpoints").awaitTermination()
+    start_alerts(stream_posts(spark, f"{base}/posts"), send, f"{base}/checkpoints/alerts").awaitTermination()
+    return spark.read.schema(ALERT).parquet(f"{base}/alerts").dropDuplicates(["alert_id"])
+
+
+def relay_keyed_posts(spark: SparkSession, folder: str, key: str = "text", partitions: int = PARTITIONS,
+                      state: str | None = None) -> DataFrame:
+    """Clean and score the raw topic with a key on every message; return where each ended in the result topic.
+
+    Posts equal in ``key``, ``text`` or ``author``, stay in one partition and in
+    the order of their arrival, through both topics.
+    """
+    inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
+    base = state or job_folder(spark, "keyed-posts")
+    cleaned = G.publish_checked(G.checked_and_cleaned(_raw_stream(spark, folder), inputs.lexicons, keep=["timestamp"]),
+                                content_key(key), carry=[F.unix_micros("timestamp").alias("at")])
+    topics.topic_sink(in_key_order(cleaned, partitions), f"{base}/preprocessed", f"{base}/checkpoints/preprocess",
+                      G.Trigger()).awaitTermination()
+    messages = topics.stream_folder(spark, f"{base}/preprocessed")
+    scored = G.result_records(R.decode_records(messages, ["key", "offset"], G.PREPROCESSED_KEYS), inputs.model)
+    rows = topics.as_topic_rows(scored, R.encode_records(scored), key=F.col("key"), carry=[F.col("offset").alias("at")])
+    topics.topic_sink(in_key_order(rows, partitions), f"{base}/result", f"{base}/checkpoints/analyze",
+                      G.Trigger()).awaitTermination()
+    result = R.decode_records(topics.read_folder(spark, f"{base}/result"), ["key", "partition", "offset"], G.RESULT_KEYS)
+    return result.select("msg_id", F.decode("key", "UTF-8").alias("message_key"), "partition", "offset", "is_hate_speech")

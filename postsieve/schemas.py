@@ -119,5 +119,14 @@ TOPIC = T.StructType([
     ]))),
 ])
 
+# What one query writes of a whole topic: rejected messages carry their payload,
+# its place in the topic and a reason, and lie in a partition of their own.
+REJECTED = [
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("quarantined", T.BooleanType()),
+]
+
 TABLES["stored_posts"] = T.StructType(
     [T.StructField(c, T.StringType() if TABLE_TYPES[c] == "string" else T.TimestampType()) for c in TABLE_COLUMNS])

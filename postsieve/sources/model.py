@@ -1,7 +1,8 @@
-"""The linear text model in table form: (term, idf, weight), plus an intercept.
+"""Text models: a linear one in table form, or decision trees.
 
-One row with null term holds the intercept in its weight. The model is read
-once per job and broadcast to all tasks as a dictionary by term.
+The linear model is a table of (term, idf, weight); one row with null term holds
+the intercept in its weight. It is read once per job and broadcast to all tasks
+as a dictionary by term. Trees are a fitted pipeline from tokens to a prediction.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import Broadcast
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,3 +60,21 @@ def model_rows(model_terms: DataFrame) -> DataFrame:
 def save_model(model_rows: DataFrame, path: str) -> None:
     """Write a model in table form so that a later job loads and scores the same."""
     model_rows.select("term", "idf", "weight").coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+@dataclass
+class TreeTextModel:
+    """Decision trees over TF-IDF values: a pipeline from ``_tokens`` to ``_prediction``."""
+
+    pipeline: PipelineModel
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, for ``load`` in a later job."""
+        self.pipeline.write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "TreeTextModel":
+        return cls(PipelineModel.load(path))
+
+
+TextModel = LinearTextModel | TreeTextModel

@@ -27,6 +27,18 @@ def ensure_post_table(spark: SparkSession, table: str, location: str | None = No
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({POST_TABLE_DDL}) USING parquet{loc}")
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where the files of a SQL table lie."""
+    details = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'")
+    return details.first()["data_type"]
+
+
+def read_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The post table in a folder of files, without the messages quarantined beside it."""
+    return spark.read.schema(f"{POST_TABLE_DDL}, quarantined boolean").parquet(folder).where(
+        "quarantined IS NOT TRUE").drop("quarantined")
+
+
 def append_to_table(rows: DataFrame, table: str) -> None:
     """Append rows of the 12 columns to a named SQL table: one commit."""
     rows.select(*TABLE_COLUMNS).write.insertInto(table)

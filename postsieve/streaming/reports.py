@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,6 @@ from postsieve.operators.records import encode_records
 from postsieve.sources import topics
 from postsieve.streaming.stages import Trigger, file_sink
 
-PROGRESS_SCHEMA = "group_id string, batch_id long, n long, total long"
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
@@ -27,84 +23,47 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
-def start_count_progress(source: DataFrame, group_id: str, progress_log: str, checkpoint: str,
-                         trigger: Trigger = Trigger()):
-    """Count records a consumer group reads, one log row per micro-batch.
+def start_counting(counts: DataFrame, checkpoint: str, trigger: Trigger = Trigger()):
+    """Keep a streaming aggregation up to date in its state, from which ``counted`` reads it at any time.
 
-    Each micro-batch appends (group, batch id, records in the batch, running
-    total) to ``progress_log``. A replayed batch whose row is already in the
-    log is skipped, so the log is exact across restarts.
+    The state is committed with each micro-batch, so counts survive restarts, and
+    a batch writes only what it changed. Late records count as well: without a
+    watermark nothing is dropped.
     """
-    spark = source.sparkSession
-
-    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        log = read_if_exists(spark, progress_log, PROGRESS_SCHEMA)
-        prev = 0
-        if log is not None:
-            mine = log.where(F.col("group_id") == group_id)
-            if mine.where(F.col("batch_id") == batch_id).limit(1).count():
-                return
-            prev = mine.where(F.col("batch_id") < batch_id).agg(F.max("total")).first()[0] or 0
-        n = batch_df.count()
-        spark.createDataFrame([(group_id, batch_id, n, prev + n)], PROGRESS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(progress_log)
-
-    w = source.select(F.lit(1).alias("one")).writeStream.foreachBatch(each_batch) \
-        .option("checkpointLocation", checkpoint)
-    return trigger.apply(w).start()
-
-
-def progress_reports(log: DataFrame, every: int = 100) -> DataFrame:
-    """One row per report: each multiple of ``every`` the running count passed, per group."""
-    prev = F.col("total") - F.col("n")
-    first = (F.floor(prev / every) + 1).cast("long")
-    last = F.floor(F.col("total") / every).cast("long")
-    crossed = log.where(last >= first).select(
-        "group_id", F.explode(F.sequence(first, last)).alias("k"))
-    return crossed.select("group_id", (F.col("k") * every).alias("reported_count"))
-
-
-def flag_windows(scored: DataFrame, window: str = "1 hour") -> DataFrame:
-    """Posts and flagged posts per event-time window and platform."""
-    rec = scored.where(F.col("created_at").isNotNull())
-    return (rec.groupBy(F.window("created_at", window).alias("w"), "social_media")
-            .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("is_hate_speech")).alias("n_flagged"))
-            .select(F.col("w.start").alias("window_start"), "social_media", "n_posts", "n_flagged"))
-
-
-def start_windowed_counts(windowed: DataFrame, out_folder: str, checkpoint: str,
-                          trigger: Trigger = Trigger()):
-    """Keep per-window counts in state and write the whole table after each micro-batch.
-
-    No watermark: a record arriving days late still updates its window, so
-    the final table equals the batch aggregate. State holds one row per
-    window and platform, which grows with time span, not with volume. Each
-    attempt at a micro-batch writes its snapshot to a folder of its own and
-    is recorded in ``<out>/_commits`` only once complete; readers take the
-    newest committed snapshot, so a batch replayed after a failure is never
-    seen half written, and nothing is deleted.
+    writer = counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
+def counted(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The groups and counts that ``start_counting`` keeps, as of its last micro-batch.
+
+    ``keys`` and ``values`` give their names and types, in order.
     """
-    spark = windowed.sparkSession
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state names its columns by function, so two counts have one name: they go by position.
+    named = [F.col(side).cast(f"struct<{columns}>").alias(side) for side, columns in (("key", keys), ("value", values)) if columns]
+    named = state.select(*named)
+    return named.select(*[f"{side}.*" for side in named.columns])
 
-    def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        target = f"{out_folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch_df.write.mode("errorifexists").parquet(target)
-        spark.createDataFrame([(batch_id, target)], COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{out_folder}/_commits")
 
-    w = (windowed.writeStream.outputMode("complete").foreachBatch(each_batch)
-         .option("checkpointLocation", checkpoint))
-    return trigger.apply(w).start()
+def start_count_progress(source: DataFrame, checkpoint: str, trigger: Trigger = Trigger()):
+    """Count the records that a consumer group reads."""
+    return start_counting(source.groupBy().count(), checkpoint, trigger)
 
 
-COMMIT_SCHEMA = "batch_id long, path string"
+def progress_reports(spark: SparkSession, checkpoint: str, group_id: str, every: int = 100) -> DataFrame:
+    """One row for each multiple of ``every`` that the running count has reached."""
+    total = counted(spark, checkpoint, "", "total: long").where(F.col("total") >= every)
+    reached = F.explode(F.sequence(F.lit(1), F.floor(F.col("total") / every)))
+    return total.select(reached.alias("k")).select(
+        F.lit(group_id).alias("group_id"), (F.col("k") * every).cast("long").alias("reported_count"))
 
 
-def latest_snapshot(spark: SparkSession, out_folder: str, schema: str) -> DataFrame:
-    """The newest committed snapshot written by ``start_windowed_counts``."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_folder}/_commits")
-    last = commits.orderBy(F.col("batch_id").desc(), F.col("path").desc()).first()
-    return spark.read.schema(schema).parquet(last["path"])
+def count_flags(scored: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Posts and flagged posts per event-time window and platform."""
+    return (scored.where(F.col("created_at").isNotNull())
+            .groupBy(F.window("created_at", window).alias("window"), "social_media")
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("is_hate_speech")).alias("n_flagged")))
 
 
 def reddit_file_records(submissions: DataFrame, comments: DataFrame, subreddit: str = "indonesia") -> DataFrame:

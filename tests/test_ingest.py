@@ -1,6 +1,7 @@
 """Ingest steps on rows built here: lookback, Reddit mapping, paging and cursors, upsert."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,26 @@ def test_consecutive_pages_cover_selection_once(spark):
     assert sorted(seen) == sorted(f"c{i}" for i in range(len(times)))
 
 
+def test_page_equals_a_rank_over_all_rows(spark):
+    draw = random.Random(4)
+    rows = [(kind, f"{kind}{i}", draw.choice([draw.randrange(2**31), 70_000 + draw.randrange(5), 65_535, 65_536]))
+            for kind, n in (("submission", 300), ("comment", 90), ("poll", 3)) for i in range(n)]
+    table = spark.createDataFrame(rows, "kind string, id string, created_utc long")
+    for size in (1, 3, 50, 100, 1000):
+        expected = {r for r in rows if sum(o[0] == r[0] and o[2] < r[2] for o in rows) < size}
+        page = I.next_page(table, size).collect()
+        assert len(page) == len(expected) and set(map(tuple, page)) == expected
+
+
+def test_any_number_of_cursors(spark):
+    rows = [(f"kind{i}", i) for i in range(1000)] + [("submission", 5)]
+    cursors = spark.createDataFrame(rows, "kind string, created_utc long")
+    assert I.cursor_values(cursors) == {"submission": 5, "comment": 0}
+    page = spark.createDataFrame([("submission", 9)], "kind string, created_utc long")
+    new = {r.kind: r.created_utc for r in I.advance_cursor(cursors, page).collect()}
+    assert new == dict(rows) | {"submission": 9, "comment": 0}
+
+
 def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     from postsieve.plans.ingest_jobs import merge_into_tweet_table, read_tweet_table
     d = dt.datetime(2024, 3, 1, tzinfo=UTC)

@@ -18,11 +18,11 @@ def test_restart_takes_only_new_files(spark, tiny, tmp_path):
     landing = str(tmp_path / "landing")
     first, second = raw.where(F.col("msg_id") % 2 == 0), raw.where(F.col("msg_id") % 2 == 1)
     first.write.parquet(f"{landing}/batch=1")
-    out, quarantine, ck = str(tmp_path / "pre"), str(tmp_path / "q"), str(tmp_path / "ck")
+    out, ck = str(tmp_path / "pre"), str(tmp_path / "ck")
 
     def run():
         stream = spark.readStream.schema(RAW_MESSAGES).option("recursiveFileLookup", "true").parquet(landing)
-        G.wait_all(G.start_preprocess_stage(stream, inputs.lexicons, out, quarantine, ck))
+        G.start_preprocess_stage(stream, inputs.lexicons, out, ck).awaitTermination()
 
     run()
     n_first = topics.read_folder(spark, out).count()
@@ -31,9 +31,19 @@ def test_restart_takes_only_new_files(spark, tiny, tmp_path):
     second.write.parquet(f"{landing}/batch=2")
     run()
     good = topics.read_folder(spark, out).groupBy("msg_id").count()
-    bad = spark.read.parquet(quarantine)
+    bad = topics.read_quarantine(spark, out)
     assert good.where(F.col("count") > 1).count() == 0
     assert good.count() + bad.count() == raw.count()
+    columns = ["msg_id", "partition", "offset", "value", "reason"]
+    expected = record_jobs.route_errors(spark, tiny).select(columns)
+    assert bad.select(columns).exceptAll(expected).count() == expected.exceptAll(bad.select(columns)).count() == 0
+
+
+def test_fused_stages_quarantine_the_same_messages(spark, tiny, tmp_path):
+    stream_jobs.run_all_stages(spark, tiny, state=str(tmp_path))
+    bad = topics.read_quarantine(spark, f"{tmp_path}/posts").drop("quarantined_at")
+    expected = record_jobs.route_errors(spark, tiny).select(bad.columns)
+    assert bad.exceptAll(expected).count() == expected.exceptAll(bad).count() == 0 < bad.count()
 
 
 def test_fused_equals_staged(spark, tiny):
@@ -69,9 +79,10 @@ def test_progress_reports(spark, tiny):
 
 
 def test_windowed_counts_equal_batch(spark, tiny):
-    from postsieve.streaming.reports import flag_windows
+    from postsieve.streaming.reports import count_flags
     streamed = stream_jobs.windowed_flag_rate(spark, tiny)
-    batch = flag_windows(record_jobs.scored_records(Inputs(spark, tiny)))
+    batch = count_flags(record_jobs.scored_records(Inputs(spark, tiny))).select(
+        F.col("window.start").alias("window_start"), "social_media", "n_posts", "n_flagged")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
