@@ -1,20 +1,29 @@
 """The text-cleaning chain: tokens, slang expansion, stop-word removal, join.
 
-Regular expressions and joins are SQL functions; the two lexicon steps are
-Arrow functions over the token arrays, with one dictionary or set lookup per
-token. The chain is a narrow projection, so it runs alike on batches and streams.
+Regular expressions are SQL functions. The two lexicon steps look up all tokens of
+a batch at once, in Arrow. The chain is a narrow projection, so it runs alike on
+batches and streams.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import cleaned_tokens
 from postsieve.sources.lexicons import Lexicons
 
-_TOKENS = pa.list_(pa.string())
+
+def _regroup(rows: pa.ListArray, words: pa.Array, kept: pa.Array | None = None) -> pa.ListArray:
+    """``words``, one for each element of ``rows``, in the same lists; only those ``kept``, if given."""
+    ends = np.cumsum(np.append(0, rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+    if kept is not None:
+        ends = np.cumsum(np.append(0, kept.to_numpy(zero_copy_only=False)))[ends]
+        words = words.filter(kept)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words, mask=rows.is_null())
 
 
 def expand_slang(tokens: Column, lex: Lexicons) -> Column:
@@ -23,8 +32,8 @@ def expand_slang(tokens: Column, lex: Lexicons) -> Column:
 
     @F.arrow_udf("array<string>")
     def expand(rows: pa.Array) -> pa.Array:
-        to = slang.value
-        return pa.array([None if row is None else [to.get(w, w) for w in row] for row in rows.to_pylist()], _TOKENS)
+        words = rows.flatten()
+        return _regroup(rows, pc.coalesce(slang.value["to"].take(pc.index_in(words, slang.value["from"])), words))
 
     return expand(tokens)
 
@@ -35,8 +44,8 @@ def slang_tokens(tokens: Column, lex: Lexicons) -> Column:
 
     @F.arrow_udf("array<string>")
     def find(rows: pa.Array) -> pa.Array:
-        to = slang.value
-        return pa.array([None if row is None else [w for w in row if w in to] for row in rows.to_pylist()], _TOKENS)
+        words = rows.flatten()
+        return _regroup(rows, words, pc.is_in(words, slang.value["from"]))
 
     return find(tokens)
 
@@ -47,14 +56,19 @@ def remove_stopwords(tokens: Column, lex: Lexicons) -> Column:
 
     @F.arrow_udf("array<string>")
     def remove(rows: pa.Array) -> pa.Array:
-        words = stop.value
-        return pa.array([None if row is None else [w for w in row if w not in words] for row in rows.to_pylist()], _TOKENS)
+        words = rows.flatten()
+        return _regroup(rows, words, pc.invert(pc.is_in(words, stop.value)))
 
     return remove(tokens)
 
 
 def join_words(tokens: Column) -> Column:
-    return F.trim(F.array_join(tokens, " "))
+    """The words as one text, without spaces at its ends."""
+    @F.arrow_udf("string")
+    def join(rows: pa.Array) -> pa.Array:
+        return pc.utf8_trim(pc.binary_join(rows, " "), " ")
+
+    return join(tokens)
 
 
 def preprocess(text: Column, lex: Lexicons) -> Column:

@@ -7,16 +7,15 @@ score is ``intercept + sum_t value_t * weight_t``; a text flags as hate speech
 when the score is above zero. A text with no vocabulary word scores the
 intercept. A term without idf or weight adds nothing.
 
-Both are Arrow functions over the text with one dictionary lookup per token:
-a narrow projection without a shuffle, on batches and streams alike.
+Both are Arrow functions that look up all tokens of a batch at once: a narrow
+projection without a shuffle, on batches and streams alike.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from math import sqrt
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +24,32 @@ from postsieve.operators.fence import fence
 from postsieve.sources.model import LinearTextModel, TextModel, TreeTextModel
 
 
-def _raw_values(text: str, terms: dict) -> tuple[dict[str, float | None], float]:
-    """``raw_t`` of each vocabulary term of a text, in term order, and their L2 norm."""
-    counts = Counter(word for word in text.split(" ") if len(word) >= 2 and word in terms)
-    raw = {t: None if terms[t][0] is None else counts[t] * terms[t][0] for t in sorted(counts)}
-    return raw, sqrt(sum(v * v for v in raw.values() if v is not None))
+def _values(texts: pa.Array, model: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term number and value of each vocabulary term in each text, in order of row and term.
+
+    A term without idf has no value (NaN) and no part in the others' norm.
+    """
+    words = pc.split_pattern(texts, " ")
+    rows = np.repeat(np.arange(len(texts)), words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    terms = pc.index_in(words.flatten(), model["term"])
+    known = terms.is_valid().to_numpy(zero_copy_only=False)
+    size = max(len(model["term"]), 1)
+    found, counts = np.unique(rows[known] * size + terms.drop_null().to_numpy(), return_counts=True)
+    rows, terms = found // size, found % size
+    raw = counts * model["idf"][terms]
+    norms = np.sqrt(np.bincount(rows, np.nan_to_num(raw) ** 2, len(texts)))[rows]
+    return rows, terms, np.divide(raw, norms, out=np.full(len(raw), np.nan), where=norms > 0)
 
 
 def score(text: Column, model: LinearTextModel) -> Column:
     """Linear score of a cleaned text; null for null text."""
     terms, intercept = model.terms, model.intercept
 
-    def one(value: str | None) -> float | None:
-        if value is None:
-            return None
-        raw, norm = _raw_values(value, terms.value)
-        parts = (v * terms.value[t][1] for t, v in raw.items() if v is not None and terms.value[t][1] is not None)
-        return intercept + (sum(parts) / norm if norm else 0.0)
-
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(map(one, texts.to_pylist()), pa.float64())
+        rows, found, values = _values(texts, terms.value)
+        sums = np.bincount(rows, np.nan_to_num(values * terms.value["weight"][found]), len(texts))
+        return pa.array(intercept + sums, pa.float64(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
     return scores(text)
 
@@ -74,13 +78,11 @@ def tfidf_transform(df: DataFrame, model: LinearTextModel, key: str,
     """One row per (key, vocabulary term occurring in the text): key, term, value."""
     terms = model.terms
 
-    def vector(value: str | None) -> list[dict]:
-        raw, norm = _raw_values(value or "", terms.value)
-        return [{"term": t, "value": v / norm if norm and v is not None else None} for t, v in raw.items()]
-
     @F.arrow_udf("array<struct<term:string, value:double>>")
     def vectors(texts: pa.Array) -> pa.Array:
-        return pa.array([vector(t) for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("term", pa.string()), ("value", pa.float64())])))
+        rows, found, values = _values(texts, terms.value)
+        pairs = pa.StructArray.from_arrays([terms.value["term"].take(pa.array(found)), pa.array(values, mask=np.isnan(values))],
+                                           names=["term", "value"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32()), pairs)
 
     return df.select(key, F.inline(vectors(F.col(text_col))))

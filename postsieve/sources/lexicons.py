@@ -1,14 +1,15 @@
 """Slang and stop-word lexicons.
 
 Both are word lists kept by hand. They are loaded with DataFrame operations
-(split, trim, ``max_by`` for the last duplicate) and broadcast to all tasks as a
-dictionary and a set, so a lookup costs the same whatever their size.
+(split, trim, ``max_by`` for the last duplicate) and broadcast to all tasks as
+Arrow arrays, in which a whole batch of words is looked up at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def load_stopwords(stop_words: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicons:
-    """The slang map and the stop words, broadcast, beside the tables they come from."""
+    """The slang (arrays ``from`` and ``to``) and the stop words, broadcast, beside the tables they come from."""
 
     slang: Broadcast
     stop: Broadcast
@@ -61,8 +62,9 @@ def lexicon_rows(slang_df: DataFrame, stop_df: DataFrame) -> DataFrame:
 
 def lexicons_from_rows(rows, slang_df: DataFrame, stop_df: DataFrame) -> Lexicons:
     context = slang_df.sparkSession.sparkContext
-    return Lexicons(context.broadcast({r["k"]: r["v"] for r in rows if r["kind"] == "slang"}),
-                    context.broadcast({r["k"] for r in rows if r["kind"] == "stop"}), slang_df, stop_df)
+    words = {kind: {r["k"]: r["v"] for r in rows if r["kind"] == kind} for kind in ("slang", "stop")}
+    slang = {"from": pa.array(words["slang"], pa.string()), "to": pa.array(words["slang"].values(), pa.string())}
+    return Lexicons(context.broadcast(slang), context.broadcast(pa.array(words["stop"], pa.string())), slang_df, stop_df)
 
 
 def build_lexicons(slang_lines: DataFrame, stop_words: DataFrame) -> Lexicons:

@@ -2,13 +2,15 @@
 
 The linear model is a table of (term, idf, weight); one row with null term holds
 the intercept in its weight. It is read once per job and broadcast to all tasks
-as a dictionary by term. Trees are a fitted pipeline from tokens to a prediction.
+as arrays in order of the terms. Trees are a fitted pipeline from tokens to a prediction.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,10 @@ def load_model_terms(model_terms: DataFrame) -> DataFrame:
 
 @dataclass
 class LinearTextModel:
-    """The intercept, and the vocabulary as a broadcast dictionary: term -> (idf, weight)."""
+    """The intercept, and the vocabulary, broadcast: sorted terms with arrays of ``idf`` and ``weight`` (NaN for null).
+
+    Terms of one character are left out, as no token is that short.
+    """
 
     terms: Broadcast
     intercept: float
@@ -37,8 +42,10 @@ class LinearTextModel:
     def from_rows(cls, spark: SparkSession, rows) -> "LinearTextModel":
         """Build from collected ``model_rows``."""
         intercept = next((r["weight"] for r in rows if r["kind"] == "icpt"), None)
-        terms = {r["k"]: (r["idf"], r["weight"]) for r in rows if r["kind"] == "vocab"}
-        return cls(spark.sparkContext.broadcast(terms), float(intercept or 0.0))
+        vocabulary = {r["k"]: r for r in rows if r["kind"] == "vocab" and len(r["k"]) >= 2}
+        terms = sorted(vocabulary)
+        numbers = {name: np.array([vocabulary[t][name] for t in terms], dtype=float) for name in ("idf", "weight")}
+        return cls(spark.sparkContext.broadcast({"term": pa.array(terms, pa.string()), **numbers}), float(intercept or 0.0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearTextModel":
