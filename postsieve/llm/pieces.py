@@ -33,11 +33,6 @@ def _keep_nulls(text: str) -> list[str]:
     return [first, *(" " + piece for piece in rest)]
 
 
-def split_on_spaces(text: str) -> list[str]:
-    """Pieces between spaces, for tokenizers that drop white space."""
-    return text.split(" ")
-
-
 def segments(texts: Sequence[str | None], max_bytes: int = BATCH_BYTES) -> Iterator[list[tuple[int, str]]]:
     """Batches of (row number, segment) holding about ``max_bytes`` each.
 

@@ -13,20 +13,24 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.elias_fano import EliasFano
-from postsieve.llm.pieces import MAX_REMEMBERED, PieceEncoder, pack, segments, split_on_spaces
+from postsieve.llm.pieces import segments
 from postsieve.llm.shared_files import new_file, open_random
 from postsieve.llm.token_counts import load_tokenizer
 from postsieve.session import job_folder
 
 MAX_SHARD_IDS = 1 << 28
 DOCUMENTS_PER_READ = 256
+REMEMBERED_BYTES = 64 << 20
+WORD_BYTES = 128
 
 
 class ShardWriter:
@@ -79,70 +83,99 @@ def read_shard(uri: str) -> Iterator[tuple[list[int | None], np.ndarray, list[by
             yield names, ends[:-1], [part.astype("<u4").tobytes() for part in np.split(ids, ends[1:-1] - ends[0])]
 
 
-# Byte-level BPE writes each byte as a character; those that are not printable in Latin-1 as the ones from 256 on.
-BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+class WordEncoder:
+    """Ids of whole batches of texts, with each distinct word encoded once.
 
-
-class WordIds:
-    """Ids of pieces without spaces.
-
-    The tokenizer splits words from punctuation and lowers their case, so a
-    word in Latin-1 letters before full stops or commas goes straight to its
-    BPE model, and once only. All other pieces take the tokenizer's whole way.
+    The tokenizer must drop white space and mark the last token of each word,
+    as word-level BPE does. New words of letters only are then encoded together
+    as one text and told apart by those marks. What is known of words is
+    forgotten when it exceeds ``REMEMBERED_BYTES``.
     """
 
     def __init__(self, tokenizer):
         self._tokenizer = tokenizer
-        self._model = tokenizer.model
-        self._known: dict[str, list[int]] = {}
-
-    def _word(self, word: str) -> list[int]:
-        if word not in self._known:
-            characters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            self._known[word] = [token.id for token in self._model.tokenize(characters)]
-        return self._known[word]
-
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        if len(self._known) > MAX_REMEMBERED:
-            self._known = {}
-        found, others = [], []
-        for piece in pieces:
-            word = piece.rstrip(".,")
-            if word.isalpha() and max(word) <= "\xff":
-                end = piece[len(word):]
-                found.append(self._word(word.lower()) + self._word(end) if end else self._word(word.lower()))
-            else:
-                found.append([])
-                others.append(len(found) - 1)
-        encoded = self._tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
-        for i, ids in zip(others, encoded):
-            found[i] = ids.ids
-        return found
+        vocabulary, mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix or "\0"
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._is_last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots, self._size = {"": 0}, 0
+        self._ids, self._lengths = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+
+    def _learn(self, words: list[str], together: bool) -> None:
+        ids, ends = np.empty(0, np.int64), []
+        if together:
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+            ends = np.flatnonzero(self._is_last[ids]) + 1
+        if len(ends) != len(words):
+            each = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids, ends = np.fromiter(chain.from_iterable(each), np.int64), np.cumsum([*map(len, each)])
+        self._ids.append(ids)
+        self._lengths.append(np.diff(ends, prepend=0))
+        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
+        self._size += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def _find(self, words: pa.Array, together: bool) -> np.ndarray:
+        """The slot of each word, after learning those that are new."""
+        words = words.to_pylist()
+        new = [*filterfalse(self._slots.__contains__, words)]
+        for start in range(0, len(new), 5000):
+            self._learn(new[start:start + 5000], together)
+        return np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text begins, with the end of the last."""
+        if self._size > REMEMBERED_BYTES:
+            self._forget()
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary
+        # Words that differ in capitals or in marks at their end are one word and an end.
+        words = pc.utf8_rtrim(pieces, ".,")
+        plain = pc.match_substring_regex(words, r"^\p{L}+$")
+        marked = pc.and_(plain, pc.not_equal(pc.binary_length(words), pc.binary_length(pieces)))
+        is_plain, is_marked = (mask.to_numpy(zero_copy_only=False) for mask in (plain, marked))
+        lower = pc.ascii_lower(words.filter(plain)).dictionary_encode()
+        ends = pc.replace_substring_regex(pieces.filter(marked), r"^\p{L}+", "").dictionary_encode()
+        parts = np.zeros((len(pieces), 2), np.int64)
+        parts[is_plain, 0] = self._find(lower.dictionary, True)[lower.indices.to_numpy()]
+        parts[is_marked, 1] = self._find(ends.dictionary, False)[ends.indices.to_numpy()]
+        parts[~is_plain, 0] = self._find(pieces.filter(pc.invert(plain)), False)
+
+        self._ids, self._lengths = [np.concatenate(self._ids)], [np.concatenate(self._lengths)]
+        lengths = self._lengths[0]
+        starts = np.cumsum(lengths) - lengths
+        used = parts[coded.indices.to_numpy()].ravel()
+        after = np.append(0, np.cumsum(lengths[used]))
+        ids = self._ids[0][np.repeat(starts[used] - after[:-1], lengths[used]) + np.arange(after[-1])]
+        return ids, after[2 * np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
 
 
 @lru_cache(maxsize=4)
-def _id_encoder(path: str, id_type: str) -> PieceEncoder:
-    word_ids = WordIds(load_tokenizer(path))
-    return PieceEncoder(split_on_spaces, lambda pieces: pack(word_ids(pieces), id_type))
+def _word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(load_tokenizer(path))
 
 
 def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Encode documents (``doc_id``, ``text``) into shards under ``folder``; return the manifest.
 
     The tokenizer must lower the case, drop white space and part words from
-    punctuation, as word-level BPE does. A null text holds only the end id;
+    punctuation (see ``WordEncoder``). A null text holds only the end id;
     documents without a ``doc_id`` come first, repeated ones stay side by side.
     """
     id_type = "<u2" if max(load_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     end = np.array([end_id], dtype=id_type).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, closed = _id_encoder(tokenizer_path, id_type), None, []
+        encoder, shard, closed = _word_encoder(tokenizer_path), None, []
         for rows in batches:
             parts: list[list[bytes]] = [[] for _ in range(rows.num_rows)]
             for batch in segments(rows["text"].to_pylist()):
-                for row, ids in encoder.values(batch):
-                    parts[row].extend(ids)
+                ids, bounds = encoder(pa.array([segment for _, segment in batch], pa.string()))
+                ids = ids.astype(id_type)
+                for (row, _), start, stop in zip(batch, bounds, bounds[1:]):
+                    parts[row].append(ids[start:stop].tobytes())
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), parts):
                 shard = shard or ShardWriter(folder, id_type)
                 shard.append(doc_id, b"".join(ids) + end)

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from postsieve.llm import pieces
 from postsieve.llm.byte_bpe import encoded_documents, id_digests, load_encoding, ranks_file
 from postsieve.llm.elias_fano import EliasFano
 from postsieve.llm.token_counts import count_tokens, load_tokenizer
-from postsieve.llm.token_shards import WordIds, read_token_shards, write_token_shards
+from postsieve.llm.token_shards import WordEncoder, read_token_shards, write_token_shards
 
 # Made-up texts: runs of white space, control characters, joined scripts, special strings.
 TEXTS = [None, "", " ", "  a  b ", "it's\n\n x<|endoftext|> y <|startoftext|>", "a ́b é  c\x1c d\x85 e\0 f",
@@ -42,11 +43,18 @@ def test_pieces_encode_like_the_whole_text(text):
     assert "".join(parts) == text
     plain = load_encoding(ranks_file())
     assert [i for p in parts for i in plain.encode_ordinary(p)] == plain.encode_ordinary(text)
-    for name, split in (("byte_bpe_50k.json", pieces.split_before_spaces), ("word_bpe_49k.json", pieces.split_on_spaces)):
-        tokenizer = load_tokenizer(tokenizer_file(name))
-        whole = tokenizer.encode(text, add_special_tokens=False).ids
-        assert [i for p in split(text) for i in tokenizer.encode(p, add_special_tokens=False).ids] == whole
-    assert [i for ids in WordIds(tokenizer)(pieces.split_on_spaces(text)) for i in ids] == whole
+    tokenizer = load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
+    assert [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == whole
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(ALPHABET, max_size=4))
+def test_words_encode_like_the_whole_text(texts):
+    tokenizer = load_tokenizer(tokenizer_file("word_bpe_49k.json"))
+    ids, bounds = WordEncoder(tokenizer)(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_token_counts(documents):

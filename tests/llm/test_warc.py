@@ -45,3 +45,9 @@ def test_repeated_ids_and_empty_table(spark, tmp_path):
     rows = read_archives(write_archives(pages, f"file://{tmp_path}/twice")).collect()
     assert [(r.page_id, r.record_type) for r in rows] == [(1, "response")] * 2
     assert read_archives(write_archives(pages.limit(0), f"file://{tmp_path}/none")).count() == 0
+
+
+def test_a_page_with_two_payloads_keeps_both(spark, tmp_path):
+    pages = spark.createDataFrame([(3, "u", "a" * 200), (5, "u", "a" * 200), (5, "u", "b" * 200)], "page_id long, url string, html string")
+    rows = read_archives(write_archives(pages, f"file://{tmp_path}/warc")).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.data)[:1]) for r in rows) == [(3, 0, b"a"), (5, 0, b"b"), (5, 3, b"")]
