@@ -21,6 +21,7 @@ all words stays with Spark, and rarer words are looked up there by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,7 @@ UNITS = 1024
 CLASSES = 48
 ROUNDS = 12
 MAX_SHARED_COUNTS = 500_000
+BATCH_TEXTS = 500
 _BACK_OFF = 20.0
 
 END_OF_TEXT = hash_words([b""])
@@ -231,8 +233,8 @@ def class_other_words(texts: DataFrame, own_units, class_of: np.ndarray, pairs:
     """``word``, ``n`` and ``class`` of every word of the split texts that has no unit of its own.
 
     A word's class is the one that makes the classes before and after all its
-    occurrences likeliest. Occurrences are sorted by word, so a task adds them
-    up one word at a time, however many there are.
+    occurrences likeliest. Occurrences between the same classes are counted
+    first, so a word brings a bounded number of rows, however frequent it is.
     """
     member = np.eye(CLASSES)[class_of]
     together = member.T @ pairs @ member
@@ -256,8 +258,9 @@ def class_other_words(texts: DataFrame, own_units, class_of: np.ndarray, pairs:
                 continue
             words = rows["word"].to_numpy()
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            counts = np.diff(np.append(first, len(words)))
-            totals = np.add.reduceat(fit[rows["around"].to_numpy()], first, axis=0)
+            times = rows["n"].to_numpy()
+            counts = np.add.reduceat(times, first)
+            totals = np.add.reduceat(fit[rows["around"].to_numpy()] * times[:, None], first, axis=0)
             if len(word) and word[0] == words[0]:
                 counts[0] += n[0]
                 totals[0] += total[0]
@@ -272,6 +275,7 @@ def class_other_words(texts: DataFrame, own_units, class_of: np.ndarray, pairs:
                                           names=["word", "n", "class"])
 
     return (texts.select("words", "endings").mapInArrow(surroundings, "word long, around int")
+            .groupBy("word", "around").agg(F.count("*").alias("n"))
             .repartition("word").sortWithinPartitions("word").mapInArrow(best, "word long, n long, class long"))
 
 
@@ -409,11 +413,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 1
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_TEXTS):
+    """Hand whole texts to Python a few at a time, in the jobs that run within; the session's setting comes back after."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a class model from four fifths of the documents and score all of them."""
-    texts = store(split_words(spark.read.parquet(f"{folder}/documents.parquet")), "words")
-    training = texts.where(~held_out(F.col("doc_id")))
-    model = fit_class_model(training, store(count_words(training), "word-counts"))
-    return score_texts(texts, model).select(
+    with small_batches(spark):
+        texts = store(split_words(spark.read.parquet(f"{folder}/documents.parquet")), "words")
+        training = texts.where(~held_out(F.col("doc_id")))
+        model = fit_class_model(training, store(count_words(training), "word-counts"))
+        scores = store(score_texts(texts, model), "class-model-scores")
+    return scores.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
