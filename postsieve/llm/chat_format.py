@@ -7,7 +7,7 @@ the recorded attachments. Every turn reads
     <|im_start|>ROLE<|im_sep|>CONTENT<|im_end|>
 
 and the spans of what the assistant said make up the loss mask. Inside roles
-and texts, ``<|`` is written ``<\\|``, and each such escape takes one more
+and texts (neighbouring text parts count as one), ``<|`` is written ``<\\|``, and each such escape takes one more
 backslash, so a text can neither open nor close a turn and reads back as it was.
 """
 
@@ -35,6 +35,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def join_parts(parts: Column, placeholder, text, escaped) -> Column:
+    """All parts of a message as one text.
+
+    ``placeholder(part)`` is null for a part that is text. Neighbouring texts are
+    joined before they are ``escaped``, so no control string can be pieced
+    together from several parts.
+    """
+    def add(state: Column, part: Column) -> Column:
+        mark = placeholder(part)
+        return F.struct(
+            F.when(mark.isNull(), state["done"]).otherwise(F.concat(state["done"], escaped(state["open"]), mark)).alias("done"),
+            F.when(mark.isNull(), F.concat(state["open"], text(part))).otherwise(F.lit("")).alias("open"))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, add, lambda state: F.concat(state["done"], escaped(state["open"])))
+
+
 class PartVisitor:
     """What each type of part becomes in the text, and how many tokens a model expands it to.
 
@@ -45,7 +62,7 @@ class PartVisitor:
     attachments = ("image", "audio", "document")
 
     def text(self, part: Column) -> Column:
-        return escape(F.coalesce(part["text"], F.lit("")))
+        return F.coalesce(part["text"], F.lit(""))
 
     def placeholder(self, kind: str) -> Column:
         return F.lit(f"<|{kind}|>")
@@ -60,11 +77,11 @@ class PartVisitor:
         return part["pages"] * TOKENS_PER_PAGE
 
     def visit(self, part: Column) -> Column:
-        """Text of a part; one of unknown or missing type counts as text."""
-        flat = self.text(part)
+        """The placeholder of a part, null for text; a part of unknown or missing type counts as text."""
+        mark = F.lit(None).cast("string")
         for kind in self.attachments:
-            flat = F.when(part["type"] == kind, self.placeholder(kind)).otherwise(flat)
-        return flat
+            mark = F.when(part["type"] == kind, self.placeholder(kind)).otherwise(mark)
+        return mark
 
     def tokens(self, part: Column) -> Column:
         count = F.lit(None).cast("long")
@@ -91,7 +108,7 @@ def format_conversations(messages: DataFrame, visitor: PartVisitor = PartVisitor
     role or content is empty.
     """
     content = F.coalesce(F.col("content"), F.array().cast(f"array<{PART_TYPE}>"))
-    body = F.array_join(F.transform(content, visitor.visit), "")
+    body = join_parts(content, visitor.visit, visitor.text, escape)
     attached = F.transform(
         F.filter(content, lambda part: F.coalesce(part["type"].isin(*visitor.attachments), F.lit(False))),
         lambda part: F.struct(F.col("turn").alias("turn"), part["type"].alias("type"), part["ref"].alias("ref"),

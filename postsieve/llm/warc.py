@@ -33,12 +33,12 @@ _CHUNKS = pa.schema([("page_id", "int64"), ("chunk", "int64"), ("record_type", "
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload a page with a smaller id has."""
+    """``page_id``, ``payload_digest`` and ``refers_to`` of the rows whose payload a page with a smaller id has."""
     payloads = pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("page_id", "payload_digest")
     first = (payloads.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
              .where("n > 1").select("payload_digest", "refers_to"))
     return (payloads.join(first, "payload_digest").where("page_id > refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "payload_digest", "refers_to").distinct())
 
 
 def _record_head(row: dict, date: str) -> bytes:
@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
              .withColumn("payload_digest", F.sha2("payload", 256)))
-    records = pages.join(_revisits(pages), "page_id", "left")
+    records = pages.join(_revisits(pages), ["page_id", "payload_digest"], "left")
     records.mapInArrow(write, "path string").write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
