@@ -12,13 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from postsieve.plans import account_jobs, ingest_jobs, model_jobs, record_jobs, stored_jobs, stream_jobs, text_jobs
+from postsieve.plans import account_jobs, ingest_jobs, labelling_jobs, model_jobs, record_jobs, stored_jobs, stream_jobs, text_jobs
 from postsieve.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (ingest_jobs, text_jobs, record_jobs, model_jobs, stream_jobs, stored_jobs, account_jobs):
+    for module in (ingest_jobs, text_jobs, record_jobs, model_jobs, labelling_jobs, stream_jobs, stored_jobs, account_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

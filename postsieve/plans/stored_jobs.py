@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postsieve.functions.pseudonyms import pseudonym, with_pseudonymous_mentions
 from postsieve.functions.records import as_object, boolean_value, set_key
+from postsieve.functions.text import NON_SPACE
 from postsieve.functions.timefmt import utc_minute
+from postsieve.operators import ingest as I
 from postsieve.operators.cleaning import with_preprocessed
 from postsieve.operators.quantiles import exact_percentiles
-from postsieve.operators.records import keep_last_of_repeated_keys
+from postsieve.operators.records import keep_last_of_repeated_keys, project_columns
 from postsieve.operators.scoring import with_score
 from postsieve.operators.stored import store
 from postsieve.plans.common import Inputs
 from postsieve.schemas import TABLE_COLUMNS
 from postsieve.session import job_folder
-from postsieve.sources.sinks import write_version
+from postsieve.sources.sinks import POST_TABLE_DDL, read_latest_version, write_version
 
 POST_IDENTITY = ["author", "link", "social_media", "type", "text", "created_at"]
 STAGES = ["raw", "preprocessed", "result", "db"]
@@ -63,6 +68,43 @@ def rescore_stored_posts(spark: SparkSession, folder: str, output: str | None =
     return scored
 
 
+def rebuild_post_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the post table from all landed tweets and Reddit posts, without the topics; return it.
+
+    Rows that landed more than once count once. The table is a new version in
+    ``output``, so a failed run leaves the old one, and a second run replaces it.
+    Stamps of stages that a post never passed are null.
+    """
+    inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
+    reddit = [inputs.text_table(name).where("subreddit = 'indonesia'").distinct() for name in ("submissions", "comments")]
+    posts = I.merge_sources(I.select_tweets(inputs.text_table("tweets")).distinct(), *reddit).drop("source_id")
+    posts = with_score(with_preprocessed(posts.where("text IS NOT NULL"), inputs.lexicons), inputs.model)
+    rows = project_columns(posts).withColumn("injected_to_db_at", F.current_timestamp())
+    output = output or job_folder(spark, "post-table")
+    write_version(rows, output, [])
+    return read_latest_version(spark, output, POST_TABLE_DDL)
+
+
+def share_posts(spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Write the stored posts as a dataset without names and links; return it.
+
+    Accounts get pseudonyms that depend on ``secret``: with the same one, a later
+    dataset has the same pseudonyms, and without it they tell nothing. If none is
+    given, a new one is made up and forgotten.
+    """
+    secret, output = secret or secrets.token_hex(32), output or job_folder(spark, "shared-posts")
+    posts, platform = distinct_posts(spark, folder), F.col("social_media")
+    author = F.when(F.col("author") != "[deleted]", pseudonym(platform, F.col("author"), secret))
+    without_links = F.regexp_replace("text", "(?i:http)" + NON_SPACE + "+", " ")
+    shared = posts.select(
+        author.alias("author_id"), "social_media", "type",
+        with_pseudonymous_mentions(without_links, platform, secret).alias("text"),
+        F.date_from_unix_date(F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int")).alias("posted_on"), "is_hate_speech")
+    shared.write.parquet(output)
+    return spark.read.schema(shared.schema).parquet(output)
+
+
 def _stage_times(posts: DataFrame, pair_name: str) -> DataFrame:
     """One row per post and pair of neighbouring stages, with the time it left the first and the second."""
     def pair(first: str, second: str) -> Column:
