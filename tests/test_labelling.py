@@ -6,6 +6,8 @@ import json
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from postsieve.operators.cleaning import with_preprocessed
 from postsieve.plans import ingest_jobs, labelling_jobs, stored_jobs
 from postsieve.plans.common import Inputs
@@ -48,8 +50,13 @@ def test_rebuilt_table_counts_landed_rows_once(spark, tiny, tmp_path):
     assert {tuple(json.loads(r.extras)) for r in first} == {("is_hate_speech",)}
 
 
-def test_shared_posts_hide_accounts_and_links(spark, tiny):
+def test_shared_posts_hide_accounts_and_links(spark, tiny, tmp_path):
     secret = "made up for the test"
+    # Made-up mentions and links, as the stored posts of this folder have few.
+    posts = spark.read.parquet(f"{tiny}/stored_posts.parquet").withColumn("text", F.concat(
+        "text", F.when(F.length("text") % 2 == 0, F.concat(F.lit("@Ani_1, hi@"), F.coalesce("author", F.lit("")), F.lit(" Https://a.b/@c x")))
+        .otherwise("")))
+    posts.write.parquet(f"{tmp_path}/stored_posts.parquet")
 
     def hidden(platform, name):
         account = {k: v for k, v in (("p", platform), ("n", name.lower())) if v is not None}
@@ -57,9 +64,9 @@ def test_shared_posts_hide_accounts_and_links(spark, tiny):
         return hmac.new(secret.encode(), message, hashlib.sha256).hexdigest()[:16]
 
     expected = Counter()
-    for r in stored_jobs.distinct_posts(spark, tiny).collect():
+    for r in stored_jobs.distinct_posts(spark, str(tmp_path)).collect():
         author = None if r.author in (None, "[deleted]") else hidden(r.social_media, r.author)
         text = re.sub(r"@([a-zA-Z0-9_]+)", lambda m: "@" + hidden(r.social_media, m[1]), re.sub(r"(?i:http)\S+", " ", r.text))
         expected[author, r.social_media, r.type, text, r.created_at and r.created_at.date(), r.is_hate_speech] += 1
-    assert Counter(map(tuple, stored_jobs.share_posts(spark, tiny, secret=secret).collect())) == expected
+    assert Counter(map(tuple, stored_jobs.share_posts(spark, str(tmp_path), secret=secret).collect())) == expected
     assert any("@" in key[3] for key in expected)
