@@ -39,6 +39,13 @@ def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "raw_messages")
 
 
+def _spread(stream: DataFrame, folder: str) -> DataFrame:
+    """Deal a landed topic over all task slots, as ``plans.common.spread`` does for tables, if its files are few."""
+    slots = stream.sparkSession.sparkContext.defaultParallelism
+    landed = Inputs(stream.sparkSession, folder).table("raw_messages")
+    return stream.repartition(slots) if landed.rdd.getNumPartitions() < slots else stream
+
+
 def open_topic(spark: SparkSession, folder: str, checkpoint: str, starting: str = TOPIC_LATEST) -> DataFrame:
     """The landed raw topic as a stream, from the earliest or the latest record.
 
@@ -83,7 +90,7 @@ def write_topic(spark: SparkSession, folder: str, topic: str = "preprocessed",
 
 
 def _run_preprocess(spark: SparkSession, folder: str, base: str, inputs: Inputs) -> None:
-    G.start_preprocess_stage(_raw_stream(spark, folder), inputs.lexicons, f"{base}/preprocessed",
+    G.start_preprocess_stage(_spread(_raw_stream(spark, folder), folder), inputs.lexicons, f"{base}/preprocessed",
                              f"{base}/checkpoints").awaitTermination()
 
 
@@ -144,14 +151,13 @@ def run_all_stages(spark: SparkSession, folder: str, fused: bool = True,
                    state: str | None = None) -> DataFrame:
     """Raw topic -> post table, fused into one query (or one query per stage); return the table.
 
-    The fused form cleans, scores, folds and writes in one narrow plan with no
-    shuffle; the staged form chains one query per stage through topic folders.
+    The fused form cleans, scores, folds and writes in one narrow plan; the staged form chains one query per stage through topic folders.
     Both give the same rows apart from stamps.
     """
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
     base = state or job_folder(spark, "pipeline")
-    raw = open_topic(spark, folder, f"{base}/checkpoints/raw", starting)
+    raw = _spread(open_topic(spark, folder, f"{base}/checkpoints/raw", starting), folder)
     if fused:
         G.start_fused(raw, inputs.lexicons, inputs.model, f"{base}/posts", f"{base}/checkpoints").awaitTermination()
     else:
@@ -214,7 +220,8 @@ def windowed_flag_rate(spark: SparkSession, folder: str,
     inputs = Inputs(spark, folder)
     inputs.load_lexicons_and_model()
     base = state or job_folder(spark, "windowed-flags")
-    rec = G.result_records(G.preprocessed_records(_raw_stream(spark, folder), inputs.lexicons), inputs.model)
+    raw = _spread(_raw_stream(spark, folder), folder)
+    rec = G.result_records(G.preprocessed_records(raw, inputs.lexicons), inputs.model)
     S.start_counting(S.count_flags(rec), f"{base}/checkpoint").awaitTermination()
     windows = S.counted(spark, f"{base}/checkpoint", "window: struct<start: timestamp, end: timestamp>, social_media: string",
                         "n_posts: long, n_flagged: long")
@@ -280,7 +287,7 @@ def alert_moderators(spark: SparkSession, folder: str, state: str | None = None)
     def send(alerts: DataFrame, batch_id: int) -> None:
         alerts.write.mode("append").parquet(f"{base}/alerts")
 
-    G.start_fused(_raw_stream(spark, folder), inputs.lexicons, inputs.model, f"{base}/posts",
+    G.start_fused(_spread(_raw_stream(spark, folder), folder), inputs.lexicons, inputs.model, f"{base}/posts",
                   f"{base}/checkpoints").awaitTermination()
     start_alerts(stream_posts(spark, f"{base}/posts"), send, f"{base}/checkpoints/alerts").awaitTermination()
     return spark.read.schema(ALERT).parquet(f"{base}/alerts").dropDuplicates(["alert_id"])
