@@ -1,13 +1,14 @@
-"""Jobs over landed tweets that look for rings, their targets and their vocabulary."""
+"""Jobs over landed tweets that look for rings, spreaders, their targets and their vocabulary."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.functions.text import mentions, model_tokens
+from postsieve.functions.text import MENTION_PATTERN, lowercase, mentions, model_tokens
 from postsieve.operators import accounts
 from postsieve.operators.cleaning import preprocess, with_preprocessed
+from postsieve.operators.influence import account_influence
 from postsieve.operators.ingest import select_tweets
 from postsieve.operators.scoring import with_score
 from postsieve.operators.stored import store
@@ -37,6 +38,22 @@ def targeted_accounts(spark: SparkSession, folder: str) -> DataFrame:
                                    F.count_distinct(F.when(flagged, F.col("username"))).alias("n_senders")))
 
 
+def hate_spreaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by how far their hateful tweets spread, directly and through accounts that are retweeted themselves.
+
+    A retweet names its source in ``RT @source``; only the first one counts.
+    Returns each account's name in lower case, how many accounts retweeted it,
+    and its ``influence`` (see ``operators.influence``).
+    """
+    inputs = Inputs(spark, folder)
+    inputs.load_lexicons_and_model()
+    source = F.regexp_extract("renderedContent", f"RT ({MENTION_PATTERN})", 1)
+    retweets = inputs.text_table("tweets").where("lang = 'id' AND is_retweet").where(source != "").select(
+        lowercase("username").alias("sender"), lowercase(F.substring(source, 2, 2**31 - 1)).alias("source"), "renderedContent")
+    scored = with_score(with_preprocessed(retweets, inputs.lexicons, "renderedContent"), inputs.model)
+    return account_influence(scored.where("is_hate_speech").select("sender", "source"))
+
+
 def suggest_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Words unknown to the model, with how much more often they stand in hateful tweets than others.
 
