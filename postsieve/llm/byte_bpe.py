@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,23 +22,45 @@ from postsieve.llm.pieces import PieceEncoder, pack, segments, split_before_spac
 # The split pattern the rank files were made for.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Runs of white space (as the split pattern sees it) too long for the pattern's look-ahead.
+LONG_GAP_CHARS = 10_000
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_GAP_CHARS)
 
-@lru_cache(maxsize=4)
-def load_encoding(ranks_path: str):
+
+@lru_cache(maxsize=8)
+def load_encoding(ranks_path: str, pattern: str = SPLIT_PATTERN):
     """The tiktoken encoding of a rank file, loaded once per worker."""
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT_PATTERN,
+    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=pattern,
                              mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_any(text: str, ranks_path: str) -> list[int]:
+    """Ids of a text that may hold white space of any length.
+
+    The split pattern matches all of a run at the end of the text, and all but
+    the last character of one that something follows.
+    """
+    encoding, gaps = load_encoding(ranks_path), load_encoding(ranks_path, r"\s+")
+    ids, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        ids += encoding.encode_ordinary(text[start:gap.start()])
+        ids += gaps.encode_ordinary(text[gap.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 @lru_cache(maxsize=4)
 def _id_encoder(ranks_path: str) -> PieceEncoder:
     encoding = load_encoding(ranks_path)
 
     def ids(pieces: list[str]) -> list[bytes]:
+        if max(map(len, pieces), default=0) > LONG_GAP_CHARS:
+            return pack([encode_any(piece, ranks_path) for piece in pieces], "<i4")
         return pack(list(map(encoding.encode_ordinary, pieces)), "<i4")
 
     return PieceEncoder(split_before_spaces, ids)

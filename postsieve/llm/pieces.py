@@ -14,7 +14,7 @@ from itertools import chain, pairwise
 import numpy as np
 
 BATCH_BYTES = 4_000_000
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED_CHARS = 4_000_000
 
 _NEXT_TO_WHITE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -70,22 +70,24 @@ class PieceEncoder:
     """Encodes batches of texts by their distinct pieces.
 
     ``encode`` maps a list of pieces to one value each. Values are remembered
-    up to a fixed number of pieces, then forgotten together, so memory stays
-    bounded whatever the vocabulary.
+    up to a fixed number of characters, then forgotten together, so memory stays
+    bounded whatever the texts.
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list]):
         self._split = split
         self._encode = encode
         self._known: dict = {}
+        self._chars = 0
 
     def values(self, batch: list[tuple[int, str]]) -> Iterator[tuple[int, Iterator]]:
         """(row number, values of the segment's pieces in order) per segment."""
         split = [(row, self._split(segment)) for row, segment in batch]
-        if len(self._known) > MAX_REMEMBERED:
-            self._known = {}
+        if self._chars > MAX_REMEMBERED_CHARS:
+            self._known, self._chars = {}, 0
         new = list(set().union(*(pieces for _, pieces in split)) - self._known.keys())
         self._known.update(zip(new, self._encode(new)))
+        self._chars += sum(map(len, new))
         look_up = self._known.__getitem__
         for row, pieces in split:
             yield row, map(look_up, pieces)

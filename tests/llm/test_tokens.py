@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postsieve.llm import pieces
-from postsieve.llm.byte_bpe import encoded_documents, id_digests, load_encoding, ranks_file
+from postsieve.llm import byte_bpe, pieces
+from postsieve.llm.byte_bpe import encode_any, encoded_documents, id_digests, load_encoding, ranks_file
 from postsieve.llm.elias_fano import EliasFano
 from postsieve.llm.token_counts import count_tokens, load_tokenizer
 from postsieve.llm.token_shards import WordEncoder, read_token_shards, write_token_shards
@@ -77,6 +78,29 @@ def test_byte_bpe_round_trip(documents):
         assert digests[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+@settings(max_examples=300, deadline=None)
+@given(ALPHABET)
+def test_gaps_encode_like_the_whole_text(text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "_LONG_GAP", re.compile(byte_bpe._LONG_GAP.pattern.replace("10000", "2")))
+        assert encode_any(text, ranks_file()) == load_encoding(ranks_file()).encode_ordinary(text)
+
+
+def test_endless_white_space(spark):
+    texts = [f"a{gap * 2_000_000}{end}" for gap in " \t\n" for end in ("", "b c")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in encoded_documents(table, ranks_file()).collect():
+        assert bytes(r.decoded) == texts[r.doc_id].encode()
+
+
+def test_remembered_pieces_are_bounded(monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_REMEMBERED_CHARS", 100)
+    encoder = pieces.PieceEncoder(pieces.split_before_spaces, lambda new: [len(p) for p in new])
+    for k in range(20):
+        assert [list(v) for _, v in encoder.values([(0, f"{k:060} a")])] == [[60, 2]]
+        assert sum(map(len, encoder._known)) <= 162
+
+
 def test_shards_give_back_every_document(spark, documents, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     extra = spark.createDataFrame([(None, "no id"), (-7, "a"), (3, "again")], "doc_id long, text string")
