@@ -59,7 +59,7 @@ def _id_encoder(ranks_path: str) -> PieceEncoder:
     encoding = load_encoding(ranks_path)
 
     def ids(pieces: list[str]) -> list[bytes]:
-        if max(map(len, pieces), default=0) > LONG_GAP_CHARS:
+        if max(map(len, pieces), default=0) >= LONG_GAP_CHARS:
             return pack([encode_any(piece, ranks_path) for piece in pieces], "<i4")
         return pack(list(map(encoding.encode_ordinary, pieces)), "<i4")
 
