@@ -1,7 +1,8 @@
 """Quality rules that clean a text line by line before they judge it.
 
 A line goes if it has no sentence end, is littered with marks, looks like a
-menu or table row, or is a stock phrase of web pages with little else. A document is
+menu or table row, or is a stock phrase of web pages with little else. Lines
+wrapped at a fixed width share the sentence ends of their paragraph. A document is
 rejected if too little of it is left, or if the text as a whole is too short
 or mostly repeats itself. Everything is built from SQL functions, each linear
 in the text, so no row leaves the JVM and no shuffle is needed.
@@ -24,7 +25,10 @@ SHORT_LINE_CHARS = 100
 MAX_STOCK_PERCENT = 10
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-SENTENCE_END = r"[.!?…:;。！？।؟]"
+# Marks that end sentences, and the letters of Thai and Lao, which are written without such marks.
+SENTENCE_END = r"[.!?…:;。！？।؟۔։።။។།\p{IsThai}\p{IsLao}]"
+# A newline that ends a paragraph: not one after a wide line without a sentence end, with text right behind it.
+PARAGRAPH_END = r"\n(?![^\x20\x09-\x0D])|(?<![^\n]{39}[^\n.!?…:;。！？।؟۔։።။།])\n"
 MARKS = r"[#*$%&|<>!?=~^_{}\[\]\\]"
 SEPARATORS = r"[|»›•·>/→]"
 
@@ -43,7 +47,7 @@ def _tail(array: Column, skip: int) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line of text reads like prose.
+    """Whether a line, taken from a paragraph with a sentence end, reads like prose.
 
     A stock phrase speaks against a short line, and against a longer one only
     if such phrases make up more than ``MAX_STOCK_PERCENT`` of it.
@@ -53,12 +57,17 @@ def line_passes(line: Column) -> Column:
         Column.__or__, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE)) & (
             (F.length(lower) <= SHORT_LINE_CHARS)
             | (100 * F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), "")) < (100 - MAX_STOCK_PERCENT) * F.length(lower))))
-    return (line.rlike(SENTENCE_END)
-            & (100 * F.regexp_count(line, F.lit(MARKS)) <= MAX_MARKS_PERCENT * n_chars)
+    return ((100 * F.regexp_count(line, F.lit(MARKS)) <= MAX_MARKS_PERCENT * n_chars)
             & (20 * F.regexp_count(line, F.lit(SEPARATORS)) <= n_chars)
             & ~stock)
 
 
+def passing_lines(text: Column) -> Column:
+    """The lines of a text that pass, in order."""
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda paragraph: paragraph.rlike(SENTENCE_END))
+    return F.filter(F.split(F.array_join(paragraphs, "\n"), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]") & line_passes(line))
+
+
 def _with_repeated_words(documents: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in runs of three that occur twice or more in the text.
 
@@ -113,7 +122,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"))
+        F.array_join(passing_lines(F.col("text")), "\n").alias("clean_text"))
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
     left = F.length(F.regexp_replace("clean_text", WHITE_SPACE, ""))
     judged = counted.select(

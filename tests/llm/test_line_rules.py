@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from postsieve.llm.line_rules import judge_documents
 
@@ -54,3 +55,18 @@ def test_stock_phrases_in_long_lines(spark):
     table = spark.createDataFrame([(1, article), (2, article + "\n" + footer + "\nRead more: here.")], "doc_id long, text string")
     assert [(r.kept, r.clean_text) for r in judge_documents(table).orderBy("document.doc_id").collect()] == [
         (True, article), (True, article)]
+
+
+def test_wrapped_lines_and_scripts_without_sentence_marks(spark):
+    """Made-up articles: wrapped, unwrapped, in Thai, and one that only looks wrapped."""
+    sentences = [" ".join(f"{word}{n}" for word in "after the long winter those two old friends rebuilt their small wooden "
+                          "boat beside the river and sold it to a neighbour".split()) + "." for n in range(8)]
+    article = " ".join(sentences)
+    wrapped = textwrap.fill(article, 72)
+    thai = "\n".join(" ".join(f"เรือ{n}ลำ{k}" for k in range(10)) for n in range(9))
+    headings = "\n".join(f"Heading{n} about topic{n} without any end{n}" [:38] for n in range(30))
+    texts = [article, wrapped, wrapped.replace("\n", "\r\n"), thai, headings, wrapped + "\n\nHome\nContact us\n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.document.doc_id: r for r in judge_documents(table).collect()}
+    assert [rows[k].kept for k in range(6)] == [True, True, True, True, False, True]
+    assert rows[1].clean_text == rows[5].clean_text == wrapped and rows[3].clean_text == thai
