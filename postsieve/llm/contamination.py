@@ -13,6 +13,7 @@ is quoted there is judged by itself.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from itertools import groupby
@@ -37,10 +38,15 @@ _FILTER_BITS = 22
 
 _PUNCTUATION = string.punctuation.encode()
 
+# UTF-8 of characters written without spaces between words: Thai and Lao, Tibetan, Burmese, Khmer, and Chinese and
+# Japanese (U+0E00-0FFF, U+1000-109F, U+1780-17FF, U+3000-9FFF and U+20000-3FFFF).
+_UNSPACED = re.compile(rb"\xe0[\xb8-\xbf].|\xe1[\x80-\x82\x9e\x9f].|[\xe3-\xe9]..|\xf0[\xa0-\xbf]..", re.DOTALL)
+
 
 def _words(text: bytes | None) -> np.ndarray:
-    """Hashes of the words without ASCII case and punctuation."""
-    return hash_words((text or b"").lower().translate(None, _PUNCTUATION).split())
+    """Hashes of the words without ASCII case and punctuation; in scripts without spaces, each character is a word."""
+    text = (text or b"").lower().translate(None, _PUNCTUATION)
+    return hash_words((text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text)).split())
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:

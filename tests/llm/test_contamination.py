@@ -92,6 +92,16 @@ def test_edited_and_partly_quoted_items(spark):
     assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {5, 6}
 
 
+def test_items_without_spaces(spark):
+    items = ["水在标准大气压下的沸点是多少摄氏度", "พืชใช้แสงอาทิตย์สร้างอาหาร", "富士山の高さは何メートルですか"]
+    other = "昨天下午我们一起去公园散步,天气非常好。Après-midi café."
+    docs = [*(other + item + other for item in items), other, items[0].replace("标准", "正常"), items[0][:6] + other]
+    overlaps = benchmark_overlaps(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                  spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.item_words - r.equal_words) for r in overlaps.collect()} == {
+        (0, 0, 0), (1, 1, 0), (2, 2, 0), (4, 0, 2)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "x")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
