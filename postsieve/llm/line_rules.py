@@ -28,7 +28,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Marks that end sentences, and the letters of Thai and Lao, which are written without such marks.
 SENTENCE_END = r"[.!?…:;。！？।؟۔։።။។།\p{IsThai}\p{IsLao}]"
 # A newline that ends a paragraph: not one after a wide line without a sentence end, with text right behind it.
-PARAGRAPH_END = r"\n(?![^\x20\x09-\x0D])|(?<![^\n]{39}[^\n.!?…:;。！？।؟۔։።။།])\n"
+PARAGRAPH_END = r"\n(?:(?![^\x20\x09-\x0D])|(?<![^\n]{39}[^\n.!?…:;。！？।؟۔։።။།]\n))"
 MARKS = r"[#*$%&|<>!?=~^_{}\[\]\\]"
 SEPARATORS = r"[|»›•·>/→]"
 
