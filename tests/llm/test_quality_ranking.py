@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from postsieve.llm.quality_ranking import CUT_SCORE, held_out, learn_quality, quality_score
+from postsieve.llm.quality_ranking import CUT_SCORE, deal_panels, held_out, learn_quality, quality_score
 
 
 def corpus(spark, n=400):
@@ -35,3 +36,19 @@ def test_without_preferences_all_documents_count_as_good(spark):
     documents, labels = corpus(spark, 20)
     for given in (labels.where("quality = 1"), labels.limit(0)):
         assert min(scores(documents, learn_quality(documents, given)).values()) >= CUT_SCORE
+
+
+def test_cut_leaves_the_share_of_all_bad_labels_below(spark):
+    documents = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    labels = documents.select("doc_id", (F.crc32(F.reverse("text").cast("binary")) % 4 > 0).cast("int").alias("quality"))
+    learned = labels.where(~held_out(labels.doc_id))
+    low = F.avg((quality_score(F.col("text"), learn_quality(documents, labels)) < CUT_SCORE).cast("int"))
+    found = documents.join(learned, "doc_id").select(low, F.avg(1 - F.col("quality"))).first()
+    assert abs(found[0] - found[1]) < 1e-4
+
+
+def test_every_panel_has_documents_of_both_kinds(spark):
+    labelled = spark.range(5_000).selectExpr("id AS doc_id", "int(id > 2) AS label", "encode(string(id), 'UTF-8') AS features")
+    panels = deal_panels(labelled, 4_997, 3).collect()
+    assert len(panels) == 5 and sorted(int(x) for p in panels for x in p.good) == list(range(3, 5_000))
+    assert all(sorted(map(int, p.bad)) == [0, 1, 2] for p in panels)
