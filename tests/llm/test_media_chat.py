@@ -3,7 +3,9 @@
 import os
 import re
 
+from postsieve.llm import token_counts
 from postsieve.llm.media_chat import format_media_conversations
+from postsieve.llm.pieces import BATCH_BYTES
 from postsieve.llm.token_counts import load_tokenizer
 
 PART = "struct<kind:string, text:string, reference:string, size:long>"
@@ -46,3 +48,17 @@ def test_same_as_one_by_one(spark):
     got = {r.conv_id: tuple(r)[1:] for r in format_media_conversations(messages, path).collect()}
     assert got == expected(ROWS, load_tokenizer(path))
     assert format_media_conversations(messages.limit(0), path).count() == 0
+
+
+def test_tokenizer_gets_a_bounded_number_of_characters(monkeypatch):
+    sizes = []
+
+    class OneTokenPerCharacter:
+        def encode_batch_fast(self, pieces, add_special_tokens):
+            sizes.append(sum(map(len, pieces)))
+            return pieces
+
+    monkeypatch.setattr(token_counts, "load_tokenizer", lambda path: OneTokenPerCharacter())
+    texts = [f"turn {n} " + "x" * 1_000 for n in range(10_000)]
+    assert token_counts.token_lengths([*texts, "", None], "one token per character") == [*map(len, texts), 0, 0]
+    assert max(sizes) <= BATCH_BYTES + 2_000
