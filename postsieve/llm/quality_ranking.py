@@ -96,7 +96,7 @@ def deal_panels(labelled: DataFrame, good: int, bad: int) -> DataFrame:
     seat = F.explode(F.sequence(F.lit(1), F.when(F.col("label") == 1, seats[1]).otherwise(seats[0])))
     dealt = labelled.select("doc_id", "label", "features", seat.alias("seat"))
     return dealt.groupBy(F.pmod(F.xxhash64("doc_id") + F.col("seat"), F.lit(panels)).alias("panel")).agg(*[
-        F.sort_array(F.collect_list(F.when(F.col("label") == label, F.col("features")))).alias(name)
+        F.sort_array(F.collect_list(F.when(F.col("label") == label, F.struct("doc_id", "features"))))["features"].alias(name)
         for label, name in ((1, "good"), (0, "bad"))])
 
 
@@ -118,7 +118,7 @@ def fit_preferences(panels: DataFrame) -> np.ndarray:
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return weights.round(6)  # the same on every run, in whatever order the sums were added
+    return weights.round(9)  # the same on every run, in whatever order the sums were added
 
 
 def held_out(doc_id: Column) -> Column:
