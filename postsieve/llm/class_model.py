@@ -21,7 +21,6 @@ all words stays with Spark, and rarer words are looked up there by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.words import hash_words
 from postsieve.operators.stored import store
+from postsieve.session import small_batches
 
 ENDINGS = 256
 UNITS = 1024
@@ -413,21 +413,9 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 1
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = BATCH_TEXTS):
-    """Hand whole texts to Python a few at a time, in the jobs that run within; the session's setting comes back after."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a class model from four fifths of the documents and score all of them."""
-    with small_batches(spark):
+    with small_batches(spark, BATCH_TEXTS):
         texts = store(split_words(spark.read.parquet(f"{folder}/documents.parquet")), "words")
         training = texts.where(~held_out(F.col("doc_id")))
         model = fit_class_model(training, store(count_words(training), "word-counts"))

@@ -21,7 +21,7 @@ from postsieve.operators import records as R
 from postsieve.operators.cleaning import with_preprocessed
 from postsieve.plans.common import Inputs
 from postsieve.plans.ingest_jobs import published_with_kind
-from postsieve.session import job_folder
+from postsieve.session import job_folder, small_batches
 from postsieve.sources import topics
 from postsieve.plans.record_jobs import result_records
 from postsieve.sources.sinks import append_to_table, ensure_post_table, read_posts
@@ -30,7 +30,7 @@ from postsieve.streaming import reports as S
 from postsieve.streaming import stages as G
 from postsieve.streaming.alerts import ALERT, start_alerts, stream_posts
 from postsieve.streaming.episodes import FLAGGED_POST, episodes, start_flagged_posts
-from postsieve.streaming.keyed import PARTITIONS, in_key_order
+from postsieve.streaming.keyed import BATCH_ROWS, PARTITIONS, in_key_order
 
 TOPIC_EARLIEST, TOPIC_LATEST = "earliest", "latest"
 
@@ -305,12 +305,14 @@ def relay_keyed_posts(spark: SparkSession, folder: str, key: str = "text", parti
     base = state or job_folder(spark, "keyed-posts")
     cleaned = G.publish_checked(G.checked_and_cleaned(_raw_stream(spark, folder), inputs.lexicons, keep=["timestamp"]),
                                 content_key(key), carry=[F.unix_micros("timestamp").alias("at")])
-    topics.topic_sink(in_key_order(cleaned, partitions), f"{base}/preprocessed", f"{base}/checkpoints/preprocess",
-                      G.Trigger()).awaitTermination()
+    with small_batches(spark, BATCH_ROWS):
+        topics.topic_sink(in_key_order(cleaned, partitions), f"{base}/preprocessed", f"{base}/checkpoints/preprocess",
+                          G.Trigger()).awaitTermination()
     messages = topics.stream_folder(spark, f"{base}/preprocessed")
     scored = G.result_records(R.decode_records(messages, ["key", "offset"], G.PREPROCESSED_KEYS), inputs.model)
     rows = topics.as_topic_rows(scored, R.encode_records(scored), key=F.col("key"), carry=[F.col("offset").alias("at")])
-    topics.topic_sink(in_key_order(rows, partitions), f"{base}/result", f"{base}/checkpoints/analyze",
-                      G.Trigger()).awaitTermination()
+    with small_batches(spark, BATCH_ROWS):
+        topics.topic_sink(in_key_order(rows, partitions), f"{base}/result", f"{base}/checkpoints/analyze",
+                          G.Trigger()).awaitTermination()
     result = R.decode_records(topics.read_folder(spark, f"{base}/result"), ["key", "partition", "offset"], G.RESULT_KEYS)
     return result.select("msg_id", F.decode("key", "UTF-8").alias("message_key"), "partition", "offset", "is_hate_speech")
