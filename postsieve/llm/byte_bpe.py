@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm.pieces import PieceEncoder, pack, segments, split_before_spaces
+from postsieve.llm.pieces import PieceEncoder, pack, parts, segments, split_before_spaces
 
 # The split pattern the rank files were made for.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -54,7 +55,6 @@ def encode_any(text: str, ranks_path: str) -> list[int]:
     return ids + encoding.encode_ordinary(text[start:])
 
 
-@lru_cache(maxsize=4)
 def _id_encoder(ranks_path: str) -> PieceEncoder:
     encoding = load_encoding(ranks_path)
 
@@ -66,20 +66,30 @@ def _id_encoder(ranks_path: str) -> PieceEncoder:
     return PieceEncoder(split_before_spaces, ids)
 
 
-def encode_text(text: Column, ranks_path: str) -> Column:
-    """Token ids of a text as an array; a null or empty text gives an empty one."""
+def encode_batches(batches: Iterator[pa.Array], ranks_path: str) -> Iterator[pa.Array]:
+    """Token ids of batches of texts, part by part.
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _id_encoder(ranks_path)
-        parts: list[bytes] = []
+    Pieces are remembered until the batches end, so that a worker that waits
+    for its next task holds none.
+    """
+    encoder = _id_encoder(ranks_path)
+    for texts in parts(batches):
+        found: list[bytes] = []
         sizes = np.zeros(len(texts) + 1, dtype=np.int64)
         for batch in segments(texts.to_pylist()):
             for row, ids in encoder.values(batch):
-                parts.append(b"".join(ids))
-                sizes[row + 1] += len(parts[-1]) // 4
-        return pa.ListArray.from_arrays(pa.array(sizes.cumsum(), pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(parts), dtype=np.int32)))
+                found.append(b"".join(ids))
+                sizes[row + 1] += len(found[-1]) // 4
+        yield pa.ListArray.from_arrays(pa.array(sizes.cumsum(), pa.int32()),
+                                       pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
+def encode_text(text: Column, ranks_path: str) -> Column:
+    """Token ids of a text as an array; a null or empty text gives an empty one."""
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(batches, ranks_path)
 
     return encode(text)
 
@@ -88,9 +98,10 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The bytes that token ids stand for; null ids give null."""
 
     @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_bytes = load_encoding(ranks_path).decode_bytes
-        return pa.array((None if row is None else to_bytes(row.tolist()) for row in _arrays(rows)), pa.binary())
+        for rows in parts(batches):
+            yield pa.array([None if row is None else to_bytes(row.tolist()) for row in _arrays(rows)], pa.binary())
 
     return decode(ids)
 

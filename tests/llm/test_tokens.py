@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postsieve.llm import byte_bpe, pieces
-from postsieve.llm.byte_bpe import encode_any, encoded_documents, id_digests, load_encoding, ranks_file
+from postsieve.llm.byte_bpe import encode_any, encode_batches, encoded_documents, id_digests, load_encoding, ranks_file
 from postsieve.llm.elias_fano import EliasFano
 from postsieve.llm.token_counts import count_tokens, load_tokenizer
 from postsieve.llm.token_shards import WordEncoder, read_token_shards, write_token_shards
@@ -101,6 +102,21 @@ def test_remembered_pieces_are_bounded(monkeypatch):
         assert sum(map(len, encoder._known)) <= 162
 
 
+def test_encoding_needs_no_more_memory_for_larger_batches(monkeypatch):
+    monkeypatch.setattr(pieces.segments, "__defaults__", (pieces.BATCH_BYTES,))
+    text = " ".join(f"made{k}up" for k in range(400))
+    ids, peaks = load_encoding(ranks_file()).encode_ordinary(text), []
+    for n in (1_000, 4_000):
+        batch = pa.array([text] * n)
+        tracemalloc.start()
+        assert sum(part.to_numpy(False)[-1].tolist() == ids and len(part) for part in encode_batches(iter([batch]), ranks_file())) == n
+        left, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        peaks.append(peak)
+        assert left < 100_000  # remembered pieces are gone
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_shards_give_back_every_document(spark, documents, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     extra = spark.createDataFrame([(None, "no id"), (-7, "a"), (3, "again")], "doc_id long, text string")
